@@ -130,3 +130,108 @@ def sorted_sensor_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_distinct_sensors(history(spark, tables_dir))
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+# Each statement reads the tables as views named after them and states what the job above
+# returns; the tests run both and compare.
+
+CURRENT_READINGS_SQL = """
+WITH current_readings AS (
+  SELECT sensor_id, "timestamp", temperature, is_anomaly, ingest_ts, ingest_seq,
+         CASE WHEN abs("timestamp") <= 9223372036
+              THEN make_timestamp(CAST(round("timestamp" * 1e6) AS BIGINT)) END AS event_time
+  FROM labelled_readings
+  WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp") AND NOT isinf("timestamp")
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, "timestamp" ORDER BY ingest_ts DESC, ingest_seq DESC) = 1
+)
+"""
+
+LATEST_BY_KEY_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly, ingest_ts, ingest_seq FROM current_readings
+"""
+
+SCAN_RESULTS_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings
+"""
+
+LAST_7_DAYS_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings
+WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+ALL_SENSORS_SQL = SCAN_RESULTS_SQL
+
+ABOVE_30_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings
+WHERE temperature > 30 AND NOT isnan(temperature)
+"""
+
+BELOW_20_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings
+WHERE temperature < 20 AND NOT isnan(temperature)
+"""
+
+BETWEEN_20_AND_40_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings
+WHERE temperature >= 20 AND temperature <= 40 AND NOT isnan(temperature)
+"""
+
+CURRENT_ANOMALIES_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly FROM current_readings WHERE is_anomaly
+"""
+
+DEFAULT_VIEW_ROWS_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", event_time, temperature, is_anomaly FROM current_readings
+WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+DEFAULT_VIEW_SERIES_SQL = CURRENT_READINGS_SQL + """
+SELECT event_time, temperature, sensor_id, is_anomaly, "timestamp",
+       row_number() OVER (ORDER BY event_time ASC NULLS LAST, sensor_id, "timestamp") AS position
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+DEFAULT_VIEW_ANOMALY_SERIES_SQL = CURRENT_READINGS_SQL + """
+SELECT event_time, temperature, sensor_id, "timestamp",
+       row_number() OVER (ORDER BY event_time ASC NULLS LAST, sensor_id, "timestamp") AS position
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800 AND is_anomaly
+"""
+
+SENSOR_TIME_ORDER_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, "timestamp", temperature, is_anomaly,
+       row_number() OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS position
+FROM current_readings
+"""
+
+DEFAULT_VIEW_SPAN_SQL = CURRENT_READINGS_SQL + """
+SELECT min(event_time) AS first_time, max(event_time) AS last_time
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+DEFAULT_VIEW_ANOMALY_COUNT_SQL = CURRENT_READINGS_SQL + """
+SELECT count(*) FILTER (WHERE is_anomaly) AS anomalies
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+DEFAULT_VIEW_SUMMARY_SQL = CURRENT_READINGS_SQL + """
+SELECT count(*) AS rows, min(event_time) AS first_time, max(event_time) AS last_time,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
+"""
+
+DISTINCT_SENSORS_SQL = """
+SELECT DISTINCT sensor_id FROM labelled_readings
+WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp") AND NOT isinf("timestamp")
+"""
+
+SORTED_SENSORS_SQL = """
+SELECT sensor_id, row_number() OVER (ORDER BY sensor_id) AS position FROM (""" + DISTINCT_SENSORS_SQL + """)
+"""
+
+EVENT_TIMES_SQL = """
+SELECT ingest_seq, "timestamp",
+       CASE WHEN abs("timestamp") <= 9223372036
+            THEN make_timestamp(CAST(round("timestamp" * 1e6) AS BIGINT)) END AS event_time
+FROM labelled_readings
+"""

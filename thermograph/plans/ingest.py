@@ -157,3 +157,18 @@ def relabel_results_after_retrain(spark: SparkSession, tables_dir: str, work_dir
     rewrites.append(lab.relabel_writes(current, detector, last["ts"], int(last["seq"] or 0)))
     combined = stored.unionByName(rewrites.history().drop("event_date"))
     return latest_by_key(combined).select("sensor_id", "timestamp", "temperature", "is_anomaly")
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+
+UNIQUE_LOG_RECORDS_SQL = """
+SELECT DISTINCT "partition", "offset", "timestamp", timestamp_type, topic, "key", "value" FROM reading_messages
+"""
+
+STORED_WRITES_SQL = """
+SELECT ingest_seq, sensor_id, "timestamp", temperature, is_anomaly, ingest_ts,
+       CAST(CASE WHEN abs("timestamp") <= 9223372036
+                 THEN make_timestamp(CAST(round("timestamp" * 1e6) AS BIGINT)) END AS DATE) AS event_date
+FROM labelled_readings
+WHERE sensor_id IS NOT NULL AND "timestamp" IS NOT NULL AND NOT isnan("timestamp") AND NOT isinf("timestamp")
+"""

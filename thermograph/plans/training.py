@@ -123,3 +123,12 @@ def fit_detector_on_readings(spark: SparkSession, tables_dir: str, model_path: s
     return spark.createDataFrame([(n, threshold, flagged)], "n long, threshold double, flagged long")
 
 
+
+
+# -- reference SQL (DuckDB) --------------------------------------------------------------------
+
+TRAINING_SET_SQL = """
+SELECT sample_id, temperature, 'baseline' AS origin FROM baseline_samples
+UNION ALL
+SELECT sample_id, temperature, 'outlier' AS origin FROM outlier_samples
+"""
