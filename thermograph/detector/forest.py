@@ -117,13 +117,38 @@ def draw_subsamples(train: DataFrame, settings: ForestSettings, key_col: str = "
         level = max(j for j in _LEVELS if stats[f"l{j}"] >= pool_size) if stats["l1"] >= pool_size else None
         candidates = ranked if level is None else ranked.filter(F.col("_pool") < F.lit(1 << (63 - level)))
         pool = candidates.orderBy("_pool", key_col).limit(pool_size)
-    per_tree = pool.drop("_pool").withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(settings.n_trees - 1))))
-    per_tree = per_tree.withColumn("_draw", _rank(seed, F.col("tree_id"), F.col(key_col)))
-    w = Window.partitionBy("tree_id").orderBy("_draw", key_col)
-    drawn = per_tree.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= psi).drop("_k", "_draw")
+    # The pool is bounded by the settings (at most n_trees * psi rows); keep it for the draws.
+    drawn = _draw_per_tree(pool.drop("_pool").cache(), settings, key_col, psi, min(n, pool_size))
     return Subsamples(drawn.withColumn("tree_id", F.col("tree_id").cast("int")), n, psi)
 
 
+def _draw_per_tree(pool: DataFrame, settings: ForestSettings, key_col: str, psi: int, pool_rows: int) -> DataFrame:
+    """Each tree's ``psi`` pool rows with the lowest per-tree hash.
+
+    A row becomes a candidate for tree ``i`` only when its hash for ``i`` falls below a
+    cut expected to admit about ``2 * psi`` rows per tree, so rows are copied to a few
+    trees rather than to all of them. Candidates are a prefix of each tree's hash order,
+    so the lowest ``psi`` among them are the lowest overall whenever a tree has at least
+    ``psi`` candidates; the cut doubles until every tree does (checked on the drawn rows).
+    """
+    seed = F.lit(settings.seed)
+    trees = F.sequence(F.lit(0), F.lit(settings.n_trees - 1))
+    share = min(1.0, 2.0 * psi / pool_rows + 32.0 / pool_rows)
+    while True:
+        cut = F.lit(int(share * float(1 << 62)) * 2 if share < 1.0 else (1 << 63) - 1)
+        picks = F.filter(trees, lambda i: _rank(seed, i, F.col(key_col)) < cut)
+        candidates = pool.withColumn("tree_id", F.explode(picks))
+        candidates = candidates.withColumn("_draw", _rank(seed, F.col("tree_id"), F.col(key_col)))
+        w = Window.partitionBy("tree_id").orderBy("_draw", key_col)
+        drawn = candidates.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= psi).drop("_k", "_draw")
+        if share >= 1.0:
+            return drawn
+        sizes = drawn.groupBy("tree_id").count().collect()
+        if len(sizes) == settings.n_trees and all(r["count"] == psi for r in sizes):
+            return drawn
+        share = min(1.0, share * 2.0)
+
+
 def _grower(seed: int, psi: int, value_col: str):
     limit = height_limit(psi)
 

@@ -146,11 +146,11 @@ def _case_tree(t: Column, edges: list[float], start: int, stop: int, inside_at_s
     return F.when(t < F.lit(edges[mid]), left).otherwise(right)
 
 
-def label_expr(t: Column, ranges: list[tuple[float, float]]) -> Column:
+def label_expr(t: Column, ranges: list[tuple[float, float]], flat_limit: int = FLAT_RANGES) -> Column:
     """True exactly when ``t`` is finite and inside one of ``ranges``; never null."""
     if not ranges:
         return F.lit(False)
-    if len(ranges) <= FLAT_RANGES:
+    if len(ranges) <= flat_limit:
         inside = _in_range(t, *ranges[0])
         for lo, hi in ranges[1:]:
             inside = inside | _in_range(t, lo, hi)

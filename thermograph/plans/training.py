@@ -59,13 +59,13 @@ def score_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calibrate_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forest = fitted_forest(spark, tables_dir)
+    forest = saved_detector(spark, tables_dir)[0].forest
     n, threshold, flagged = dm.calibrate(valid_rows(training_set(spark, tables_dir)), forest)
     return spark.createDataFrame([(n, threshold, flagged)], "n long, threshold double, flagged long")
 
 
 def approx_calibrate_threshold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    forest = fitted_forest(spark, tables_dir)
+    forest = saved_detector(spark, tables_dir)[0].forest
     n, threshold = dm.approx_threshold(valid_rows(training_set(spark, tables_dir)), forest)
     return spark.createDataFrame([(n, threshold)], "n long, threshold double")
 
@@ -92,7 +92,7 @@ def flagged_temperature_ranges(spark: SparkSession, tables_dir: str) -> DataFram
 def persist_model(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the fitted detector (replacing any model at ``path``), load it back, return its leaves."""
     target = path or new_work_dir(spark, "model")
-    dm.save(fitted_detector(spark, tables_dir), spark, target)
+    dm.save(saved_detector(spark, tables_dir)[0], spark, target)
     return dm.leaves_frame(spark, dm.load(spark, target).forest)
 
 
