@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from thermograph.plans.training import saved_detector
 from thermograph.schema import MESSAGE_COLUMNS
 from thermograph.session import new_work_dir
-from thermograph.sources.message_log import read_message_stream, unique_stream_records
+from thermograph.sources.message_log import read_message_stream, unique_records, unique_stream_records
 from thermograph.sources.tables import table_path
 from thermograph.streaming import labelling as sl
 
@@ -20,7 +20,8 @@ DELIVERED_COLUMNS = ["partition", "offset", "timestamp", "topic", "key", "value"
 def read_message_stream_job(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Subscribe to the log from its earliest record and deliver every record once.
 
-    The stream is drained into a Parquet sink (checkpointed under ``work_dir``) and read back.
+    The stream is drained into a Parquet sink (checkpointed under ``work_dir``); reading the
+    sink back keeps each log position once, however often the log repeats it.
     """
     work = work_dir or new_work_dir(spark, "message-stream")
     stream = unique_stream_records(read_message_stream(spark, table_path(tables_dir, LOG_TABLE)))
@@ -34,7 +35,7 @@ def read_message_stream_job(spark: SparkSession, tables_dir: str, work_dir: str
         .start()
     )
     sl.await_all([q])
-    return spark.read.parquet(out).select(*DELIVERED_COLUMNS)
+    return unique_records(spark.read.parquet(out).select(*MESSAGE_COLUMNS)).select(*DELIVERED_COLUMNS)
 
 
 def stream_label_readings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Two streaming queries share one source definition:
 
-- **results**: deduplicate re-delivered records, decode, keep records that form a key,
+- **results**: decode, keep records that form a key,
   label them with the saved detector (a native predicate, no Python worker) and append
   them to a Parquet file sink partitioned by reading date, with the log position as the
   write order;
@@ -10,7 +10,8 @@ Two streaming queries share one source definition:
 
 The file sink commits each micro-batch through its metadata log, so a restart from the
 checkpoint neither loses nor repeats a batch. Late readings are stored under their own
-timestamp; the only watermark is on record time and bounds deduplication state.
+timestamp and no watermark drops anything. A record landed twice gives two identical
+writes, which resolution on read collapses; listings by log position deduplicate on read.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from thermograph.operators import labelling as lab
 from thermograph.operators import messages as msg
 from thermograph.operators.resolve import latest_by_key
 from thermograph.schema import RESULT_COLUMNS
-from thermograph.sources.message_log import DEFAULT_DEDUP_HORIZON, read_message_stream, unique_stream_records
+from thermograph.sources.message_log import DEFAULT_DEDUP_HORIZON, read_message_stream, unique_records, unique_stream_records
 from thermograph.sources.results_store import STORE_COLUMNS, STORE_SCHEMA, with_event_date
 
 
@@ -103,16 +104,21 @@ def stream_results(spark: SparkSession, results_path: str) -> DataFrame:
 
 
 def appended_with_position(spark: SparkSession, results_path: str) -> DataFrame:
-    """Committed rows with the log position each one came from."""
+    """Committed rows with the log position each one came from, each position once."""
     h = stream_history(spark, results_path)
-    return h.select(
+    return unique_records(h.select(
         lab.log_partition(F.col("ingest_seq")).alias("partition"),
         lab.log_offset(F.col("ingest_seq")).alias("offset"),
         "sensor_id",
         "timestamp",
         "temperature",
         "is_anomaly",
-    )
+    ))
+
+
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Rejected records written by the quarantine sink, each log position once."""
+    return unique_records(spark.read.parquet(quarantine_path))
 
 
 def run_with_interruption(
