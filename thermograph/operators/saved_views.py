@@ -27,6 +27,11 @@ def _sensor_group(sensor_id: Column) -> Column:
     return F.concat(F.lit("s:"), sensor_id)
 
 
+def _clip_seconds(c: Column) -> Column:
+    # Day numbers only choose join buckets; clipping keeps them in range for any finite input.
+    return F.least(F.greatest(c, F.lit(-1e15)), F.lit(1e15))
+
+
 def _member(c: Column, allowed) -> Column:
     values = [v for v in allowed if v is not None]
     test = c.isin(values)
@@ -80,7 +85,7 @@ def answer_saved_views(requests: DataFrame, current: DataFrame) -> DataFrame:
 
     readings = current.select(
         "sensor_id", "timestamp", "temperature", "is_anomaly", epoch_to_utc_time(F.col("timestamp")).alias("event_time")
-    ).withColumn("_day", F.floor(F.col("timestamp") / F.lit(DAY)))
+    ).withColumn("_day", F.floor(_clip_seconds(F.col("timestamp")) / F.lit(DAY)))
     bounds = readings.filter(F.col("event_time").isNotNull()).agg(
         F.percentile_approx("_day", 0.001).alias("lo"), F.percentile_approx("_day", 0.999).alias("hi")
     ).first()
@@ -92,7 +97,7 @@ def answer_saved_views(requests: DataFrame, current: DataFrame) -> DataFrame:
     )
 
     start = F.when(F.col("cutoff").isNull(), F.lit(before)).otherwise(
-        F.greatest(F.lit(before), F.least(F.lit(after), F.floor(F.col("cutoff") / F.lit(DAY))))
+        F.greatest(F.lit(before), F.least(F.lit(after), F.floor(_clip_seconds(F.col("cutoff")) / F.lit(DAY))))
     )
     probes = (
         reqs.filter(F.col("valid"))
