@@ -31,6 +31,7 @@ CASES = [
     (dashboard.anomaly_count, dashboard.DEFAULT_VIEW_ANOMALY_COUNT_SQL),
     (dashboard.dashboard_summary, dashboard.DEFAULT_VIEW_SUMMARY_SQL),
     (dashboard.default_view_summary, dashboard.DEFAULT_VIEW_SUMMARY_SQL),
+    (dashboard.sensor_daily_summary, dashboard.SENSOR_DAILY_SUMMARY_SQL),
     (views.validate_view_requests, views.VALIDATED_REQUESTS_SQL),
     (views.answer_saved_views, views.SAVED_VIEW_ANSWERS_SQL),
 ]

@@ -38,13 +38,18 @@ def _member(c: Column, allowed) -> Column:
     return (c.isNull() | test) if None in allowed else (c.isNotNull() & test)
 
 
-def validate_view_requests(requests: DataFrame) -> DataFrame:
-    """Per request: the first option that is not one of the allowed values, if any."""
-    problem = (
+def request_problem() -> Column:
+    """The first option of a request that is not one of the allowed values; null if none."""
+    return (
         F.when(~_member(F.col("time_range"), list(TIME_RANGES)), F.lit("time_range"))
         .when(~_member(F.col("temp_filter"), TEMP_FILTERS), F.lit("temp_filter"))
         .when(~_member(F.col("anomaly_filter"), ANOMALY_FILTERS), F.lit("anomaly_filter"))
     )
+
+
+def validate_view_requests(requests: DataFrame) -> DataFrame:
+    """Per request: whether it is valid, and the first failing option."""
+    problem = request_problem()
     return requests.select("request_id", problem.isNull().alias("valid"), problem.alias("problem"))
 
 
@@ -76,7 +81,7 @@ def _label_ok(label: Column) -> Column:
 
 def answer_saved_views(requests: DataFrame, current: DataFrame) -> DataFrame:
     """Summary per request: rows, first and last event time, anomalies; nulls when invalid."""
-    checked = requests.join(validate_view_requests(requests).select("request_id", "valid"), "request_id")
+    checked = requests.withColumn("valid", request_problem().isNull())
     now = timestamp_to_epoch(F.col("requested_at"))
     reqs = checked.withColumn("cutoff", now - _span_seconds())
     listed = F.array_distinct(F.filter(F.col("sensor_ids"), lambda s: s.isNotNull()))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.functions.time import epoch_to_utc_date
 from thermograph.functions.values import is_finite
 from thermograph.operators.ordering import with_position
 
@@ -52,3 +53,26 @@ def approx_distinct_sensors(history: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct sensors (relative std. error ``rsd``)."""
     valid = history.filter(F.col("sensor_id").isNotNull() & is_finite(F.col("timestamp")))
     return valid.agg(F.approx_count_distinct("sensor_id", rsd).cast("long").alias("sensors"))
+
+
+def sensor_daily_summary(current: DataFrame) -> DataFrame:
+    """Per sensor and UTC reading day: readings, anomalies, and min/max/mean of finite temperatures.
+
+    One aggregate with a partial (map-side) step; readings without a valid event time are
+    left out, as they have no day.
+    """
+    t = F.col("temperature")
+    finite = F.when(is_finite(t), t)
+    day = epoch_to_utc_date(F.col("timestamp"))
+    return (
+        current.withColumn("event_date", day)
+        .filter(F.col("event_date").isNotNull())
+        .groupBy("sensor_id", "event_date")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            _anomalies().alias("anomalies"),
+            F.min(finite).alias("min_temperature"),
+            F.max(finite).alias("max_temperature"),
+            F.avg(finite).alias("mean_temperature"),
+        )
+    )

@@ -132,6 +132,11 @@ def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_distinct_sensors(history(spark, tables_dir))
 
 
+def sensor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor and UTC day of the current readings: counts and temperature statistics."""
+    return summaries.sensor_daily_summary(results(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 # Each statement reads the tables as views named after them and states what the job above
 # returns; the tests run both and compare.
@@ -235,3 +240,13 @@ SELECT ingest_seq, "timestamp",
             THEN make_timestamp(CAST(round("timestamp" * 1e6) AS BIGINT)) END AS event_time
 FROM labelled_readings
 """
+
+SENSOR_DAILY_SUMMARY_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, CAST(event_time AS DATE) AS event_date, count(*) AS readings,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       min(temperature) FILTER (WHERE NOT isnan(temperature) AND NOT isinf(temperature)) AS min_temperature,
+       max(temperature) FILTER (WHERE NOT isnan(temperature) AND NOT isinf(temperature)) AS max_temperature,
+       avg(temperature) FILTER (WHERE NOT isnan(temperature) AND NOT isinf(temperature)) AS mean_temperature
+FROM current_readings WHERE event_time IS NOT NULL
+GROUP BY sensor_id, CAST(event_time AS DATE)
+"""

@@ -7,7 +7,6 @@ Each job takes a session and the folder holding the tables. The detector is fitt
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.detector.forest import Forest, ForestSettings, draw_subsamples, fit_forest, valid_rows
