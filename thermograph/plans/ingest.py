@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,18 @@ def publish_readings(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(path)
 
 
+def split_decoded(log_df: DataFrame) -> DataFrame:
+    """Decode the log once for both outputs; the raw payload is kept only on rejected rows
+    (the quarantine needs it), so what is held between the two writes stays small."""
+    decoded = msg.decode(log_df).withColumn("reason", msg.rejection_reason())
+    slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return slim.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def rejects_of(decoded: DataFrame) -> DataFrame:
+    return decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+
+
 def label_log(spark: SparkSession, log_df: DataFrame, detector: dm.Detector, store: ResultsStore, quarantine_path: str) -> DataFrame:
     """Batch labelling of a message log into a results store; returns the resolved table.
 
@@ -83,9 +96,12 @@ def label_log(spark: SparkSession, log_df: DataFrame, detector: dm.Detector, sto
     log position as write order. Copies of a record give identical writes, which the
     resolution on read collapses, so the log itself is not deduplicated.
     """
-    decoded = msg.decode(log_df)
-    write_quarantine(unique_records(msg.rejected(decoded)), quarantine_path)
-    store.setup().append(lab.label_writes(msg.accepted(decoded), detector))
+    decoded = split_decoded(log_df)
+    try:
+        write_quarantine(unique_records(rejects_of(decoded)), quarantine_path)
+        store.setup().append(lab.label_writes(msg.accepted(decoded), detector))
+    finally:
+        decoded.unpersist()
     return store.current()
 
 
@@ -101,11 +117,14 @@ def upsert_results_batch(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Merge the decoded, labelled log into the stored results; write and return the merged table."""
     work = work_dir or new_work_dir(spark, "upsert")
     detector, _ = saved_detector(spark, tables_dir)
-    decoded = msg.decode(landed_log(spark, tables_dir))
-    write_quarantine(unique_records(msg.rejected(decoded)), os.path.join(work, "quarantine"))
-    merged = lab.merge_batch(history(spark, tables_dir), lab.label_writes(msg.accepted(decoded), detector))
-    path = os.path.join(work, "merged")
-    merged.write.mode("errorifexists").parquet(path)
+    decoded = split_decoded(landed_log(spark, tables_dir))
+    try:
+        write_quarantine(unique_records(rejects_of(decoded)), os.path.join(work, "quarantine"))
+        merged = lab.merge_batch(history(spark, tables_dir), lab.label_writes(msg.accepted(decoded), detector))
+        path = os.path.join(work, "merged")
+        merged.write.mode("errorifexists").parquet(path)
+    finally:
+        decoded.unpersist()
     return spark.read.parquet(path)
 
 
