@@ -80,7 +80,8 @@ def read_message_stream(
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("subscribe", source).option("startingOffsets", "earliest")
         df = reader.options(**opts).load()
-        return df.select(*MESSAGE_COLUMNS)
+        # The topic source names its record-time kind column in camel case.
+        return df.withColumnRenamed("timestampType", "timestamp_type").select(*MESSAGE_COLUMNS)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
