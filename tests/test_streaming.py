@@ -44,19 +44,20 @@ def test_stream_equals_batch_and_restart_loses_nothing(spark, model_path, landed
     paths = sl.StreamPaths.under(str(tmp_path / "stream"))
     first = sl.start_labelling(spark, landed, model_path, paths, max_files_per_trigger=1, available_now=True)
     sl.await_all(first)
-    stream = sl.stream_results(spark, paths.results)
+    stream = sl.stream_results(spark, paths.output)
     assert spark_rows(stream) == spark_rows(batch)
 
     resumed = sl.StreamPaths.under(str(tmp_path / "resumed"))
     one = sl.start_labelling(spark, landed, model_path, resumed, max_files_per_trigger=1, available_now=False)
     one[0].awaitTermination(2)
     sl.stop_all(one)
+    assert len(one) == 1
     sl.await_all(sl.start_labelling(spark, landed, model_path, resumed, max_files_per_trigger=1))
-    appended = sl.appended_with_position(spark, resumed.results)
+    appended = sl.appended_with_position(spark, resumed.output)
     positions = [(r["partition"], r["offset"]) for r in appended.select("partition", "offset").collect()]
     assert len(positions) == len(set(positions))
-    assert spark_rows(sl.stream_results(spark, resumed.results)) == spark_rows(batch)
-    quarantined = sl.read_quarantine(spark, resumed.quarantine)
+    assert spark_rows(sl.stream_results(spark, resumed.output)) == spark_rows(batch)
+    quarantined = sl.read_quarantine(spark, resumed.output)
     assert quarantined.count() == quarantined.select("partition", "offset").distinct().count()
     accepted = read_log(spark, landed).select("partition", "offset").distinct().count() - quarantined.count()
     assert len(positions) == accepted

@@ -43,7 +43,7 @@ def stream_label_readings(spark: SparkSession, tables_dir: str, work_dir: str |
     paths = sl.StreamPaths.under(work_dir or new_work_dir(spark, "stream-label"))
     _, model = saved_detector(spark, tables_dir)
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
-    return sl.stream_results(spark, paths.results)
+    return sl.stream_results(spark, paths.output)
 
 
 def stream_resume_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def stream_resume_after_stop(spark: SparkSession, tables_dir: str, work_dir: str
     paths = sl.StreamPaths.under(work_dir or new_work_dir(spark, "stream-resume"))
     _, model = saved_detector(spark, tables_dir)
     sl.run_with_interruption(spark, table_path(tables_dir, LOG_TABLE), model, paths)
-    return sl.appended_with_position(spark, paths.results)
+    return sl.appended_with_position(spark, paths.output)
 
 
 def stream_replay_from_earliest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -62,4 +62,4 @@ def stream_replay_from_earliest(spark: SparkSession, tables_dir: str, work_dir:
         raise FileExistsError(f"replay needs a new checkpoint, found {paths.checkpoint}")
     _, model = saved_detector(spark, tables_dir)
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
-    return sl.stream_results(spark, paths.results)
+    return sl.stream_results(spark, paths.output)

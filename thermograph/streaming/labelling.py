@@ -1,15 +1,16 @@
 """Continuous labelling: log records in, one labelled row per key in the results table.
 
-Two streaming queries share one source definition:
+One streaming query reads each record once, decodes it, and appends it to one Parquet
+file sink partitioned by ``status``:
 
-- **results**: decode, keep records that form a key,
-  label them with the saved detector (a native predicate, no Python worker) and append
-  them to a Parquet file sink partitioned by reading date, with the log position as the
-  write order;
-- **quarantine**: the records that cannot form a key, with the raw payload and a reason.
+- ``status=accepted``: records that form a key, labelled with the saved detector (a
+  native predicate, no Python worker), with the log position as the write order and the
+  reading date as a second partition column; this is the results table;
+- ``status=rejected``: records that cannot form a key, with the raw payload and a reason;
+  this is the quarantine.
 
 The file sink commits each micro-batch through its metadata log, so a restart from the
-checkpoint neither loses nor repeats a batch. Late readings are stored under their own
+checkpoint neither loses nor repeats a batch, and readers prune to the partition they want. Late readings are stored under their own
 timestamp and no watermark drops anything. A record landed twice gives two identical
 writes, which resolution on read collapses; listings by log position deduplicate on read.
 """
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermograph.detector import model as dm
@@ -35,21 +37,48 @@ from thermograph.sources.results_store import STORE_COLUMNS, STORE_SCHEMA, with_
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a labelling stream keeps its output and progress; the checkpoint is per query."""
+    """Where a labelling stream keeps its output and its checkpoint."""
 
-    results: str
-    quarantine: str
+    output: str
     checkpoint: str
 
     @classmethod
     def under(cls, root: str) -> "StreamPaths":
-        return cls(os.path.join(root, "results"), os.path.join(root, "quarantine"), os.path.join(root, "checkpoint"))
-
-
-def labelled_writes(stream: DataFrame, detector: dm.Detector) -> DataFrame:
-    """Results-table rows for accepted records of a (deduplicated) message stream."""
-    decoded = msg.decode(stream)
-    return with_event_date(lab.label_writes(msg.accepted(decoded), detector)).select(*STORE_COLUMNS)
+        return cls(os.path.join(root, "output"), os.path.join(root, "checkpoint"))
+
+
+OUTPUT_SCHEMA = T.StructType(
+    STORE_SCHEMA.fields
+    + [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
+OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
+
+
+def labelled_output(stream: DataFrame, detector: dm.Detector) -> DataFrame:
+    """Every record of a message stream as one output row: labelled when accepted, with
+    its raw payload and a reason when rejected."""
+    decoded = msg.decode(stream).withColumn("reason", msg.rejection_reason())
+    accepted = decoded.filter(F.col("reason").isNull())
+    writes = with_event_date(lab.label_writes(accepted, detector)).select(
+        *STORE_COLUMNS,
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("long").alias("offset"),
+        F.lit(None).cast("binary").alias("value"),
+        F.lit(None).cast("string").alias("reason"),
+        F.lit("accepted").alias("status"),
+    )
+    rejects = decoded.filter(F.col("reason").isNotNull()).select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields],
+        "partition", "offset", "value", "reason",
+        F.lit("rejected").alias("status"),
+    )
+    return writes.unionByName(rejects).select(*OUTPUT_COLUMNS)
 
 
 def start_labelling(
@@ -63,22 +92,20 @@ def start_labelling(
     max_files_per_trigger: int | None = None,
     dedup_horizon: str | None = DEFAULT_DEDUP_HORIZON,
 ) -> list[StreamingQuery]:
-    """Start the results and quarantine queries; fails if no detector is saved at ``model_path``."""
+    """Start the labelling query; fails if no detector is saved at ``model_path``."""
     detector = dm.load(spark, model_path)
     raw = read_message_stream(spark, source, fmt, source_options, max_files_per_trigger)
     records = unique_stream_records(raw, dedup_horizon)
-
-    def sink(df: DataFrame, path: str, name: str, partition_by: list[str]):
-        w = df.writeStream.format("parquet").outputMode("append").option("path", path)
-        w = w.option("checkpointLocation", os.path.join(paths.checkpoint, name))
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-        return w.start()
-
-    results = sink(labelled_writes(records, detector), paths.results, "results", ["event_date"])
-    quarantine = sink(msg.rejected(msg.decode(records)), paths.quarantine, "quarantine", [])
-    return [results, quarantine]
+    w = (
+        labelled_output(records, detector)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", paths.output)
+        .option("checkpointLocation", paths.checkpoint)
+        .partitionBy("status", "event_date")
+    )
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
+    return [w.start()]
 
 
 def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) -> None:
@@ -93,9 +120,14 @@ def stop_all(queries: list[StreamingQuery]) -> None:
         q.stop()
 
 
-def stream_history(spark: SparkSession, results_path: str) -> DataFrame:
-    """Every row committed by the results sink (batch read through the sink's metadata log)."""
-    return spark.read.schema(STORE_SCHEMA).parquet(results_path)
+def _committed(spark: SparkSession, output_path: str, status: str) -> DataFrame:
+    # A batch read of a file sink goes through its metadata log: only committed files.
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path).filter(F.col("status") == status)
+
+
+def stream_history(spark: SparkSession, output_path: str) -> DataFrame:
+    """Every results row committed by the sink."""
+    return _committed(spark, output_path, "accepted").select(*STORE_COLUMNS)
 
 
 def stream_results(spark: SparkSession, results_path: str) -> DataFrame:
@@ -116,9 +148,9 @@ def appended_with_position(spark: SparkSession, results_path: str) -> DataFrame:
     ))
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    """Rejected records written by the quarantine sink, each log position once."""
-    return unique_records(spark.read.parquet(quarantine_path))
+def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
+    """Rejected records committed by the sink, each log position once."""
+    return unique_records(_committed(spark, output_path, "rejected").select("partition", "offset", "value", "reason"))
 
 
 def run_with_interruption(
