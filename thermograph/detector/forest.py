@@ -117,8 +117,9 @@ def draw_subsamples(train: DataFrame, settings: ForestSettings, key_col: str = "
         level = max(j for j in _LEVELS if stats[f"l{j}"] >= pool_size) if stats["l1"] >= pool_size else None
         candidates = ranked if level is None else ranked.filter(F.col("_pool") < F.lit(1 << (63 - level)))
         pool = candidates.orderBy("_pool", key_col).limit(pool_size)
-    # The pool is bounded by the settings (at most n_trees * psi rows); keep it for the draws.
-    drawn = _draw_per_tree(pool.drop("_pool").cache(), settings, key_col, psi, min(n, pool_size))
+    # The pool is bounded by the settings (at most n_trees * psi rows); it is written once to
+    # the checkpoint folder so the draws and their checks do not rescan the input.
+    drawn = _draw_per_tree(pool.drop("_pool").checkpoint(eager=True), settings, key_col, psi, min(n, pool_size))
     return Subsamples(drawn.withColumn("tree_id", F.col("tree_id").cast("int")), n, psi)
 
 

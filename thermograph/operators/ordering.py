@@ -45,7 +45,7 @@ def with_position(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first")
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n").cache()
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
     if slices.count() <= SLICE_BROADCAST_ROWS:
         slices = F.broadcast(slices)
     ranked = tagged.join(slices, ["_part", *group_cols])

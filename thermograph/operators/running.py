@@ -39,7 +39,7 @@ def running_total(
     )
     slices = tagged.groupBy("_part", *group_cols).agg(F.sum(weight).alias("_s"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    slices = slices.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s").cache()
+    slices = slices.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
     if slices.count() <= SLICE_BROADCAST_ROWS:
         slices = F.broadcast(slices)
     joined = tagged.join(slices, ["_part", *group_cols])

@@ -245,7 +245,7 @@ def _answer_by_blocks(checked: DataFrame, current: DataFrame) -> DataFrame:
         rows, ["g", "a"], [F.col("tclass").asc(), F.col("t").asc(), F.col("sensor_id").asc(), F.col("ts").asc()],
         ["g", "a", "ts", "t", "tclass"], name="rho",
     )
-    sizes = ranked.groupBy("g", "a").agg(F.count(F.lit(1)).alias("n")).cache()
+    sizes = ranked.groupBy("g", "a").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.agg(F.max("n")).first()[0] or 0
     levels = max(1, math.ceil(math.log(largest + 1, 1 << BLOCK_BITS) + 1e-9))
 
@@ -292,7 +292,7 @@ def _answer_by_blocks(checked: DataFrame, current: DataFrame) -> DataFrame:
     timeline = entries.select(*node_cols, F.col("ts").alias("x"), F.lit(1).alias("ko"), F.lit(1).alias("w"), F.lit(None).cast("long").alias("request_id"), F.lit(None).cast("string").alias("tag")).unionByName(
         probes.select(*node_cols, "x", F.lit(0).alias("ko"), F.lit(0).alias("w"), "request_id", "tag")
     )
-    placed = running_total(timeline, node_cols, [F.col("x").asc(), F.col("ko").asc()], "w", "before").cache()
+    placed = running_total(timeline, node_cols, [F.col("x").asc(), F.col("ko").asc()], "w", "before").checkpoint(eager=True)
     positions = placed.filter(F.col("w") == 1).select(*node_cols, F.col("before").alias("pos"), F.col("x").alias("next_ts"))
     cut = placed.filter(F.col("tag") == "c").select(*node_cols, "request_id", F.col("before").alias("n_before"))
     first = placed.filter(F.col("tag") == "m").select(*node_cols, "request_id", (F.col("before") + 1).alias("pos"))
