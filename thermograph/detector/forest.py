@@ -224,7 +224,12 @@ def step_scores(leaves: pd.DataFrame, n_trees: int, psi: int) -> tuple[np.ndarra
 
 
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), key_col: str = "row_key", value_col: str = "temperature") -> Forest:
-    """Fit on ``train`` (valid rows with a unique ``key_col``); the leaves come back to the driver."""
-    samples = draw_subsamples(train.select(key_col, value_col), settings, key_col)
+    """Fit on ``train`` (valid rows with a unique ``key_col``); the leaves come back to the driver.
+
+    The two training columns are written once to the checkpoint folder, so the counting
+    pass, the pool and the draws read them instead of recomputing ``train``'s lineage.
+    """
+    rows = train.select(key_col, value_col).checkpoint(eager=True)
+    samples = draw_subsamples(rows, settings, key_col)
     leaves = grow_trees(samples, settings, value_col).toPandas()
     return Forest(leaves, samples.psi, samples.n, settings)

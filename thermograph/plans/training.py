@@ -115,9 +115,9 @@ def train_detector(spark: SparkSession, tables_dir: str, model_path: str | None
 
 def fit_detector_on_readings(spark: SparkSession, tables_dir: str, model_path: str | None = None, settings: ForestSettings = SETTINGS) -> DataFrame:
     """Fit and calibrate on the resolved readings' own finite temperatures, and save the model."""
-    latest = latest_by_key(history(spark, tables_dir))
-    forest = fit_forest(keyed_readings(latest), settings)
-    n, threshold, flagged = dm.calibrate(valid_rows(latest), forest)
+    keyed = keyed_readings(latest_by_key(history(spark, tables_dir))).checkpoint(eager=True)
+    forest = fit_forest(keyed, settings)
+    n, threshold, flagged = dm.calibrate(keyed, forest)
     dm.save(dm.Detector(forest, threshold), spark, model_path or new_work_dir(spark, "model"))
     return spark.createDataFrame([(n, threshold, flagged)], "n long, threshold double, flagged long")
 
