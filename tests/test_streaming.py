@@ -66,3 +66,21 @@ def test_stream_equals_batch_and_restart_loses_nothing(spark, model_path, landed
 def test_missing_model_fails(spark, landed, tmp_path):
     with pytest.raises(dm.ModelNotFound):
         sl.start_labelling(spark, landed, str(tmp_path / "none"), sl.StreamPaths.under(str(tmp_path / "s")))
+
+
+def test_stream_publish_decodes_back(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from thermograph.functions.json_codec import decode_reading
+    from thermograph.operators.resolve import scan_results
+    from thermograph.streaming.publish import publish_stream
+
+    current = scan_results(spark.read.parquet(f"{data_root}/sf0.001/labelled_readings.parquet"))
+    folder = tmp_path / "readings"
+    current.write.parquet(str(folder))
+    stream = spark.readStream.schema(current.schema).parquet(str(folder))
+    q = publish_stream(stream, str(tmp_path / "out"), str(tmp_path / "ckpt"), available_now=True)
+    q.awaitTermination()
+    out = spark.read.parquet(str(tmp_path / "out"))
+    back = out.select(decode_reading(F.col("value")).alias("r")).select("r.*")
+    assert spark_rows(back) == spark_rows(current.select("sensor_id", "temperature", "timestamp"))
