@@ -46,12 +46,3 @@ def latest_by_key(history: DataFrame) -> DataFrame:
 def scan_results(history: DataFrame) -> DataFrame:
     """Current values of the results table: one row per key, four columns."""
     return latest_by_key(history).select(*RESULT_COLUMNS)
-
-
-def latest_record_per_key(readings: DataFrame) -> DataFrame:
-    """Resolve decoded log readings sharing a key: latest record time, then partition, then offset."""
-    return keep_latest(
-        readings,
-        KEY,
-        [F.col("record_time").desc(), F.col("partition").desc(), F.col("offset").desc()],
-    )

@@ -98,21 +98,3 @@ def unique_stream_records(stream: DataFrame, horizon: str | None = DEFAULT_DEDUP
     if horizon is None:
         return stream
     return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
-def record_columns(log: DataFrame) -> DataFrame:
-    """Rename the record time so it cannot clash with the payload's own ``timestamp``."""
-    return log.withColumnRenamed("timestamp", "record_time")
-
-
-__all__ = [
-    "RECORD_KEY",
-    "SchemaMismatch",
-    "check_message_schema",
-    "read_landed_log",
-    "read_log",
-    "read_message_stream",
-    "record_columns",
-    "unique_records",
-    "unique_stream_records",
-]
