@@ -64,29 +64,38 @@ def score(df: DataFrame, forest: Forest, value_col: str = "temperature", name: s
     return bucketize(df, forest, value_col).join(table, "_bucket", "left").drop("_bucket")
 
 
-def _score_counts(train: DataFrame, forest: Forest, value_col: str) -> DataFrame:
-    # One row per occupied bucket: the training rows are counted where they are read.
-    counts = bucketize(train.select(value_col), forest, value_col).groupBy("_bucket").count()
-    return counts.join(F.broadcast(_bucket_table(train.sparkSession, forest)), "_bucket")
+def interpolated_quantile(scores: np.ndarray, counts: np.ndarray, q: float) -> float:
+    """The ``q`` quantile of a multiset given as distinct sorted values and their counts:
+    linear interpolation between order statistics at position ``q * (n - 1)`` (from 0)."""
+    ends = np.cumsum(counts)
+    pos = q * (int(ends[-1]) - 1)
+    lo, hi = math.floor(pos), math.ceil(pos)
+    v_lo = scores[np.searchsorted(ends, lo, side="right")]
+    v_hi = scores[np.searchsorted(ends, hi, side="right")]
+    return float(v_lo) if lo == hi or v_lo == v_hi else float(v_lo + (pos - lo) * (v_hi - v_lo))
 
 
 def calibrate(train: DataFrame, forest: Forest, value_col: str = "temperature") -> tuple[int, float, int]:
     """``(n, threshold, flagged)``: threshold is the interpolated ``1 - contamination`` quantile
     of the training rows' scores (position ``q * (n - 1)``), flagged counts scores above it.
 
-    ``train`` holds valid rows only; repeats count as often as they occur.
+    ``train`` holds valid rows only; repeats count as often as they occur. One pass counts
+    the rows per forest bucket; the counts (one row per occupied bucket, bounded by the
+    forest's size) come back to the driver, where the quantile is read off them.
     """
     q = 1.0 - forest.settings.contamination
-    per_bucket = _score_counts(train, forest, value_col).cache()
-    try:
-        stats = per_bucket.agg(F.sum("count").alias("n"), F.percentile("score", F.lit(q), F.col("count")).alias("t")).first()
-        if stats["n"] is None:
-            raise ValueError("cannot calibrate on an empty training set")
-        threshold = float(stats["t"])
-        flagged = per_bucket.filter(F.col("score") > F.lit(threshold)).agg(F.sum("count")).first()[0] or 0
-    finally:
-        per_bucket.unpersist()
-    return int(stats["n"]), threshold, int(flagged)
+    counts = bucketize(train.select(value_col), forest, value_col).groupBy("_bucket").count().collect()
+    if not counts:
+        raise ValueError("cannot calibrate on an empty training set")
+    per_score: dict[float, int] = {}
+    for row in counts:
+        score_ = float(forest.scores[int(row["_bucket"])])
+        per_score[score_] = per_score.get(score_, 0) + int(row["count"])
+    scores = np.array(sorted(per_score))
+    weights = np.array([per_score[x] for x in scores], dtype=np.int64)
+    threshold = interpolated_quantile(scores, weights, q)
+    flagged = int(weights[scores > threshold].sum())
+    return int(weights.sum()), threshold, flagged
 
 
 def approx_threshold(train: DataFrame, forest: Forest, value_col: str = "temperature", accuracy: int = 100_000) -> tuple[int, float]:
