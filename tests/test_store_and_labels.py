@@ -103,3 +103,25 @@ def test_upsert_job_is_idempotent_in_keys(spark, sf001, scratch):
     merged = ingest.upsert_results_batch(spark, sf001, work_dir=f"{scratch}/u")
     assert merged.count() == merged.select("sensor_id", "timestamp").distinct().count()
     assert merged.filter(F.col("sensor_id").isNull()).count() == 0
+
+
+def test_approximate_sensor_count_is_close(spark, sf001):
+    from thermograph.plans import dashboard
+
+    exact = dashboard.distinct_sensors(spark, sf001).count()
+    approx = dashboard.approx_distinct_sensors(spark, sf001).first()["sensors"]
+    assert abs(approx - exact) <= 0.05 * exact
+
+
+def test_report_logs_each_returned_anomaly_once(spark, sf001, scratch):
+    found = ingest.report_anomalies(spark, sf001, work_dir=f"{scratch}/report")
+    lines = spark.read.text(f"{scratch}/report/anomaly_log")
+    assert lines.count() == found.count() > 0
+    assert lines.filter(~F.col("value").startswith("Anomaly: sensor_id=")).count() == 0
+
+
+def test_relabelling_twice_gives_the_same_table(spark, sf001, scratch):
+    first = ingest.relabel_results_after_retrain(spark, sf001, work_dir=f"{scratch}/r1")
+    second = ingest.relabel_results_after_retrain(spark, sf001, work_dir=f"{scratch}/r2")
+    assert spark_rows(first) == spark_rows(second)
+    assert first.count() == scan_results(spark.read.parquet(f"{sf001}/labelled_readings.parquet")).count()
