@@ -243,6 +243,17 @@ def save(detector: Detector, spark: SparkSession, path: str) -> str:
     return model_id
 
 
+def saved_model_id(spark: SparkSession, path: str) -> str:
+    """The id of the model saved at ``path`` (reads only its one-row parameter table)."""
+    try:
+        rows = spark.read.parquet(f"{path}/params").select("model_id").collect()
+    except AnalysisException as exc:
+        raise ModelNotFound(f"no model saved at {path}") from exc
+    if len(rows) != 1:
+        raise ModelNotFound(f"model parameters at {path} are incomplete")
+    return rows[0]["model_id"]
+
+
 def load(spark: SparkSession, path: str) -> Detector:
     """Load a saved model. Only Parquet data is read; no stored code is ever run."""
     try:

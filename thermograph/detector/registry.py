@@ -42,11 +42,24 @@ def model_path(spark: SparkSession, paths: list[str], settings: ForestSettings)
     return os.path.join(checkpoint_root(spark), "models", fingerprint(spark, paths, settings))
 
 
+# Detectors already loaded in this process, by path, with the id of the saved model they hold.
+_loaded: dict[str, tuple[str, dm.Detector]] = {}
+
+
 def current_detector(spark: SparkSession, paths: list[str], settings: ForestSettings, train) -> tuple[dm.Detector, str]:
-    """Load the detector saved for these inputs, or call ``train(path)`` to fit and save one."""
+    """Load the detector saved for these inputs, or call ``train(path)`` to fit and save one.
+
+    A detector loaded before is reused while the saved model id at its path is unchanged.
+    """
     path = model_path(spark, paths, settings)
     try:
-        return dm.load(spark, path), path
+        model_id = dm.saved_model_id(spark, path)
     except dm.ModelNotFound:
         train(path)
-        return dm.load(spark, path), path
+        model_id = dm.saved_model_id(spark, path)
+    cached = _loaded.get(path)
+    if cached is not None and cached[0] == model_id:
+        return cached[1], path
+    detector = dm.load(spark, path)
+    _loaded[path] = (model_id, detector)
+    return detector, path
