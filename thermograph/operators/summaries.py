@@ -76,3 +76,10 @@ def sensor_daily_summary(current: DataFrame) -> DataFrame:
             F.avg(finite).alias("mean_temperature"),
         )
     )
+
+
+def sensor_anomaly_rate(matching: DataFrame) -> DataFrame:
+    """Per sensor among matching readings: readings, anomalies and their share (one aggregate
+    with a partial step), so sensors can be ranked for inspection."""
+    per_sensor = matching.groupBy("sensor_id").agg(F.count(F.lit(1)).alias("readings"), _anomalies().alias("anomalies"))
+    return per_sensor.withColumn("anomaly_rate", F.col("anomalies") / F.col("readings"))

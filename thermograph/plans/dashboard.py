@@ -132,6 +132,11 @@ def approx_distinct_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.approx_distinct_sensors(history(spark, tables_dir))
 
 
+def sensor_anomaly_rate(spark: SparkSession, tables_dir: str, time_range: str = "last_7_days", now: float = NOW) -> DataFrame:
+    """Per sensor over a dashboard time range: current readings, anomalies and their share."""
+    return summaries.sensor_anomaly_rate(flt.filter_time_range(results(spark, tables_dir), time_range, now))
+
+
 def sensor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sensor and UTC day of the current readings: counts and temperature statistics."""
     return summaries.sensor_daily_summary(results(spark, tables_dir))
@@ -250,3 +255,10 @@ SELECT sensor_id, CAST(event_time AS DATE) AS event_date, count(*) AS readings,
 FROM current_readings WHERE event_time IS NOT NULL
 GROUP BY sensor_id, CAST(event_time AS DATE)
 """
+
+SENSOR_ANOMALY_RATE_SQL = CURRENT_READINGS_SQL + """
+SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       (count(*) FILTER (WHERE is_anomaly)) / count(*) AS anomaly_rate
+FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
+GROUP BY sensor_id
+"""
