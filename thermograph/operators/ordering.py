@@ -13,8 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Slice tables at most this long are broadcast to the rows; larger ones are joined by shuffle.
-SLICE_BROADCAST_ROWS = 2_000_000
+from thermograph.session import checkpoint_root
 
 
 def with_position(
@@ -32,6 +31,7 @@ def with_position(
     and offsets come from the same materialised partitioning.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order)
     tagged = (
@@ -46,8 +46,6 @@ def with_position(
     )
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    if slices.count() <= SLICE_BROADCAST_ROWS:
-        slices = F.broadcast(slices)
     ranked = tagged.join(slices, ["_part", *group_cols])
     position = (F.col("_offset") + F.col("_idx") - F.col("_first") + F.lit(1)).cast("long")
     return ranked.select(*[F.col(c) for c in output_cols], position.alias(name))

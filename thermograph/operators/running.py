@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from thermograph.operators.ordering import SLICE_BROADCAST_ROWS
+from thermograph.session import checkpoint_root
 
 
 def running_total(
@@ -28,6 +28,7 @@ def running_total(
     """``df`` plus ``name``: the sum of ``weight`` over rows of the same group up to and
     including this one, in ``order`` (which must be total within a group)."""
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in group_cols] + list(order)
     tagged = (
@@ -40,8 +41,6 @@ def running_total(
     slices = tagged.groupBy("_part", *group_cols).agg(F.sum(weight).alias("_s"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     slices = slices.withColumn("_offset", F.coalesce(F.sum("_s").over(before), F.lit(0))).drop("_s")
-    if slices.count() <= SLICE_BROADCAST_ROWS:
-        slices = F.broadcast(slices)
     joined = tagged.join(slices, ["_part", *group_cols])
     within = Window.partitionBy("_part", *group_cols).orderBy("_idx").rowsBetween(Window.unboundedPreceding, 0)
     total = (F.col("_offset") + F.sum(weight).over(within)).cast("long")
