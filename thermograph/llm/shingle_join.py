@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm.components import connected_components
-from thermograph.llm.words import WordHasher, mix, shingle_set
+from thermograph.llm.words import DEALT, WordHasher, deal_hashes, dealt_hashes, mix, shingle_set
 from thermograph.session import checkpoint_root
 
 #: Shingles of at most this many sets are index keys by themselves.
@@ -109,31 +109,11 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = np.uint64((1 << 64) // buckets + 1)
         for _, sets, ids in _sets(batches, width):
-            lengths = np.array([len(s) for s in sets])
-            hashes = np.concatenate(sets)
-            bucket = (hashes // step).astype(np.int32)
-            order = np.argsort(bucket, kind="stable")
-            owner = np.repeat(np.arange(len(sets)), lengths)[order]
-            hashes, bucket = hashes[order], bucket[order]
-            cuts = np.flatnonzero(np.diff(bucket)) + 1
-            rows = []
-            for own, own_hashes in zip(np.split(owner, cuts), np.split(hashes, cuts), strict=True):
-                if len(own):
-                    heads = np.flatnonzero(np.diff(own, prepend=-1))
-                    counts = np.diff(heads, append=len(own)).astype(np.int32)
-                    who = own[heads]
-                    rows.append((ids[who].tobytes(), lengths[who].astype(np.int32).tobytes(), counts.tobytes(), own_hashes.tobytes()))
-            numbers = bucket[np.concatenate(([0], cuts))] if len(bucket) else bucket
-            columns = [pa.array(numbers, pa.int32())] + [pa.array([r[k] for r in rows], pa.binary()) for k in range(4)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "sets", "sizes", "counts", "hashes"])
+            yield deal_hashes(ids, np.array([len(s) for s in sets]), sets, buckets)
 
     def count(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(x.as_py() for x in table.column(name)), dtype=kind)
-        counts = read("counts", np.int32)
-        hashes = read("hashes", np.uint64)
-        sets, sizes = np.repeat(read("sets", np.int64), counts), np.repeat(read("sizes", np.int32), counts)
+        hashes, sets, sizes = dealt_hashes(table)
         order = np.lexsort((sets, hashes)) if len(hashes) else np.zeros(0, np.int64)
         hashes, sets, sizes = hashes[order], sets[order], sizes[order]
         new = np.ones(len(hashes), bool)
@@ -156,7 +136,7 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
             }
         )
 
-    packed = texts.mapInArrow(pack, "bucket int, sets binary, sizes binary, counts binary, hashes binary")
+    packed = texts.mapInArrow(pack, DEALT)
     found = packed.groupBy("bucket").applyInArrow(count, "set_id long, n int, shingles array<long>, n_sets array<int>")
     return (
         found.groupBy("set_id")

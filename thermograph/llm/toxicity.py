@@ -56,7 +56,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     letters = _letter_model(docs)
     sample = _sample(docs, labels)
-    fitted = sample.groupBy(F.lit(1)).applyInPandas(lambda pdf: _fit(pdf, letters), "feature string, weight double").toPandas()
+    fitted = sample.groupBy().applyInPandas(lambda pdf: _fit(pdf, letters), "feature string, weight double").toPandas()
     weights = dict(zip(fitted.feature, fitted.weight, strict=True))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

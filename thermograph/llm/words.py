@@ -8,9 +8,10 @@ different words share one with a chance of about 2**-60 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 
 # Bytes as the tokeniser sees them: every white space becomes a space, capitals become small.
 _FOLD = bytes(
@@ -91,3 +92,38 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
         h ^= h >> np.uint64(29)
     h = np.sort(mix(h))
     return h[np.concatenate(([True], h[1:] != h[:-1]))]
+
+
+#: Schema of rows that carry the hashes of many texts which fall into one range ("bucket").
+DEALT = "bucket int, owners binary, notes binary, counts binary, hashes binary"
+
+
+def deal_hashes(ids: np.ndarray, notes: np.ndarray, hashes: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+    """Pack the hashes of some texts by range, with each text's 64-bit id and a 32-bit note.
+
+    Packed, a hash costs little more than its eight bytes in a shuffle.
+    """
+    owner = np.repeat(np.arange(len(ids)), [len(h) for h in hashes])
+    flat = np.concatenate(hashes)
+    bucket = (flat // np.uint64((1 << 64) // buckets + 1)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    owner, flat, bucket = owner[order], flat[order], bucket[order]
+    cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    rows = []
+    for lo, hi in zip(cuts, [*cuts[1:], len(flat)], strict=True):
+        heads = lo + np.flatnonzero(np.diff(owner[lo:hi], prepend=-1))
+        who, counts = owner[heads], np.diff(heads, append=hi).astype(np.int32)
+        parts = ids[who].astype(np.int64), notes[who].astype(np.int32), counts, flat[lo:hi]
+        rows.append([p.tobytes() for p in parts])
+    columns = [pa.array(bucket[cuts], pa.int32())] + [pa.array([r[k] for r in rows], pa.binary()) for k in range(4)]
+    return pa.RecordBatch.from_arrays(columns, ["bucket", "owners", "notes", "counts", "hashes"])
+
+
+def dealt_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unpack the rows of one bucket: every hash with its text's id and note."""
+
+    def read(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(x.as_py() for x in table.column(name)), dtype=kind)
+
+    counts = read("counts", np.int32)
+    return read("hashes", np.uint64), np.repeat(read("owners", np.int64), counts), np.repeat(read("notes", np.int32), counts)
