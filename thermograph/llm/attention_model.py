@@ -15,7 +15,7 @@ import numpy as np
 SCORED = 16  # subwords scored per window, and at least as many before them as context
 WINDOW = 2 * SCORED
 KNOWN_IDS = 2046  # subwords with vectors of their own; the rest share one
-CLASSES = 128  # subwords with a probability of their own, one less
+CLASSES = 192  # subwords with a probability of their own, one less
 WIDTH = 24
 _WINDOWS_AT_ONCE = 512
 _START, _OTHER = 0, 1
@@ -30,7 +30,7 @@ class AttentionModel:
         self.parts = parts
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], n_ids: int, steps: int = 800, batch: int = 128, seed: int = 7) -> AttentionModel:
+    def fit(cls, texts: Sequence[np.ndarray], n_ids: int, steps: int = 1500, batch: int = 128, seed: int = 7) -> AttentionModel:
         """Train on sequences of subword ids below ``n_ids``; an end (id ``n_ids``) is added to each."""
         rng = np.random.default_rng(seed)
         counts = np.bincount(np.concatenate([*texts, np.full(len(texts), n_ids, int)]).astype(int), minlength=n_ids + 1) + 0.01
