@@ -4,10 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.llm import line_dedup, shingle_join, source_mix
+from thermograph.llm import line_dedup, quality, sentencepiece_codec, shingle_join, source_mix
 from thermograph.session import new_work_dir
 
 
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Keep the documents that the quality classifier accepts."""
+    return quality.keep_good_documents(docs)
+
+
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Remove lines that repeat an earlier line, and documents of which nothing else is left."""
     return line_dedup.remove_repeated_lines(docs)
@@ -23,10 +28,17 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     return source_mix.mix(docs)
 
 
+def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Turn every text into token ids."""
+    return sentencepiece_codec.encode(docs)
+
+
 STAGES = [
+    ("quality classifier", drop_poor_documents),
     ("line dedup", drop_repeated_lines),
     ("n-gram Jaccard join", keep_one_of_near_copies),
     ("source mix", mix_sources),
+    ("SentencePiece encoding", encode_documents),
 ]
 
 
