@@ -20,6 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,9 @@ from thermograph.session import checkpoint_root
 
 #: Shingles of at most this many sets are index keys by themselves.
 RARE_SETS = 4
-#: Shingles that one task counts together.
-SHINGLES_PER_BUCKET = 1 << 20
+#: Shingles that one task counts together, and the least number of parts they are dealt into.
+SHINGLES_PER_BUCKET = 1 << 21
+LEAST_BUCKETS = 64
 DOCUMENTS_AT_ONCE = 1000
 
 
@@ -54,9 +56,11 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -
     texts = docs.select("doc_id", "text")
     sets = texts.mapInArrow(_set_ids(width), "doc_id long, set_id long, n_shingles long").checkpoint()
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = 2 + shingles // SHINGLES_PER_BUCKET
-    shared = _shared_shingles(texts, width, buckets, percent).checkpoint()
-    groups = _groups(shared, percent)
+    buckets = max(LEAST_BUCKETS, -(-shingles // SHINGLES_PER_BUCKET))
+    # Stays dealt by set_id, so that each round of comparisons moves only what it compares.
+    shared = _shared_shingles(texts, width, buckets, percent).persist(StorageLevel.DISK_ONLY)
+    groups = _groups(shared, percent).checkpoint()
+    shared.unpersist()
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
     )
@@ -103,7 +107,8 @@ def _set_ids(width: int):
 def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -> DataFrame:
     """Sets that could have a partner, with those of their shingles that other sets hold too.
 
-    Columns: ``set_id``, ``n`` (set size), ``shingles``, ``n_sets`` (how many sets hold each).
+    Columns: ``set_id``, ``n`` (set size), ``shingles``, ``n_sets`` (how many sets hold
+    each, 127 for more).
     Shingles travel packed, by ranges of their hash, as most of them occur in one set only and
     are not needed again.
     """
@@ -132,12 +137,12 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
                 "set_id": sets[heads],
                 "n": sizes[heads],
                 "shingles": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-                "n_sets": pa.ListArray.from_arrays(offsets, pa.array(n_sets.astype(np.int32))),
+                "n_sets": pa.ListArray.from_arrays(offsets, pa.array(np.minimum(n_sets, 127).astype(np.int8))),
             }
         )
 
     packed = texts.mapInArrow(pack, DEALT)
-    found = packed.groupBy("bucket").applyInArrow(count, "set_id long, n int, shingles array<long>, n_sets array<int>")
+    found = packed.groupBy("bucket").applyInArrow(count, "set_id long, n int, shingles array<long>, n_sets array<tinyint>")
     return (
         found.groupBy("set_id")
         .agg(
@@ -205,16 +210,22 @@ def _groups(shared: DataFrame, percent: int) -> DataFrame:
     links = keys.sparkSession.createDataFrame([], "a long, b long")
     tested, groups = links, links.toDF("node", "component")
     while True:
-        # One member of each group in a key is compared with the key's leader.
         members = (
             keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
             .withColumn("component", F.coalesce("component", "set_id"))
             .checkpoint()
         )
-        one = members.groupBy("key", "component").agg(F.min(F.struct("set_id", "n")).alias("m"))
-        leader = one.groupBy("key").agg(F.min(F.struct("component", "m")).alias("lead"), F.count("*").alias("n_groups"))
+        one = members.groupBy("key", "component").agg(F.min(F.struct("set_id", "n")).alias("m"), F.count("*").alias("size"))
+        leader = one.groupBy("key").agg(
+            F.min(F.struct("component", "m")).alias("lead"), F.sum("size").alias("size"), F.sum(F.col("size") ** 2).alias("inside")
+        ).where("size * size > inside")  # keys that more than one group holds
+        leader = leader.checkpoint()
+        pairs_left, n_members = leader.agg(F.sum((F.col("size") ** 2 - F.col("inside")) / 2)).first()[0] or 0, members.count()
+        if pairs_left <= n_members:
+            break  # no more pairs than index entries are left: compare them all
+        # One member of each group in a key is compared with the key's leader.
         pairs = (
-            one.join(leader.where("n_groups > 1"), "key")
+            one.join(leader.select("key", "lead"), "key")
             .where("component != lead.component")
             .select("component", F.col("lead.m.set_id").alias("a"), F.col("m.set_id").alias("b"), F.col("lead.m.n").alias("n_a"), F.col("m.n").alias("n_b"))
             .where(near)
@@ -227,15 +238,15 @@ def _groups(shared: DataFrame, percent: int) -> DataFrame:
             .checkpoint()
         )
         new = _verified(pairs, shared, percent).checkpoint()
+        links, tested = links.union(new), tested.union(pairs)
         if new.isEmpty():
             break
-        links, tested = links.union(new), tested.union(pairs)
         groups = connected_components(links).checkpoint()
     # What still shares a key across groups is compared pair by pair.
-    mixed = members.join(leader.where("n_groups > 1").select("key"), "key")
+    mixed = members.join(leader.select("key"), "key")
     side = lambda s: mixed.select("key", F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
     rest = (
         side("a").join(side("b"), "key").where(F.col("c_a") < F.col("c_b")).where(near)
-        .select("a", "b").distinct().join(tested.union(pairs), ["a", "b"], "left_anti")
+        .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     )
     return connected_components(links.union(_verified(rest, shared, percent)))
