@@ -30,7 +30,7 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 COMPARE_ONE_IN = 64
 TEXTS_AT_ONCE = 256
 #: Words whose ids a worker remembers.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -174,7 +174,7 @@ class WordEncoder:
         self._tokenizer = build_tokenizer(model)
         self._normalizer, self._tokenizer.normalizer = self._tokenizer.normalizer, normalizers.Sequence([])
         self._by_word = not any(MARK in piece.lstrip(MARK) for piece in self._tokenizer.get_vocab())
-        self._ids: dict[str, list[int]] = {}
+        self._ids: dict[str, bytes] = {}
 
     def _words(self, text: str) -> list[str]:
         text = self._normalizer.normalize_str(text)
@@ -191,5 +191,5 @@ class WordEncoder:
             self._ids.clear()
         new = list(set(chain.from_iterable(split)).difference(self._ids))
         found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._ids.update((word, e.ids) for word, e in zip(new, found, strict=True))
-        return [np.fromiter(chain.from_iterable(map(self._ids.__getitem__, words)), np.int32) for words in split]
+        self._ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, found, strict=True))
+        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32) for words in split]

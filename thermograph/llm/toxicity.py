@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 #: Labelled documents of each class that the scorer is fitted on, chosen by a hash of their id.
 DOCUMENTS_PER_CLASS = 4000
-PREFIXES = (4, 5, 6)
+PREFIXES = (3, 4, 5)
 #: A feature needs so many toxic documents to count.
 MIN_DOCUMENTS = 4
 TOXIC_AT = 0.7
@@ -103,7 +103,7 @@ class Reader:
 
     def __init__(self, letters: np.ndarray) -> None:
         self._letters = letters.tolist()
-        self._decode = lru_cache(200_000)(self._best_reading)
+        self._decode = lru_cache(50_000)(self._best_reading)
 
     def restore(self, text: str) -> str:
         text = text.lower()
@@ -143,7 +143,7 @@ class Scorer:
     def __init__(self, weights: dict[str, float]) -> None:
         self._weights = weights
         self._slope, self._shift = weights.get("slope:", 0.0), weights.get("shift:", 0.0)
-        self._word = lru_cache(500_000)(self._word_weight)
+        self._word = lru_cache(200_000)(self._word_weight)
 
     def _word_weight(self, word: str) -> float:
         keys = [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) > n)]
