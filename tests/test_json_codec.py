@@ -73,3 +73,22 @@ def test_decode_never_fails(spark, bad):
     r = df.first()["r"]
     assert r["timestamp"] is None
 
+
+
+@pytest.mark.parametrize(
+    ("payload", "expected"),
+    [
+        ("{'sensor_id': 'a', 'temperature': 1}", (None, None, None)),
+        ('{"sensor_id": "a"} tail', (None, None, None)),
+        ('{"sensor_id": "a"}{"sensor_id": "b"}', (None, None, None)),
+        ('{"sensor_id": "a"}, {"sensor_id": "b"}', (None, None, None)),
+        ('{"sensor_id": true, "temperature": 2}', (None, 2.0, None)),
+        ('{"sensor_id": {"a": 1}, "timestamp": 3}', (None, None, 3.0)),
+        ('{"sensor_id": 7, "temperature": "NaN", "timestamp": "ERR"}', ("7", None, None)),
+        ('{"meta": {"temperature": "NaN"}, "temperature": Infinity}', (None, float("inf"), None)),
+    ],
+)
+def test_only_one_whole_object_of_the_right_types_is_read(spark, payload, expected):
+    """The payloads are deliberately corrupted."""
+    row = spark.createDataFrame([(payload.encode(),)], "value binary").select(decode_reading(F.col("value")).alias("r")).first().r
+    assert tuple(row) == expected

@@ -3,7 +3,8 @@
 Decoding follows the fixed reading schema: ``sensor_id`` is a string (a JSON number keeps
 its text), ``temperature`` and ``timestamp`` are doubles. JSON numbers, integers and the
 non-standard tokens ``NaN``, ``Infinity`` and ``-Infinity`` become doubles; a JSON string,
-null or missing field becomes null; anything that is not a JSON object gives three nulls.
+null or missing field becomes null; anything but exactly one JSON object gives three nulls.
+A ``sensor_id`` that is a truth value, an object or an array is null.
 """
 
 from __future__ import annotations
@@ -11,30 +12,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from thermograph.schema import READING_SCHEMA
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_NUMBERS = "array<struct<temperature:double,timestamp:double>>"
+_AS_WRITTEN = "array<struct<sensor_id:variant,temperature:string,timestamp:string>>"
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
 
-# Spark's JSON reader turns the quoted strings "NaN", "Infinity", "INF" (signed or not) into
-# doubles; the payload format treats every quoted value as a non-number, so these are undone.
-_QUOTED_SPECIAL = r'(?<!\\)"{field}"\s*:\s*"[+-]?(NaN|Infinity|INF)"'
-
-
-def _numeric_field(parsed: Column, text: Column, field: str) -> Column:
-    value = parsed[field]
+def _numeric_field(numbers: Column, written: Column, field: str) -> Column:
+    # The reader also takes the strings "NaN" and "Infinity" for numbers. Read as text, only
+    # the bare tokens come with quotation marks.
+    value = numbers[field]
     special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    quoted = text.rlike(_QUOTED_SPECIAL.format(field=field))
-    return F.when(special & quoted, F.lit(None).cast("double")).otherwise(value)
+    return F.when(~special | written[field].startswith('"'), value)
 
 
 def decode_reading(value: Column) -> Column:
-    """Decode UTF-8 JSON bytes into a struct ``(sensor_id, temperature, timestamp)``."""
-    text = value.cast("string")
-    parsed = F.from_json(text, READING_SCHEMA, _JSON_OPTIONS)
+    """Decode UTF-8 JSON bytes into a struct ``(sensor_id, temperature, timestamp)``.
+
+    The text is read as the only element of an array, so anything after the object is an error.
+    """
+    whole = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
+    elements = F.from_json(whole, _AS_WRITTEN, _JSON_OPTIONS)
+    written = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    numbers = F.when(F.size(elements) == 1, F.get(F.from_json(whole, _NUMBERS, _JSON_OPTIONS), F.lit(0)))
+    sensor = written["sensor_id"]
+    is_text_or_number = F.schema_of_variant(sensor).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
     return F.struct(
-        parsed["sensor_id"].alias("sensor_id"),
-        _numeric_field(parsed, text, "temperature").alias("temperature"),
-        _numeric_field(parsed, text, "timestamp").alias("timestamp"),
+        F.when(is_text_or_number, sensor.cast("string")).alias("sensor_id"),
+        _numeric_field(numbers, written, "temperature").alias("temperature"),
+        _numeric_field(numbers, written, "timestamp").alias("timestamp"),
     )
 
 
