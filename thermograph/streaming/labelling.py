@@ -64,21 +64,17 @@ def labelled_output(stream: DataFrame, detector: dm.Detector) -> DataFrame:
     """Every record of a message stream as one output row: labelled when accepted, with
     its raw payload and a reason when rejected."""
     decoded = msg.decode(stream).withColumn("reason", msg.rejection_reason())
-    accepted = decoded.filter(F.col("reason").isNull())
-    writes = with_event_date(lab.label_writes(accepted, detector)).select(
-        *STORE_COLUMNS,
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("long").alias("offset"),
-        F.lit(None).cast("binary").alias("value"),
-        F.lit(None).cast("string").alias("reason"),
-        F.lit("accepted").alias("status"),
+    labelled = with_event_date(
+        dm.label(decoded, detector)
+        .withColumn("ingest_ts", F.col("record_time"))
+        .withColumn("ingest_seq", lab.log_write_seq(F.col("partition"), F.col("offset")))
     )
-    rejects = decoded.filter(F.col("reason").isNotNull()).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields],
-        "partition", "offset", "value", "reason",
-        F.lit("rejected").alias("status"),
-    )
-    return writes.unionByName(rejects).select(*OUTPUT_COLUMNS)
+    accepted = F.col("reason").isNull()
+    return labelled.select(
+        *[F.when(accepted, F.col(c)).alias(c) for c in STORE_COLUMNS],
+        *[F.when(~accepted, F.col(c)).alias(c) for c in ("partition", "offset", "value", "reason")],
+        F.when(accepted, "accepted").otherwise("rejected").alias("status"),
+    ).select(*OUTPUT_COLUMNS)
 
 
 def start_labelling(
