@@ -90,8 +90,8 @@ class ResultsStore:
     def compact(self) -> DataFrame:
         """Rewrite the table to the latest write per key as a new version; return it.
 
-        Rows are range-partitioned on (event_date, sensor_id) before the write, so a busy
-        day is split over many tasks and files are clustered for key predicates.
+        Rows are range-partitioned on (event_date, sensor_id, timestamp) before the write, so
+        a busy day or sensor is split over many tasks and files are clustered for key predicates.
         """
         versions = self.versions()
         if not versions:
@@ -99,7 +99,7 @@ class ResultsStore:
         latest = with_event_date(latest_by_key(self.history()))
         target = self._version_path(versions[-1] + 1)
         (
-            latest.repartitionByRange("event_date", "sensor_id")
+            latest.repartitionByRange("event_date", "sensor_id", "timestamp")
             .sortWithinPartitions("event_date", "sensor_id", "timestamp")
             .select(*STORE_COLUMNS)
             .write.mode("errorifexists")
