@@ -99,11 +99,18 @@ def calibrate(train: DataFrame, forest: Forest, value_col: str = "temperature")
 
 
 def approx_threshold(train: DataFrame, forest: Forest, value_col: str = "temperature", accuracy: int = 100_000) -> tuple[int, float]:
-    """``(n, threshold)`` with an approximate quantile: rank error at most ``n / accuracy``."""
-    q = 1.0 - forest.settings.contamination
+    """``(n, threshold)`` with an approximate quantile: rank error at most ``n / accuracy``.
+
+    The quantile lies between two neighbouring ranks, whose approximate scores are interpolated.
+    """
     scored = score(train.select(value_col), forest, value_col)
-    row = scored.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("score", q, accuracy).alias("t")).first()
-    return int(row["n"]), float(row["t"])
+    n = scored.count()
+    place = (1.0 - forest.settings.contamination) * (n - 1)
+    below = math.floor(place)
+    # The middle of a rank's share, so that rounding cannot lead to its neighbour.
+    shares = [(rank + 0.5) / n for rank in (below, min(below + 1, n - 1))]
+    low, high = scored.agg(F.percentile_approx("score", shares, accuracy).alias("t")).first()["t"]
+    return n, low + (place - below) * (high - low)
 
 
 def fit_detector(train: DataFrame, forest: Forest, value_col: str = "temperature") -> Detector:
