@@ -88,11 +88,8 @@ def test_answers_match_direct_evaluation(spark):
         "request_id long, requested_at timestamp, time_range string, sensor_ids array<string>, temp_filter string, temp_min double, temp_max double, anomaly_filter string",
     )
     want = brute(requests, rows)
-    want_blocks = answer_saved_views(reqs, current, max_join_pairs=-1).collect()
-    want_join = answer_saved_views(reqs, current).collect()
     got = {}
-    assert sorted(map(str, want_blocks)) == sorted(map(str, want_join))
-    for r in want_blocks:
+    for r in answer_saved_views(reqs, current).collect():
         first = r["first_time"].replace(tzinfo=timezone.utc).timestamp() if r["first_time"] else None
         last = r["last_time"].replace(tzinfo=timezone.utc).timestamp() if r["last_time"] else None
         got[r["request_id"]] = (r["valid"], r["rows"], first, last, r["anomalies"])
@@ -104,11 +101,11 @@ def test_answers_match_direct_evaluation(spark):
             assert (a is None and b is None) or abs(a - b) < 1e-3, (rid, g, want[rid])
 
 
-def test_block_method_matches_reference_sql(spark, sf001):
+def test_answers_match_reference_sql(spark, sf001):
     from thermograph.operators.resolve import scan_results
     from thermograph.plans.views import SAVED_VIEW_ANSWERS_SQL
     from tests.support import assert_same_rows, duck
 
     requests = spark.read.parquet(f"{sf001}/view_requests.parquet")
     current = scan_results(spark.read.parquet(f"{sf001}/labelled_readings.parquet"))
-    assert_same_rows(answer_saved_views(requests, current, max_join_pairs=-1), duck(sf001), SAVED_VIEW_ANSWERS_SQL)
+    assert_same_rows(answer_saved_views(requests, current), duck(sf001), SAVED_VIEW_ANSWERS_SQL)

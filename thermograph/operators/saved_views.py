@@ -2,9 +2,8 @@
 
 A request asks for readings at or after a cutoff time, within a temperature interval, in
 some sensor groups and with some labels. Pairing each request with the readings of its
-window costs requests x readings, which is fine while small and hopeless at scale, so
-beyond a checked pair count the answers come from rank blocks and running counts instead
-(see ``answer_saved_views``). Both give the same exact result.
+window would cost requests x readings, so the exact answers come from blocks of temperature
+ranks and running counts over time instead.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from thermograph.functions.time import MAX_EPOCH_SECONDS, epoch_to_utc_time, tim
 from thermograph.operators.filters import ABOVE_LIMIT, ALL_SENSORS, ANOMALY_FILTERS, BELOW_LIMIT, TEMP_FILTERS, TIME_RANGES
 from thermograph.operators.ordering import with_position
 from thermograph.operators.running import running_total
+from thermograph.session import checkpoint_root
 
 BLOCK_BITS = 4  # blocks of 16**level temperature ranks
-DAY = 86400.0
 # Group keys: one per sensor, plus one for requests over every sensor; the prefixes keep a
 # sensor id from ever equalling the all-sensors key.
 ALL_GROUP = "all"
@@ -30,8 +29,6 @@ def _sensor_group(sensor_id: Column) -> Column:
     return F.concat(F.lit("s:"), sensor_id)
 
 
-
-
 def _member(c: Column, allowed) -> Column:
     values = [v for v in allowed if v is not None]
     test = c.isin(values)
@@ -61,95 +58,6 @@ def _span_seconds() -> Column:
     return expr
 
 
-
-
-
-
-def _clip_seconds(c: Column) -> Column:
-    # Day numbers only choose join buckets; clipping keeps them in range for any finite input.
-    return F.least(F.greatest(c, F.lit(-1e15)), F.lit(1e15))
-
-
-def _temperature_ok(t: Column) -> Column:
-    tf, lo, hi = F.col("temp_filter"), F.col("temp_min"), F.col("temp_max")
-    not_nan = ~F.isnan(t)
-    ok = (
-        F.when(tf == "above_30", (t > F.lit(ABOVE_LIMIT)) & not_nan)
-        .when(tf == "below_20", (t < F.lit(BELOW_LIMIT)) & not_nan)
-        .when((tf == "custom_range") & (lo.isNull() | hi.isNull()), F.lit(True))
-        .when(tf == "custom_range", (t >= lo) & (t <= hi) & not_nan)
-        .otherwise(F.lit(True))
-    )
-    return F.coalesce(ok, F.lit(False))
-
-
-def _label_ok(label: Column) -> Column:
-    af = F.col("anomaly_filter")
-    return F.when(af == "anomalies_only", label).when(af == "normal_only", ~label).otherwise(F.lit(True))
-
-
-def _join_plan(requests: DataFrame, current: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Valid requests as (group, day bucket) probes, and readings keyed the same way.
-
-    A request probes its sensor groups in every day bucket from its cutoff day on; readings
-    far outside the observed span fall into two edge buckets, so the bucket count stays
-    that of the span.
-    """
-    checked = requests.withColumn("valid", request_problem().isNull())
-    now = timestamp_to_epoch(F.col("requested_at"))
-    reqs = checked.withColumn("cutoff", now - _span_seconds())
-    listed = F.array_distinct(F.filter(F.col("sensor_ids"), lambda s: s.isNotNull()))
-    every = F.col("sensor_ids").isNull() | (F.size(F.col("sensor_ids")) == 0) | F.array_contains(F.col("sensor_ids"), ALL_SENSORS)
-    reqs = reqs.withColumn("groups", F.when(every, F.array(F.lit(ALL_GROUP))).otherwise(F.transform(listed, _sensor_group)))
-
-    valid_ts = F.when(F.abs(F.col("timestamp")) <= F.lit(MAX_EPOCH_SECONDS), F.col("timestamp"))
-    readings = current.select(
-        "sensor_id", "timestamp", "temperature", "is_anomaly", valid_ts.alias("timestamp_valid")
-    ).withColumn("_day", F.floor(_clip_seconds(F.col("timestamp")) / F.lit(DAY)))
-    bounds = readings.filter(F.col("timestamp_valid").isNotNull()).agg(
-        F.percentile_approx("_day", 0.001).alias("lo"), F.percentile_approx("_day", 0.999).alias("hi")
-    ).first()
-    first_day, last_day = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
-    before, after = first_day - 1, last_day + 1
-    bucket = F.greatest(F.lit(before), F.least(F.lit(after), F.col("_day")))
-    keyed = readings.withColumn("bucket", bucket.cast("long")).withColumn(
-        "group", F.explode(F.array(_sensor_group(F.col("sensor_id")), F.lit(ALL_GROUP)))
-    )
-
-    start = F.when(F.col("cutoff").isNull(), F.lit(before)).otherwise(
-        F.greatest(F.lit(before), F.least(F.lit(after), F.floor(_clip_seconds(F.col("cutoff")) / F.lit(DAY))))
-    )
-    probes = (
-        reqs.filter(F.col("valid"))
-        .select("request_id", "cutoff", "temp_filter", "temp_min", "temp_max", "anomaly_filter", F.explode("groups").alias("group"), start.cast("long").alias("_from"))
-        .withColumn("bucket", F.explode(F.sequence(F.col("_from"), F.lit(after).cast("long"))))
-        .drop("_from")
-    )
-    return checked, probes, keyed
-
-
-def _answer_by_join(checked: DataFrame, probes: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Join each request to the readings of its groups and day buckets, then apply its exact
-    predicates; work is the number of (request, reading) pairs sharing a bucket."""
-    matched = probes.join(keyed, ["group", "bucket"]).filter(
-        (F.col("cutoff").isNull() | (F.col("timestamp") >= F.col("cutoff")))
-        & _temperature_ok(F.col("temperature"))
-        & _label_ok(F.col("is_anomaly"))
-    )
-    return matched.groupBy("request_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.min("timestamp_valid").alias("min_ts"),
-        F.max("timestamp_valid").alias("max_ts"),
-        F.count_if(F.col("is_anomaly")).alias("anomalies"),
-    )
-
-
-def join_pairs(probes: DataFrame, keyed: DataFrame) -> int:
-    """Exact number of (request, reading) pairs the bucketed join would form, from counts."""
-    per_bucket = keyed.groupBy("group", "bucket").count()
-    return int(probes.groupBy("group", "bucket").count().withColumnRenamed("count", "probes").join(per_bucket, ["group", "bucket"]).agg(F.sum(F.col("probes") * F.col("count"))).first()[0] or 0)
-
-
 def _label_choices() -> Column:
     af = F.col("anomaly_filter")
     return (
@@ -208,7 +116,8 @@ def block_split(a: Column, b: Column, levels: int) -> Column:
 
 def _answer_by_blocks(checked: DataFrame, current: DataFrame) -> DataFrame:
     """Per-request aggregates without pairing any request with the readings it covers.
- Each request splits into atoms
+
+    Each request splits into atoms
     (one sensor group and one label value); readings are ranked by temperature inside each
     group, so a temperature filter is a contiguous rank interval, found with a running
     count. The interval splits into aligned blocks of a base-16 hierarchy over ranks, and
@@ -322,26 +231,13 @@ def _answer_by_blocks(checked: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-# Up to this many (request, reading) pairs the direct join is cheaper than the block method.
-MAX_JOIN_PAIRS = 50_000_000
-
-
-def answer_saved_views(requests: DataFrame, current: DataFrame, max_join_pairs: int = MAX_JOIN_PAIRS) -> DataFrame:
-    """Summary per request: rows, first and last event time, anomalies; nulls when invalid.
-
-    Two exact methods: joining each request to the readings of its groups and day buckets
-    (work = pairs formed), or the block method (work ~ readings * log16 readings). The
-    pair count is computed exactly from per-bucket counts, and the join runs only while it
-    stays within ``max_join_pairs``.
-    """
-    # The resolved readings feed several passes (bucket edges, pair count, answers):
-    # materialise them once in the checkpoint folder instead of resolving them each time.
+def answer_saved_views(requests: DataFrame, current: DataFrame) -> DataFrame:
+    """Summary per request: rows, first and last event time, anomalies; nulls when invalid."""
+    # The resolved readings feed several passes: write them once instead of resolving them each time.
+    checkpoint_root(current.sparkSession)
     current = current.select("sensor_id", "timestamp", "temperature", "is_anomaly").checkpoint(eager=True)
-    checked, probes, keyed = _join_plan(requests, current)
-    if join_pairs(probes, keyed) <= max_join_pairs:
-        per_request = _answer_by_join(checked, probes, keyed)
-    else:
-        per_request = _answer_by_blocks(checked, current)
+    checked = requests.withColumn("valid", request_problem().isNull())
+    per_request = _answer_by_blocks(checked, current)
     out = checked.select("request_id", "valid").join(per_request, "request_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
