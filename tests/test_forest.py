@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
-from thermograph.detector.forest import Forest, ForestSettings, average_path_length, fit_forest, height_limit
+from thermograph.detector.forest import Forest, ForestSettings, average_path_length, draw_subsamples, fit_forest, height_limit
 from thermograph.detector.training import assemble_training_set, keyed_samples
 from thermograph.detector.forest import valid_rows
 
@@ -51,7 +51,7 @@ def test_hand_forest_scores_threshold_and_labels(spark, hand_forest):
     assert n == 4 and threshold == pytest.approx(0.541141, abs=1e-6) and flagged == 1
     labels = {r["temperature"] if r["temperature"] == r["temperature"] else "nan": r["is_anomaly"] for r in dm.label(df, dm.Detector(hand_forest, threshold)).collect()}
     assert labels == {20.0: False, 21.0: False, 39.9: False, 40.0: True, 55.0: True, None: False, "nan": False, math.inf: False}
-    assert dm.Detector(hand_forest, threshold).flagged_ranges() == [(30.0, INF)] or dm.Detector(hand_forest, threshold).flagged_ranges() == [(40.0, INF)]
+    assert dm.Detector(hand_forest, threshold).flagged_ranges() == [(40.0, INF)]
 
 
 @pytest.fixture(scope="module")
@@ -143,6 +143,19 @@ def test_model_round_trip_and_missing_model(spark, scratch, fitted):
         dm.load(spark, f"{scratch}/nothing-here")
 
 
+def test_every_tree_draws_from_all_rows(spark):
+    # 30,000 rows are more than all trees hold together.
+    rows = spark.range(30_000).select(F.col("id").cast("string").alias("row_key"), F.col("id").cast("double").alias("temperature"))
+    settings = ForestSettings(n_trees=50, max_samples=64)
+    drawn = draw_subsamples(rows, settings)
+    picked = drawn.rows.toPandas()
+    assert drawn.psi == 64 and drawn.n == 30_000
+    assert (picked.groupby("tree_id").row_key.nunique() == 64).all() and len(picked) == 50 * 64
+    # Independent draws of 64 out of 30,000 rows rarely meet: about 170 of 3,200 rows are drawn again.
+    assert picked.row_key.nunique() > 2_900
+    assert 14_000 < picked.temperature.mean() < 16_000
+
+
 def test_too_few_rows_is_an_error(spark):
     df = spark.createDataFrame([("a", 1.0)], "row_key string, temperature double")
     with pytest.raises(ValueError):

@@ -2,12 +2,10 @@
 
 Fitting
     1. Valid training rows are those with a finite value; each needs a unique string key.
-    2. A *pool* of at most ``n_trees * psi`` rows is drawn by the lowest hash of the key.
-       One pass counts rows under a ladder of hash levels, so the pool is cut from a
-       candidate set about twice its size and no full sort of the input is needed.
-    3. Each tree takes the ``psi`` pool rows with the lowest per-tree hash (a window over
-       one group per tree; the pool is bounded by the model size, not by the data).
-    4. Trees grow in ``applyInPandas``, one group per tree: a node splits at a value drawn
+    2. Each tree takes the ``psi`` rows with the lowest hash for that tree, out of all valid
+       rows. A row is copied only to trees where its hash is low enough to be a candidate, so
+       the shuffle carries about ``2 * psi`` rows per tree, whatever the size of the input.
+    3. Trees grow in ``applyInPandas``, one group per tree: a node splits at a value drawn
        uniformly between its rows' minimum and maximum (smaller values go left) and stops
        at one row, equal values, or the height limit ``ceil(log2 psi)``.
 
@@ -31,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermograph.functions.values import is_finite
+from thermograph.session import checkpoint_root
 
 # Tree growth runs in Python workers; shipping this module by value means executors need
 # only PySpark, NumPy and pandas installed, not this package.
@@ -42,6 +41,8 @@ except (ImportError, AttributeError, ValueError):
     pass
 
 EULER_GAMMA = 0.5772156649
+# Raised whenever the same rows and settings would give another forest, so that saved models are not reused.
+FITTING_VERSION = 2
 LEAF_SCHEMA = "tree_id int, lo double, hi double, depth int, size long"
 LEAF_COLUMNS = ["tree_id", "lo", "hi", "depth", "size"]
 
@@ -94,60 +95,33 @@ class Subsamples:
     psi: int
 
 
-_LEVELS = list(range(1, 41))  # candidate hash levels: rank < 2**(63 - j)
-
-
 def draw_subsamples(train: DataFrame, settings: ForestSettings, key_col: str = "row_key") -> Subsamples:
     """Per-tree subsamples of ``psi = min(max_samples, n)`` rows, drawn without replacement.
 
-    ``train`` holds valid rows only, with a unique string ``key_col``.
+    ``train`` holds valid rows only, with a unique string ``key_col``. Every row has the same
+    chance in every tree. A row becomes a candidate for a tree when its hash for that tree falls
+    below a cut that admits about ``2 * psi`` rows. Candidates are the start of the tree's hash
+    order, so the lowest ``psi`` of them are the lowest of all rows; should a tree have fewer, the
+    cut is doubled.
     """
-    seed = F.lit(settings.seed)
-    ranked = train.withColumn("_pool", _rank(seed, F.lit("pool"), F.col(key_col)))
-    ladder = [F.count_if(F.col("_pool") < F.lit(1 << (63 - j))).alias(f"l{j}") for j in _LEVELS]
-    stats = ranked.agg(F.count(F.lit(1)).alias("n"), *ladder).first()
-    n = int(stats["n"])
+    checkpoint_root(train.sparkSession)
+    n = train.count()
     if n < 2:
         raise ValueError(f"an isolation forest needs at least 2 valid training rows, got {n}")
     psi = min(settings.max_samples, n)
-    pool_size = settings.n_trees * psi
-    if n <= pool_size:
-        pool = ranked
-    else:
-        level = max(j for j in _LEVELS if stats[f"l{j}"] >= pool_size) if stats["l1"] >= pool_size else None
-        candidates = ranked if level is None else ranked.filter(F.col("_pool") < F.lit(1 << (63 - level)))
-        pool = candidates.orderBy("_pool", key_col).limit(pool_size)
-    # The pool is bounded by the settings (at most n_trees * psi rows); it is written once to
-    # the checkpoint folder so the draws and their checks do not rescan the input.
-    drawn = _draw_per_tree(pool.drop("_pool").checkpoint(eager=True), settings, key_col, psi, min(n, pool_size))
-    return Subsamples(drawn.withColumn("tree_id", F.col("tree_id").cast("int")), n, psi)
-
-
-def _draw_per_tree(pool: DataFrame, settings: ForestSettings, key_col: str, psi: int, pool_rows: int) -> DataFrame:
-    """Each tree's ``psi`` pool rows with the lowest per-tree hash.
-
-    A row becomes a candidate for tree ``i`` only when its hash for ``i`` falls below a
-    cut expected to admit about ``2 * psi`` rows per tree, so rows are copied to a few
-    trees rather than to all of them. Candidates are a prefix of each tree's hash order,
-    so the lowest ``psi`` among them are the lowest overall whenever a tree has at least
-    ``psi`` candidates; the cut doubles until every tree does (checked on the drawn rows).
-    """
-    seed = F.lit(settings.seed)
     trees = F.sequence(F.lit(0), F.lit(settings.n_trees - 1))
-    share = min(1.0, 2.0 * psi / pool_rows + 32.0 / pool_rows)
+    share = (2.0 * psi + 32.0) / n
     while True:
         cut = F.lit(int(share * float(1 << 62)) * 2 if share < 1.0 else (1 << 63) - 1)
-        picks = F.filter(trees, lambda i: _rank(seed, i, F.col(key_col)) < cut)
-        candidates = pool.withColumn("tree_id", F.explode(picks))
-        candidates = candidates.withColumn("_draw", _rank(seed, F.col("tree_id"), F.col(key_col)))
-        w = Window.partitionBy("tree_id").orderBy("_draw", key_col)
-        drawn = candidates.withColumn("_k", F.row_number().over(w)).filter(F.col("_k") <= psi).drop("_k", "_draw")
-        if share >= 1.0:
-            return drawn
-        sizes = drawn.groupBy("tree_id").count().collect()
-        if len(sizes) == settings.n_trees and all(r["count"] == psi for r in sizes):
-            return drawn
-        share = min(1.0, share * 2.0)
+        picks = F.filter(trees, lambda i: _rank(F.lit(settings.seed), i, F.col(key_col)) <= cut)
+        candidates = train.withColumn("tree_id", F.explode(picks)).checkpoint(eager=True)
+        sizes = candidates.groupBy("tree_id").count().where(F.col("count") >= psi)
+        if share >= 1.0 or sizes.count() == settings.n_trees:
+            break
+        share *= 2.0
+    order = Window.partitionBy("tree_id").orderBy(_rank(F.lit(settings.seed), F.col("tree_id"), F.col(key_col)), key_col)
+    drawn = candidates.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") <= psi).drop("_k")
+    return Subsamples(drawn.withColumn("tree_id", F.col("tree_id").cast("int")), n, psi)
 
 
 def _grower(seed: int, psi: int, value_col: str):
@@ -226,9 +200,10 @@ def step_scores(leaves: pd.DataFrame, n_trees: int, psi: int) -> tuple[np.ndarra
 def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings(), key_col: str = "row_key", value_col: str = "temperature") -> Forest:
     """Fit on ``train`` (valid rows with a unique ``key_col``); the leaves come back to the driver.
 
-    The two training columns are written once to the checkpoint folder, so the counting
-    pass, the pool and the draws read them instead of recomputing ``train``'s lineage.
+    The two training columns are written once to the checkpoint folder, so the count
+    and the draws read them instead of recomputing ``train``'s lineage.
     """
+    checkpoint_root(train.sparkSession)
     rows = train.select(key_col, value_col).checkpoint(eager=True)
     samples = draw_subsamples(rows, settings, key_col)
     leaves = grow_trees(samples, settings, value_col).toPandas()

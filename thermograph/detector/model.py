@@ -2,7 +2,7 @@
 
 Scores: a finite temperature is bucketed with Spark ML's ``Bucketizer`` over the forest's
 split points, then takes its bucket's score from a broadcast table (at most
-``n_trees * 2**height + 1`` rows, bounded by the settings, not the data).
+one row per leaf, so ``n_trees * max_samples``, bounded by the settings, not the data).
 
 Labels: the buckets scoring above the threshold merge into disjoint ranges, and the label
 is a native range predicate, evaluated inside whole-stage code generation with no Python
@@ -13,17 +13,18 @@ worker on the path; it works unchanged on streams and as the SQL function
 from __future__ import annotations
 
 import math
+import time
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from thermograph.detector.forest import LEAF_COLUMNS, Forest, ForestSettings
+from thermograph.detector.forest import LEAF_COLUMNS, LEAF_SCHEMA, Forest, ForestSettings
 from thermograph.functions.values import finite_or_null, is_finite
 
 # Up to this many ranges the label is a flat OR of comparisons; beyond it, a balanced
@@ -44,9 +45,6 @@ class Detector:
 
 
 def _bucket_table(spark: SparkSession, forest: Forest) -> DataFrame:
-    limit = forest.settings.n_trees * (1 << 16) + 1
-    if forest.n_buckets > limit:
-        raise ValueError(f"forest has {forest.n_buckets} buckets, above the broadcast bound {limit}")
     pdf = pd.DataFrame({"_bucket": np.arange(forest.n_buckets, dtype=float), "score": forest.scores})
     return spark.createDataFrame(pdf, "_bucket double, score double")
 
@@ -215,69 +213,50 @@ def register_sql_function(spark: SparkSession, detector: Detector, name: str = "
 
 # -- persistence -----------------------------------------------------------------------------
 
+MODEL_SCHEMA = f"""model_id string, saved_at long, n_trees int, max_samples int, seed long, contamination double,
+    psi int, n long, threshold double, leaves array<struct<{LEAF_SCHEMA.replace(" ", ":").replace(",:", ", ")}>>"""
+
+
 class ModelNotFound(FileNotFoundError):
     """No saved model at the given path."""
 
 
 def save(detector: Detector, spark: SparkSession, path: str) -> str:
-    """Save as two Parquet tables, replacing any model there; returns the model id.
+    """Add the detector as the newest model at ``path``; returns the model id.
 
-    Both tables carry the model id; loading checks that they match, so a save that
-    stopped half-way is reported instead of mixing two models.
+    A model is one row of a Parquet table, appended as one file. Readers take the newest row, so
+    they see the old model until the new one is complete, and a failed save changes nothing.
     """
     model_id = uuid.uuid4().hex
-    f = detector.forest
-    leaves = f.leaves.assign(model_id=model_id)
-    spark.createDataFrame(leaves, "tree_id int, lo double, hi double, depth int, size long, model_id string").coalesce(1).write.mode("overwrite").parquet(f"{path}/leaves")
-    params = pd.DataFrame(
-        [
-            {
-                "model_id": model_id,
-                "n_trees": f.settings.n_trees,
-                "max_samples": f.settings.max_samples,
-                "seed": f.settings.seed,
-                "contamination": f.settings.contamination,
-                "psi": f.psi,
-                "n": f.n,
-                "threshold": float(detector.threshold),
-            }
-        ]
-    )
-    spark.createDataFrame(
-        params,
-        "model_id string, n_trees int, max_samples int, seed long, contamination double, psi int, n long, threshold double",
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/params")
+    f, s = detector.forest, detector.forest.settings
+    leaves = list(f.leaves[LEAF_COLUMNS].itertuples(index=False, name=None))
+    row = (model_id, time.time_ns(), s.n_trees, s.max_samples, s.seed, s.contamination, int(f.psi), int(f.n), float(detector.threshold), leaves)
+    spark.createDataFrame([row], MODEL_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     return model_id
 
 
-def saved_model_id(spark: SparkSession, path: str) -> str:
-    """The id of the model saved at ``path`` (reads only its one-row parameter table)."""
+def _newest(spark: SparkSession, path: str, *columns: str) -> Row:
     try:
-        rows = spark.read.parquet(f"{path}/params").select("model_id").collect()
+        models = spark.read.schema(MODEL_SCHEMA).parquet(path)
     except AnalysisException as exc:
         raise ModelNotFound(f"no model saved at {path}") from exc
-    if len(rows) != 1:
-        raise ModelNotFound(f"model parameters at {path} are incomplete")
-    return rows[0]["model_id"]
+    newest = models.agg(F.max_by(F.struct(*columns), F.struct("saved_at", "model_id")).alias("model")).first()["model"]
+    if newest is None:
+        raise ModelNotFound(f"no model saved at {path}")
+    return newest
+
+
+def saved_model_id(spark: SparkSession, path: str) -> str:
+    """The id of the newest model at ``path``, without reading its leaves."""
+    return _newest(spark, path, "model_id")["model_id"]
 
 
 def load(spark: SparkSession, path: str) -> Detector:
-    """Load a saved model. Only Parquet data is read; no stored code is ever run."""
-    try:
-        params = spark.read.parquet(f"{path}/params").collect()
-        leaves = spark.read.parquet(f"{path}/leaves").toPandas()
-    except AnalysisException as exc:
-        raise ModelNotFound(f"no model saved at {path}") from exc
-    if len(params) != 1:
-        raise ModelNotFound(f"model parameters at {path} are incomplete")
-    p = params[0]
-    ids = set(leaves["model_id"].unique())
-    if ids != {p["model_id"]}:
-        raise ModelNotFound(f"model at {path} is inconsistent (interrupted save?)")
-    settings = ForestSettings(int(p["n_trees"]), int(p["max_samples"]), int(p["seed"]), float(p["contamination"]))
-    forest = Forest(leaves[LEAF_COLUMNS].copy(), int(p["psi"]), int(p["n"]), settings)
-    return Detector(forest, float(p["threshold"]))
+    """Load the newest saved model. Only Parquet data is read; no stored code is ever run."""
+    m = _newest(spark, path, "*")
+    settings = ForestSettings(m["n_trees"], m["max_samples"], m["seed"], m["contamination"])
+    return Detector(Forest(pd.DataFrame(m["leaves"], columns=LEAF_COLUMNS), m["psi"], m["n"], settings), m["threshold"])
 
 
 def leaves_frame(spark: SparkSession, forest: Forest) -> DataFrame:
-    return spark.createDataFrame(forest.leaves, "tree_id int, lo double, hi double, depth int, size long")
+    return spark.createDataFrame(forest.leaves, LEAF_SCHEMA)

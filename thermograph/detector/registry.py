@@ -1,7 +1,7 @@
 """Saved detectors keyed by the training data they were fitted on.
 
 Labelling jobs use the *current* detector: the one saved for the present contents of the
-training tables. The key is a digest of the settings and of each input file's path, size
+training tables. The key is a digest of the fitting method's version, the settings and each input file's path, size
 and modification time, so a changed table gets a newly trained model and an unchanged one
 reuses the saved model instead of refitting.
 """
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import SparkSession
 
 from thermograph.detector import model as dm
-from thermograph.detector.forest import ForestSettings
+from thermograph.detector.forest import FITTING_VERSION, ForestSettings
 from thermograph.session import checkpoint_root
 
 
@@ -31,7 +31,7 @@ def _file_signature(spark: SparkSession, path: str) -> list[str]:
 
 
 def fingerprint(spark: SparkSession, paths: list[str], settings: ForestSettings) -> str:
-    h = hashlib.sha256(repr(settings).encode())
+    h = hashlib.sha256(f"{FITTING_VERSION} {settings!r}".encode())
     for path in paths:
         for line in _file_signature(spark, path):
             h.update(line.encode())
