@@ -11,8 +11,9 @@ from thermograph.detector.forest import Forest, ForestSettings
 from thermograph.functions.json_codec import decode_reading
 from thermograph.operators import labelling as lab
 from thermograph.operators import messages as msg
+from thermograph.operators.filters import DashboardRequest
 from thermograph.operators.resolve import scan_results
-from thermograph.plans import ingest, views
+from thermograph.plans import dashboard, ingest, views
 from thermograph.sources.results_store import ResultsStore
 from tests.support import spark_rows
 
@@ -48,15 +49,48 @@ def test_store_append_compact_and_partitions(spark, scratch):
     store.append(spark.createDataFrame([(6, "a", 100.0, 21.0, False, T1)], SCHEMA))
     assert store.history().count() == 5
     before = spark_rows(store.current())
-    compacted = store.compact()
-    assert compacted.count() == 4 and store.versions() == [0, 1]
+    assert store.compact().count() == 4
     assert spark_rows(store.current()) == before
     store.compact()
-    assert spark_rows(store.current()) == before
+    assert store.history().count() == 4 and spark_rows(store.current()) == before
     dates = {r["timestamp"]: r["event_date"] for r in store.history().collect()}
     assert str(dates[100.0]) == "1970-01-01" and dates[1.7e12] is None
 
 
+def test_writes_that_end_during_a_compaction_stay(spark, scratch, monkeypatch):
+    store = ResultsStore(spark, f"{scratch}/store").setup()
+    store.append(spark.createDataFrame(HISTORY, SCHEMA))
+    listed = store._complete
+
+    def late(folder):
+        names = listed(folder)
+        if folder == "writes" and not late.done:
+            late.done = True
+            store.append(spark.createDataFrame([(9, "late", 5.0, 21.0, False, T1)], SCHEMA))
+        return names
+
+    late.done = False
+    monkeypatch.setattr(store, "_complete", late)
+    store.compact()
+    assert late.done
+    assert sorted(r["sensor_id"] for r in store.current().collect()) == ["a", "a", "b", "c", "late"]
+
+
+def test_store_requests_open_only_their_dates_and_writes_make_few_files(spark, scratch):
+    store = ResultsStore(spark, f"{scratch}/store")
+    day = 86400.0
+    rows = [(i, f"s{i % 7}", (i % 40) * day + i, 20.0, False, T0) for i in range(4000)]
+    store.append(spark.createDataFrame(rows, SCHEMA).repartition(4))
+    files = store.history().select(F.input_file_name()).distinct().count()
+    assert files <= 80
+    request = DashboardRequest("last_7_days", now=40 * day)
+    answer = dashboard.query_store(store, request)
+    assert answer.count() == sum(ts >= 33 * day for _, _, ts, *_ in rows)
+    assert answer.select(F.col("event_time")).count() > 0
+    plan = answer._jdf.queryExecution().executedPlan().toString()
+    assert "event_date" in plan.split("PartitionFilters: ")[1].split("]")[0]
+
+
 def test_merge_batch_prefers_batch_rows(spark):
     stored = spark.createDataFrame(HISTORY, SCHEMA)
     batch = spark.createDataFrame(
@@ -74,13 +108,33 @@ def lab_seq(partition, offset):
     return (partition << lab.OFFSET_BITS) | offset
 
 
-def test_relabel_and_drift(spark, detector):
-    current = scan_results(spark.createDataFrame(HISTORY, SCHEMA))
-    report = lab.drift_report(current, detector).first().asDict()
-    assert report == {"rows": 4, "agree": 4, "to_anomaly": 0, "to_normal": 0}
-    rewrites = lab.relabel_writes(current, detector, T1, 10).collect()
-    assert all(r["ingest_ts"] > T1 and r["ingest_seq"] > 10 for r in rewrites)
-    assert len({r["ingest_seq"] for r in rewrites}) == len(rewrites)
+def test_drift_counts_each_direction(spark, detector):
+    # The detector flags 40 and more: two stored labels turn into anomalies, one into a normal reading.
+    rows = [("a", 1.0, 50.0, False), ("a", 2.0, 60.0, False), ("a", 3.0, 10.0, True), ("b", 1.0, 45.0, True), ("b", 2.0, None, False)]
+    current = spark.createDataFrame(rows, "sensor_id string, timestamp double, temperature double, is_anomaly boolean")
+    assert lab.drift_report(current, detector).first().asDict() == {"rows": 5, "agree": 2, "to_anomaly": 2, "to_normal": 1}
+
+
+def test_relabelling_changes_what_the_next_scan_sees(spark, detector, scratch):
+    store = ResultsStore(spark, f"{scratch}/store")
+    wrong = [(1, "a", 100.0, 20.0, True, T0), (2, "a", 200.0, 50.0, False, T1), (3, "b", 100.0, 45.0, True, T0)]
+    store.append(spark.createDataFrame(wrong, SCHEMA))
+    for _ in range(2):  # the second time works on the output of the first
+        ingest.relabel_store(store, detector)
+        labels = {(r["sensor_id"], r["timestamp"]): r["is_anomaly"] for r in store.current().collect()}
+        assert labels == {("a", 100.0): False, ("a", 200.0): True, ("b", 100.0): True}
+    writes = [(r["ingest_ts"], r["ingest_seq"]) for r in store.history().collect()]
+    assert len(set(writes)) == len(writes) == 9
+
+
+def test_labels_follow_the_model_path(spark, sf0001, detector, scratch):
+    dm.save(detector, spark, f"{scratch}/warm")
+    dm.save(dm.Detector(detector.forest, 1.0), spark, f"{scratch}/none")
+    warm = ingest.batch_label_log(spark, sf0001, f"{scratch}/w", f"{scratch}/warm")
+    assert warm.filter("is_anomaly").count() == warm.filter("temperature >= 40 AND NOT isnan(temperature) AND temperature < double('inf')").count() > 0
+    assert ingest.batch_label_log(spark, sf0001, f"{scratch}/n", f"{scratch}/none").filter("is_anomaly").count() == 0
+    with pytest.raises(dm.ModelNotFound):
+        ingest.batch_label_log(spark, sf0001, f"{scratch}/m", f"{scratch}/missing")
 
 
 def test_published_messages_decode_back(spark, sf001):
@@ -106,8 +160,6 @@ def test_upsert_job_is_idempotent_in_keys(spark, sf001, scratch):
 
 
 def test_approximate_sensor_count_is_close(spark, sf001):
-    from thermograph.plans import dashboard
-
     exact = dashboard.distinct_sensors(spark, sf001).count()
     approx = dashboard.approx_distinct_sensors(spark, sf001).first()["sensors"]
     assert abs(approx - exact) <= 0.05 * exact
@@ -117,11 +169,5 @@ def test_report_logs_each_returned_anomaly_once(spark, sf001, scratch):
     found = ingest.report_anomalies(spark, sf001, work_dir=f"{scratch}/report")
     lines = spark.read.text(f"{scratch}/report/anomaly_log")
     assert lines.count() == found.count() > 0
-    assert lines.filter(~F.col("value").startswith("Anomaly: sensor_id=")).count() == 0
-
-
-def test_relabelling_twice_gives_the_same_table(spark, sf001, scratch):
-    first = ingest.relabel_results_after_retrain(spark, sf001, work_dir=f"{scratch}/r1")
-    second = ingest.relabel_results_after_retrain(spark, sf001, work_dir=f"{scratch}/r2")
-    assert spark_rows(first) == spark_rows(second)
-    assert first.count() == scan_results(spark.read.parquet(f"{sf001}/labelled_readings.parquet")).count()
+    logged = lines.select(F.from_json("value", "sensor_id string, temperature double, timestamp double").alias("r")).select("r.*")
+    assert spark_rows(logged) == spark_rows(found.select("sensor_id", "temperature", "timestamp"))

@@ -1,6 +1,7 @@
 """The labelling stream against the batch job, and a stop and restart from the checkpoint."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,10 @@ import pytest
 from thermograph.detector import model as dm
 from thermograph.detector.forest import ForestSettings, fit_forest, valid_rows
 from thermograph.detector.training import assemble_training_set, keyed_samples
+from thermograph.operators.filters import DashboardRequest
+from thermograph.plans.dashboard import query_store
 from thermograph.plans.ingest import label_log
+from thermograph.schema import MESSAGE_SCHEMA
 from thermograph.sources.message_log import read_log
 from thermograph.sources.results_store import ResultsStore
 from thermograph.streaming import labelling as sl
@@ -39,28 +43,36 @@ def landed(data_root, tmp_path_factory):
 
 def test_stream_equals_batch_and_restart_loses_nothing(spark, model_path, landed, tmp_path):
     detector = dm.load(spark, model_path)
-    batch = label_log(spark, read_log(spark, landed), detector, ResultsStore(spark, str(tmp_path / "batch")), str(tmp_path / "bq"))
+    batch = label_log(read_log(spark, landed), detector, ResultsStore(spark, str(tmp_path / "batch")))
+    log = read_log(spark, landed)
 
     paths = sl.StreamPaths.under(str(tmp_path / "stream"))
-    first = sl.start_labelling(spark, landed, model_path, paths, max_files_per_trigger=1, available_now=True)
-    sl.await_all(first)
-    stream = sl.stream_results(spark, paths.output)
-    assert spark_rows(stream) == spark_rows(batch)
-
-    resumed = sl.StreamPaths.under(str(tmp_path / "resumed"))
-    one = sl.start_labelling(spark, landed, model_path, resumed, max_files_per_trigger=1, available_now=False)
-    one[0].awaitTermination(2)
-    sl.stop_all(one)
-    assert len(one) == 1
-    sl.await_all(sl.start_labelling(spark, landed, model_path, resumed, max_files_per_trigger=1))
-    appended = sl.appended_with_position(spark, resumed.output)
-    positions = [(r["partition"], r["offset"]) for r in appended.select("partition", "offset").collect()]
-    assert len(positions) == len(set(positions))
-    assert spark_rows(sl.stream_results(spark, resumed.output)) == spark_rows(batch)
-    quarantined = sl.read_quarantine(spark, resumed.output)
-    assert quarantined.count() == quarantined.select("partition", "offset").distinct().count()
-    accepted = read_log(spark, landed).select("partition", "offset").distinct().count() - quarantined.count()
-    assert len(positions) == accepted
+    committed = sl.run_with_interruption(spark, landed, model_path, paths, max_files_per_trigger=1)
+    assert 0 < committed < log.count()
+    store = ResultsStore(spark, paths.store)
+    # Every log row is stored once over both runs, before anything is made distinct.
+    quarantined = store.quarantine()
+    rejected_rows = log.join(quarantined, ["partition", "offset"], "left_semi").count()
+    assert store.history().count() == log.count() - rejected_rows
+    assert spark_rows(store.current()) == spark_rows(batch)
+    positions = sl.appended_with_position(store).select("partition", "offset")
+    assert positions.count() == positions.distinct().count() == log.select("partition", "offset").distinct().count() - quarantined.count()
+    # Dashboards read the stream's own table, before and after compaction.
+    request = DashboardRequest("all_time")
+    before = spark_rows(query_store(store, request))
+    store.compact()
+    assert spark_rows(query_store(store, request)) == before and len(before) == batch.count()
+
+
+def test_the_latest_record_wins_a_key(spark, model_path, tmp_path):
+    # Records made up for the test: one key, ties on record time broken by partition, then by offset.
+    early, late = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    records = [(0, 9, early, 1.0), (1, 3, late, 2.0), (2, 1, late, 3.0), (2, 2, late, 4.0), (0, 10, late, 5.0)]
+    rows = [(p, o, t, 0, "readings", None, f'{{"sensor_id": "a", "temperature": {x}, "timestamp": 7.5}}'.encode()) for p, o, t, x in records]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3).write.parquet(str(tmp_path / "log"))
+    paths = sl.StreamPaths.under(str(tmp_path / "stream"))
+    sl.await_all(sl.start_labelling(spark, str(tmp_path / "log"), model_path, paths, max_files_per_trigger=1))
+    assert [r["temperature"] for r in ResultsStore(spark, paths.store).current().collect()] == [4.0]
 
 
 def test_missing_model_fails(spark, landed, tmp_path):

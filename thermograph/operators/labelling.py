@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
+from thermograph.operators import messages as msg
 from thermograph.operators.resolve import has_valid_key, keep_latest
 from thermograph.schema import KEY
+from thermograph.sources.results_store import QUARANTINE_COLUMNS, RECORD_SCHEMA, STORE_COLUMNS, with_event_date
 
 # A log position packs into one write-order number: partition in the high bits, offset in
 # the low 40 bits, so that for equal record times the larger partition, then the larger
@@ -27,17 +29,24 @@ def log_offset(seq: Column) -> Column:
     return seq.bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))
 
 
-def label_writes(accepted: DataFrame, detector: dm.Detector) -> DataFrame:
-    """Label decoded, accepted records; the write order is the record time and log position."""
-    labelled = dm.label(accepted, detector)
-    return labelled.select(
-        "sensor_id",
-        "timestamp",
-        "temperature",
-        "is_anomaly",
-        F.col("record_time").alias("ingest_ts"),
-        log_write_seq(F.col("partition"), F.col("offset")).alias("ingest_seq"),
+def label_records(log: DataFrame, detector: dm.Detector) -> DataFrame:
+    """Every record of a message log, batch or stream, as one row for the results store.
+
+    A record that forms a key becomes a labelled write whose order is the record time and log
+    position; any other one keeps its raw payload, with a reason. The log is read once.
+    """
+    decoded = msg.decode(log).withColumn("reason", msg.rejection_reason())
+    labelled = with_event_date(
+        dm.label(decoded, detector)
+        .withColumn("ingest_ts", F.col("record_time"))
+        .withColumn("ingest_seq", log_write_seq(F.col("partition"), F.col("offset")))
     )
+    accepted = F.col("reason").isNull()
+    return labelled.select(
+        *[F.when(accepted, F.col(c)).alias(c) for c in STORE_COLUMNS],
+        *[F.when(~accepted, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
+        F.when(accepted, "accepted").otherwise("rejected").alias("status"),
+    ).select(*RECORD_SCHEMA.names)
 
 
 def merge_batch(stored_history: DataFrame, batch_writes: DataFrame) -> DataFrame:

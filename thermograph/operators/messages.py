@@ -35,11 +35,6 @@ def rejection_reason() -> F.Column:
     )
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """Decoded records that can be stored: non-null sensor id and finite timestamp."""
-    return decoded.filter(has_valid_key())
-
-
 def rejected(decoded: DataFrame) -> DataFrame:
     """Records that cannot be stored, with the raw payload and a reason."""
     return decoded.withColumn("reason", rejection_reason()).filter(F.col("reason").isNotNull()).select(

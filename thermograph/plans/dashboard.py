@@ -13,6 +13,7 @@ from thermograph.functions.time import epoch_to_utc_time
 from thermograph.operators import filters as flt
 from thermograph.operators import series, summaries
 from thermograph.operators.resolve import latest_by_key, scan_results
+from thermograph.sources.results_store import ResultsStore
 from thermograph.sources.tables import load
 
 HISTORY_TABLE = "labelled_readings"
@@ -28,6 +29,12 @@ def results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scan_results(history(spark, tables_dir))
 
 
+def query_store(store: ResultsStore, options: flt.DashboardRequest) -> DataFrame:
+    """Answer one request from a results store, opening only the dates in its time range."""
+    since = flt.time_cutoff(options.time_range, options.at())
+    return flt.query_readings(store.current(since), options)
+
+
 def request(
     time_range: str = "last_7_days",
     sensor_ids=None,

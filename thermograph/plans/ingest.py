@@ -5,18 +5,16 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.operators import labelling as lab
 from thermograph.operators import messages as msg
-from thermograph.operators.resolve import latest_by_key
 from thermograph.plans.dashboard import history, results
 from thermograph.plans.training import saved_detector
 from thermograph.session import new_work_dir
-from thermograph.sources.message_log import read_landed_log, read_log, unique_records
+from thermograph.sources.message_log import read_landed_log, read_log
 from thermograph.sources.results_store import ResultsStore
 from thermograph.schema import HISTORY_COLUMNS
 from thermograph.sources.tables import table_path
@@ -77,54 +75,31 @@ def publish_readings(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(path)
 
 
-def split_decoded(log_df: DataFrame) -> DataFrame:
-    """Decode the log once for both outputs; the raw payload is kept only on rejected rows
-    (the quarantine needs it), so what is held between the two writes stays small."""
-    decoded = msg.decode(log_df).withColumn("reason", msg.rejection_reason())
-    slim = decoded.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
-    return slim.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def rejects_of(decoded: DataFrame) -> DataFrame:
-    return decoded.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-
-
-def label_log(spark: SparkSession, log_df: DataFrame, detector: dm.Detector, store: ResultsStore, quarantine_path: str) -> DataFrame:
+def label_log(log_df: DataFrame, detector: dm.Detector, store: ResultsStore) -> DataFrame:
     """Batch labelling of a message log into a results store; returns the resolved table.
 
-    Rejected records go to quarantine, accepted ones are labelled and appended with their
-    log position as write order. Copies of a record give identical writes, which the
-    resolution on read collapses, so the log itself is not deduplicated.
+    Rejected records go to the store's quarantine in the same write. Copies of a record give
+    identical writes, which the resolution on read collapses, so the log is not deduplicated.
     """
-    decoded = split_decoded(log_df)
-    try:
-        write_quarantine(unique_records(rejects_of(decoded)), quarantine_path)
-        store.setup().append(lab.label_writes(msg.accepted(decoded), detector))
-    finally:
-        decoded.unpersist()
+    store.setup().write(lab.label_records(log_df, detector))
     return store.current()
 
 
-def batch_label_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def batch_label_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Label the whole landed log with the saved detector and write the results table."""
-    work = work_dir or new_work_dir(spark, "batch-label")
-    detector, _ = saved_detector(spark, tables_dir)
-    store = ResultsStore(spark, os.path.join(work, "results"))
-    return label_log(spark, landed_log(spark, tables_dir), detector, store, os.path.join(work, "quarantine"))
+    detector, _ = saved_detector(spark, tables_dir, model_path)
+    store = ResultsStore(spark, os.path.join(work_dir or new_work_dir(spark, "batch-label"), "results"))
+    return label_log(landed_log(spark, tables_dir), detector, store)
 
 
-def upsert_results_batch(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def upsert_results_batch(spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Merge the decoded, labelled log into the stored results; write and return the merged table."""
     work = work_dir or new_work_dir(spark, "upsert")
-    detector, _ = saved_detector(spark, tables_dir)
-    decoded = split_decoded(landed_log(spark, tables_dir))
-    try:
-        write_quarantine(unique_records(rejects_of(decoded)), os.path.join(work, "quarantine"))
-        merged = lab.merge_batch(history(spark, tables_dir), lab.label_writes(msg.accepted(decoded), detector))
-        path = os.path.join(work, "merged")
-        merged.write.mode("errorifexists").parquet(path)
-    finally:
-        decoded.unpersist()
+    detector, _ = saved_detector(spark, tables_dir, model_path)
+    batch = ResultsStore(spark, os.path.join(work, "batch"))
+    batch.write(lab.label_records(landed_log(spark, tables_dir), detector))
+    path = os.path.join(work, "merged")
+    lab.merge_batch(history(spark, tables_dir), batch.history()).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -154,28 +129,33 @@ def report_anomalies(spark: SparkSession, tables_dir: str, work_dir: str | None
     listed = os.path.join(work, "anomalies")
     anomalies.write.mode("errorifexists").parquet(listed)
     found = spark.read.parquet(listed)
-    line = F.format_string("Anomaly: sensor_id=%s, temp=%s, time=%s", "sensor_id", F.col("temperature").cast("string"), F.col("timestamp").cast("string"))
+    line = F.to_json(F.struct("sensor_id", "temperature", "timestamp"))
     found.select(line.alias("value")).write.mode("errorifexists").text(os.path.join(work, "anomaly_log"))
     log.info("logged current anomalies to %s", os.path.join(work, "anomaly_log"))
     return found
 
 
-def label_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detector, _ = saved_detector(spark, tables_dir)
+def label_drift_report(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    detector, _ = saved_detector(spark, tables_dir, model_path)
     return lab.drift_report(results(spark, tables_dir), detector)
 
 
-def relabel_results_after_retrain(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Relabel every current reading with the saved detector and append the new labels as later writes."""
-    work = work_dir or new_work_dir(spark, "relabel")
-    detector, _ = saved_detector(spark, tables_dir)
-    stored = history(spark, tables_dir)
+def relabel_store(store: ResultsStore, detector: dm.Detector) -> DataFrame:
+    """Append a new label for every current reading of the store as a later write; return the table."""
+    stored = store.history()
     last = stored.agg(F.max("ingest_ts").alias("ts"), F.max("ingest_seq").alias("seq")).first()
-    current = latest_by_key(stored).select("sensor_id", "timestamp", "temperature", "is_anomaly")
-    rewrites = ResultsStore(spark, os.path.join(work, "rewrites")).setup()
-    rewrites.append(lab.relabel_writes(current, detector, last["ts"], int(last["seq"] or 0)))
-    combined = stored.unionByName(rewrites.history().drop("event_date"))
-    return latest_by_key(combined).select("sensor_id", "timestamp", "temperature", "is_anomaly")
+    if last["ts"] is not None:
+        store.append(lab.relabel_writes(store.current(), detector, last["ts"], int(last["seq"] or 0)))
+    return store.current()
+
+
+def relabel_results_after_retrain(
+    spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Bring the write history into a results store and relabel it there with the saved detector."""
+    store = ResultsStore(spark, os.path.join(work_dir or new_work_dir(spark, "relabel"), "results")).setup()
+    store.append(history(spark, tables_dir))
+    return relabel_store(store, saved_detector(spark, tables_dir, model_path)[0])
 
 
 # -- reference SQL (DuckDB) --------------------------------------------------------------------

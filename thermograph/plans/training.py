@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from thermograph.detector import model as dm
+from thermograph.detector import registry
 from thermograph.detector.forest import Forest, ForestSettings, draw_subsamples, fit_forest, valid_rows
 from thermograph.detector.registry import current_detector
 from thermograph.detector.training import assemble_training_set, keyed_readings, keyed_samples
@@ -29,12 +30,28 @@ def fitted_forest(spark: SparkSession, tables_dir: str, settings: ForestSettings
 
 
 
-def saved_detector(spark: SparkSession, tables_dir: str, settings: ForestSettings = SETTINGS) -> tuple[dm.Detector, str]:
-    """The current detector for the sample tables, trained and saved on first use; and its path."""
-    inputs = [table_path(tables_dir, "baseline_samples"), table_path(tables_dir, "outlier_samples")]
+def trained_model(spark: SparkSession, tables_dir: str, settings: ForestSettings = SETTINGS) -> str:
+    """Path of the detector for the present sample tables, which is trained first if there is none."""
+    return saved_detector(spark, tables_dir, settings=settings)[1]
+
+
+def saved_detector(
+    spark: SparkSession, tables_dir: str, model_path: str | None = None, settings: ForestSettings = SETTINGS
+) -> tuple[dm.Detector, str]:
+    """The detector saved at ``model_path`` (an error if none is), and its path.
+
+    Without a path: the one for the present sample tables, trained and saved on first use.
+    """
+    if model_path is not None:
+        return dm.load(spark, model_path), model_path
+    inputs = _sample_tables(tables_dir)
     return current_detector(spark, inputs, settings, lambda path: train(spark, tables_dir, path, settings))
 
 
+def _sample_tables(tables_dir: str) -> list[str]:
+    return [table_path(tables_dir, "baseline_samples"), table_path(tables_dir, "outlier_samples")]
+
+
 def assemble_training_set_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return training_set(spark, tables_dir)
 
@@ -65,8 +82,8 @@ def approx_calibrate_threshold(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.createDataFrame([(n, threshold)], "n long, threshold double")
 
 
-def label_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    detector, _ = saved_detector(spark, tables_dir)
+def label_readings(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    detector, _ = saved_detector(spark, tables_dir, model_path)
     return dm.label(results(spark, tables_dir).drop("is_anomaly"), detector).select(
         "sensor_id", "timestamp", "temperature", "is_anomaly"
     )
@@ -104,8 +121,11 @@ def train(spark: SparkSession, tables_dir: str, model_path: str, settings: Fores
 
 
 def train_detector(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Training entry point: assemble, drop invalid rows, fit, calibrate, save."""
-    _, scored = train(spark, tables_dir, model_path or new_work_dir(spark, "model"))
+    """Training entry point: assemble, drop invalid rows, fit, calibrate, save.
+
+    Without a path the detector is saved where the labelling jobs look for it.
+    """
+    _, scored = train(spark, tables_dir, model_path or registry.model_path(spark, _sample_tables(tables_dir), SETTINGS))
     return scored
 
 
@@ -118,8 +138,6 @@ def fit_detector_on_readings(spark: SparkSession, tables_dir: str, model_path: s
     return spark.createDataFrame([(n, threshold, flagged)], "n long, threshold double, flagged long")
 
 
-
-
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 
 TRAINING_SET_SQL = """

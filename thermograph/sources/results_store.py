@@ -1,27 +1,42 @@
 """The results table: an append-only history of label writes in Parquet, partitioned by reading date.
 
-Readers resolve the history to the latest write per key (see ``operators.resolve``), which
-gives the upsert semantics of a keyed store without rewriting files on every write.
-Compaction rewrites the history to one row per key as a new *version* of the table; a
-version becomes visible only once Spark's committer has written its ``_SUCCESS`` marker,
-so readers see the old or the new contents, never a mix.
+Batch jobs, labelling streams and relabelling all append here, and dashboards read here. Readers
+resolve the history to the latest write per key (see ``operators.resolve``), which gives the
+upsert semantics of a keyed store without rewriting files on every write.
+
+Each write is a folder of its own, so writers never wait for each other. Compaction writes one row
+per key as one more such folder and then lists the folders that it has read as replaced. A write
+that it has not read is not listed, so it stays visible however the two overlap; a row seen twice
+is harmless, since resolution keeps one row per key. Replaced folders are not deleted here.
 """
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from thermograph.functions.time import epoch_to_utc_date
-from thermograph.operators.resolve import has_valid_key, latest_by_key, scan_results
-from thermograph.schema import HISTORY_COLUMNS, HISTORY_SCHEMA
+from thermograph.operators.resolve import has_valid_key, latest_by_key
+from thermograph.schema import HISTORY_COLUMNS, HISTORY_SCHEMA, RESULT_COLUMNS
+from thermograph.sources.message_log import unique_records
 
 STORE_SCHEMA = T.StructType(HISTORY_SCHEMA.fields + [T.StructField("event_date", T.DateType())])
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
-_VERSION = re.compile(r"^version=(\d+)$")
+QUARANTINE_COLUMNS = ["partition", "offset", "value", "reason"]
+#: Accepted writes and rejected records side by side, told apart by ``status``.
+RECORD_SCHEMA = T.StructType(
+    STORE_SCHEMA.fields
+    + [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("status", T.StringType()),
+    ]
+)
 
 
 def with_event_date(writes: DataFrame) -> DataFrame:
@@ -36,74 +51,87 @@ class ResultsStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # -- file system ---------------------------------------------------------------------
-    def _fs_path(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+    def _complete(self, folder: str) -> list[str]:
+        """Names of the finished writes in a folder of the store."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{folder}/*/_SUCCESS")
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return sorted(f.getPath().getParent().getName().removeprefix("write=") for f in found or [])
 
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
-        fs, root = self._fs_path(self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.root}/version={version}"
-
-    def current_path(self) -> str:
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no results table at {self.root}; call setup() first")
-        return self._version_path(versions[-1])
-
-    # -- lifecycle -----------------------------------------------------------------------
-    def setup(self) -> "ResultsStore":
-        """Create the table (an empty first version) if it does not exist yet."""
-        if not self.versions():
-            empty = self.spark.createDataFrame([], STORE_SCHEMA)
-            empty.write.mode("errorifexists").partitionBy("event_date").parquet(self._version_path(0))
+    def setup(self) -> ResultsStore:
+        """Create the table (an empty first write) if it does not exist yet."""
+        if not self._complete("writes"):
+            self.write(self.spark.createDataFrame([], RECORD_SCHEMA))
         return self
 
+    def write(self, records: DataFrame, name: str | None = None) -> None:
+        """Add records (``RECORD_SCHEMA``) in one pass; a ``name`` that is already complete is left as it is.
+
+        Rows are grouped by date first, so that a write makes few files; a busy date is split.
+        """
+        name = name or uuid.uuid4().hex
+        if name in self._complete("writes"):
+            return
+        grouped = records.hint("rebalance", F.col("event_date"))
+        grouped.write.mode("append").partitionBy("status", "event_date").parquet(f"{self.root}/writes/write={name}")
+
     def append(self, writes: DataFrame) -> None:
         """Append label writes as they are; rows without a valid key are not stored.
 
         ``writes`` must carry ``ingest_ts`` and ``ingest_seq`` (the write order).
         """
         valid = with_event_date(writes.filter(has_valid_key()).select(*HISTORY_COLUMNS))
-        valid.select(*STORE_COLUMNS).write.mode("append").partitionBy("event_date").parquet(self.current_path())
+        self.write(valid.withColumn("status", F.lit("accepted")))
 
-    def history(self) -> DataFrame:
-        """Every stored write, with its partition column."""
-        return self.spark.read.schema(STORE_SCHEMA).parquet(self.current_path())
+    def _records(self, status: str, writes: list[str] | None = None) -> DataFrame:
+        schema = T.StructType([*RECORD_SCHEMA.fields, T.StructField("write", T.StringType())])
+        replaced = self.replaced_writes()
+        if not self._complete("writes"):
+            raise FileNotFoundError(f"no results table at {self.root}; call setup() first")
+        rows = self.spark.read.schema(schema).parquet(f"{self.root}/writes").filter(F.col("status") == status)
+        if replaced:
+            rows = rows.filter(~F.col("write").isin(replaced))
+        return rows if writes is None else rows.filter(F.col("write").isin(writes))
+
+    def replaced_writes(self) -> list[str]:
+        """Writes whose accepted rows a compaction has taken over."""
+        if not self._complete("replaced"):
+            return []
+        return [r["name"] for r in self.spark.read.schema("name string").parquet(f"{self.root}/replaced/*").distinct().collect()]
+
+    def history(self, since: float | None = None) -> DataFrame:
+        """Every stored write with its date; with ``since`` (epoch seconds), only of readings from then on.
 
-    def current(self) -> DataFrame:
+        The bound applies to the reading time, which is part of the key, so resolving the result is
+        safe; dates before it are not opened. Times without a calendar date are kept apart and read too.
+        """
+        rows = self._records("accepted").select(*STORE_COLUMNS)
+        if since is None:
+            return rows
+        day = epoch_to_utc_date(F.lit(float(since)))
+        return rows.filter((F.col("event_date") >= day) | F.col("event_date").isNull()).filter(F.col("timestamp") >= F.lit(float(since)))
+
+    def current(self, since: float | None = None) -> DataFrame:
         """Current values: one row per key."""
-        return scan_results(self.history())
+        return latest_by_key(self.history(since)).select(*RESULT_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        """Rejected records with a reason, each log position once."""
+        return unique_records(self._records("rejected").select(*QUARANTINE_COLUMNS))
 
     def compact(self) -> DataFrame:
-        """Rewrite the table to the latest write per key as a new version; return it.
+        """Rewrite the table to the latest write per key; return the history as read afterwards.
 
         Rows are range-partitioned on (event_date, sensor_id, timestamp) before the write, so
         a busy day or sensor is split over many tasks and files are clustered for key predicates.
         """
-        versions = self.versions()
-        if not versions:
-            raise FileNotFoundError(f"no results table at {self.root}")
-        latest = with_event_date(latest_by_key(self.history()))
-        target = self._version_path(versions[-1] + 1)
-        (
-            latest.repartitionByRange("event_date", "sensor_id", "timestamp")
-            .sortWithinPartitions("event_date", "sensor_id", "timestamp")
-            .select(*STORE_COLUMNS)
-            .write.mode("errorifexists")
-            .partitionBy("event_date")
-            .parquet(target)
-        )
+        replaced = set(self.replaced_writes())
+        read = [w for w in self._complete("writes") if w not in replaced]
+        accepted = with_event_date(latest_by_key(self._records("accepted", read)))
+        rejected = self._records("rejected", read).select(*RECORD_SCHEMA.names)
+        rows = accepted.withColumn("status", F.lit("accepted")).unionByName(rejected, allowMissingColumns=True)
+        order = ["status", "event_date", "sensor_id", "timestamp"]
+        target = f"{self.root}/writes/write={uuid.uuid4().hex}"
+        rows.repartitionByRange(*order).sortWithinPartitions(*order).write.partitionBy("status", "event_date").parquet(target)
+        names = self.spark.createDataFrame([(w,) for w in read], "name string").coalesce(1)
+        names.write.parquet(f"{self.root}/replaced/{uuid.uuid4().hex}")
         return self.history()

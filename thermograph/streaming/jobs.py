@@ -1,4 +1,8 @@
-"""Streaming jobs over the landed message log, each with its own checkpoint folder."""
+"""Streaming jobs over the landed message log, each with its own checkpoint folder.
+
+Labelling jobs use the detector saved at ``model_path`` and fail if there is none. Without a path
+they use the one that ``train_detector`` keeps for the sample tables, trained now if need be.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +10,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from thermograph.plans.training import saved_detector
+from thermograph.plans.training import trained_model
 from thermograph.schema import MESSAGE_COLUMNS
 from thermograph.session import new_work_dir
 from thermograph.sources.message_log import read_message_stream, unique_records, unique_stream_records
+from thermograph.sources.results_store import ResultsStore
 from thermograph.sources.tables import table_path
 from thermograph.streaming import labelling as sl
 
@@ -38,28 +43,29 @@ def read_message_stream_job(spark: SparkSession, tables_dir: str, work_dir: str
     return unique_records(spark.read.parquet(out).select(*MESSAGE_COLUMNS)).select(*DELIVERED_COLUMNS)
 
 
-def stream_label_readings(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_label_readings(spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Label the log as a stream with the saved detector; return the resolved results table."""
     paths = sl.StreamPaths.under(work_dir or new_work_dir(spark, "stream-label"))
-    _, model = saved_detector(spark, tables_dir)
+    model = model_path or trained_model(spark, tables_dir)
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
-    return sl.stream_results(spark, paths.output)
+    return ResultsStore(spark, paths.store).current()
 
 
-def stream_resume_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_resume_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Stop the labelling stream part-way, restart it from its checkpoint until drained, and
     return every row it appended, with the log position each came from."""
     paths = sl.StreamPaths.under(work_dir or new_work_dir(spark, "stream-resume"))
-    _, model = saved_detector(spark, tables_dir)
+    model = model_path or trained_model(spark, tables_dir)
     sl.run_with_interruption(spark, table_path(tables_dir, LOG_TABLE), model, paths)
-    return sl.appended_with_position(spark, paths.output)
+    return sl.appended_with_position(ResultsStore(spark, paths.store))
 
 
-def stream_replay_from_earliest(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def stream_replay_from_earliest(spark: SparkSession, tables_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
     """Rebuild the results table from the first record under a new, empty checkpoint."""
     paths = sl.StreamPaths.under(work_dir or new_work_dir(spark, "stream-replay"))
-    if os.path.exists(paths.checkpoint):
+    checkpoint = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.checkpoint)
+    if checkpoint.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(checkpoint):
         raise FileExistsError(f"replay needs a new checkpoint, found {paths.checkpoint}")
-    _, model = saved_detector(spark, tables_dir)
+    model = model_path or trained_model(spark, tables_dir)
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
-    return sl.stream_results(spark, paths.output)
+    return ResultsStore(spark, paths.store).current()

@@ -1,18 +1,11 @@
-"""Continuous labelling: log records in, one labelled row per key in the results table.
-
-One streaming query reads each record once, decodes it, and appends it to one Parquet
-file sink partitioned by ``status``:
-
-- ``status=accepted``: records that form a key, labelled with the saved detector (a
-  native predicate, no Python worker), with the log position as the write order and the
-  reading date as a second partition column; this is the results table;
-- ``status=rejected``: records that cannot form a key, with the raw payload and a reason;
-  this is the quarantine.
-
-The file sink commits each micro-batch through its metadata log, so a restart from the
-checkpoint neither loses nor repeats a batch, and readers prune to the partition they want. Late readings are stored under their own
-timestamp and no watermark drops anything. A record landed twice gives two identical
-writes, which resolution on read collapses; listings by log position deduplicate on read.
+"""Continuous labelling: log records in, labelled rows in the results store.
+
+One streaming query reads each record once, decodes and labels it (a native predicate, no Python
+worker) and adds each micro-batch to the results store as one write, rejected records included.
+The write carries the stream's id and the number of the micro-batch, so a batch that is repeated
+after a restart from the checkpoint is not stored twice. Late readings are stored under their own
+timestamp and no watermark drops anything. A record landed twice gives two identical writes, which
+resolution on read collapses; listings by log position deduplicate on read.
 """
 
 from __future__ import annotations
@@ -23,58 +16,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from thermograph.detector import model as dm
 from thermograph.operators import labelling as lab
-from thermograph.operators import messages as msg
-from thermograph.operators.resolve import latest_by_key
-from thermograph.schema import RESULT_COLUMNS
 from thermograph.sources.message_log import DEFAULT_DEDUP_HORIZON, read_message_stream, unique_records, unique_stream_records
-from thermograph.sources.results_store import STORE_COLUMNS, STORE_SCHEMA, with_event_date
+from thermograph.sources.results_store import ResultsStore
 
 
 @dataclass(frozen=True)
 class StreamPaths:
-    """Where a labelling stream keeps its output and its checkpoint."""
+    """The results store that a labelling stream adds to, and its checkpoint."""
 
-    output: str
+    store: str
     checkpoint: str
 
     @classmethod
     def under(cls, root: str) -> "StreamPaths":
-        return cls(os.path.join(root, "output"), os.path.join(root, "checkpoint"))
-
-
-OUTPUT_SCHEMA = T.StructType(
-    STORE_SCHEMA.fields
-    + [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("value", T.BinaryType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("status", T.StringType()),
-    ]
-)
-OUTPUT_COLUMNS = [f.name for f in OUTPUT_SCHEMA.fields]
-
-
-def labelled_output(stream: DataFrame, detector: dm.Detector) -> DataFrame:
-    """Every record of a message stream as one output row: labelled when accepted, with
-    its raw payload and a reason when rejected."""
-    decoded = msg.decode(stream).withColumn("reason", msg.rejection_reason())
-    labelled = with_event_date(
-        dm.label(decoded, detector)
-        .withColumn("ingest_ts", F.col("record_time"))
-        .withColumn("ingest_seq", lab.log_write_seq(F.col("partition"), F.col("offset")))
-    )
-    accepted = F.col("reason").isNull()
-    return labelled.select(
-        *[F.when(accepted, F.col(c)).alias(c) for c in STORE_COLUMNS],
-        *[F.when(~accepted, F.col(c)).alias(c) for c in ("partition", "offset", "value", "reason")],
-        F.when(accepted, "accepted").otherwise("rejected").alias("status"),
-    ).select(*OUTPUT_COLUMNS)
+        return cls(os.path.join(root, "results"), os.path.join(root, "checkpoint"))
 
 
 def start_labelling(
@@ -92,14 +51,13 @@ def start_labelling(
     detector = dm.load(spark, model_path)
     raw = read_message_stream(spark, source, fmt, source_options, max_files_per_trigger)
     records = unique_stream_records(raw, dedup_horizon)
-    w = (
-        labelled_output(records, detector)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", paths.output)
-        .option("checkpointLocation", paths.checkpoint)
-        .partitionBy("status", "event_date")
-    )
+    store = ResultsStore(spark, paths.store).setup()
+
+    def add(batch: DataFrame, number: int) -> None:
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        store.write(batch, f"{stream}-{number}")
+
+    w = lab.label_records(records, detector).writeStream.foreachBatch(add).option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return [w.start()]
 
@@ -116,50 +74,34 @@ def stop_all(queries: list[StreamingQuery]) -> None:
         q.stop()
 
 
-def _committed(spark: SparkSession, output_path: str, status: str) -> DataFrame:
-    # A batch read of a file sink goes through its metadata log: only committed files.
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(output_path).filter(F.col("status") == status)
-
-
-def stream_history(spark: SparkSession, output_path: str) -> DataFrame:
-    """Every results row committed by the sink."""
-    return _committed(spark, output_path, "accepted").select(*STORE_COLUMNS)
-
-
-def stream_results(spark: SparkSession, results_path: str) -> DataFrame:
-    """The results table as current values: latest record time, then partition, then offset."""
-    return latest_by_key(stream_history(spark, results_path)).select(*RESULT_COLUMNS)
-
-
-def appended_with_position(spark: SparkSession, results_path: str) -> DataFrame:
-    """Committed rows with the log position each one came from, each position once."""
-    h = stream_history(spark, results_path)
-    return unique_records(h.select(
-        lab.log_partition(F.col("ingest_seq")).alias("partition"),
-        lab.log_offset(F.col("ingest_seq")).alias("offset"),
-        "sensor_id",
-        "timestamp",
-        "temperature",
-        "is_anomaly",
-    ))
-
-
-def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
-    """Rejected records committed by the sink, each log position once."""
-    return unique_records(_committed(spark, output_path, "rejected").select("partition", "offset", "value", "reason"))
+def appended_with_position(store: ResultsStore) -> DataFrame:
+    """Stored rows with the log position each one came from, each position once."""
+    return unique_records(
+        store.history().select(
+            lab.log_partition(F.col("ingest_seq")).alias("partition"),
+            lab.log_offset(F.col("ingest_seq")).alias("offset"),
+            "sensor_id",
+            "timestamp",
+            "temperature",
+            "is_anomaly",
+        )
+    )
 
 
 def run_with_interruption(
-    spark: SparkSession,
-    source: str,
-    model_path: str,
-    paths: StreamPaths,
-    stop_after_s: float = 0.5,
-    **kwargs,
-) -> None:
-    """Start continuous labelling, stop it after ``stop_after_s`` seconds wherever it is, then
-    restart from the same checkpoint and run until the log is drained."""
+    spark: SparkSession, source: str, model_path: str, paths: StreamPaths, stop_after_batches: int = 1, **kwargs
+) -> int:
+    """Start continuous labelling, stop it once ``stop_after_batches`` micro-batches are committed,
+    then restart from the same checkpoint and run until the log is drained.
+
+    Returns how many records the first run had committed.
+    """
     first = start_labelling(spark, source, model_path, paths, available_now=False, **kwargs)
-    time.sleep(stop_after_s)
+    while first[0].isActive and sum(p.numInputRows > 0 for p in first[0].recentProgress) < stop_after_batches:
+        time.sleep(0.05)
+    if first[0].exception() is not None:
+        await_all(first)
     stop_all(first)
+    committed = sum(p.numInputRows for p in first[0].recentProgress)
     await_all(start_labelling(spark, source, model_path, paths, available_now=True, **kwargs))
+    return committed
