@@ -80,7 +80,7 @@ class AttentionModel:
         return x, np.maximum(y, 0), y >= 0, np.repeat(np.arange(len(texts)), blocks)
 
     def _forward(self, x: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Attention weights, hidden vectors and class probabilities of the second halves."""
+        """Attention weights, hidden vectors and the logits of the classes, for the second halves."""
         p = self.parts
         distance = np.arange(SCORED, WINDOW)[:, None] - np.arange(WINDOW)
         q, k, v = p["query"][x[:, SCORED:]], p["key"][x], p["value"][x]
@@ -91,8 +91,10 @@ class AttentionModel:
         np.exp(a, out=a)
         a /= a.sum(axis=2, keepdims=True)
         h = a @ v + p["own"][x[:, SCORED:]]
-        z = h.reshape(-1, WIDTH) @ p["out"] + p["bias"]
-        z -= z.max(axis=1, keepdims=True)
+        z = h.reshape(-1, WIDTH) @ p["out"]
+        z += p["bias"]
+        if z.size and (z.max() > 80 or z.min() < -80):  # beyond what exp() can take
+            z -= z.max(axis=1, keepdims=True)
         return q, k, v, a, h, z
 
     def _slopes(self, x: np.ndarray, classes: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
@@ -120,11 +122,11 @@ class AttentionModel:
     def log10_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The log10 probability of each id sequence with its end."""
         x, y, wanted, text = self._windows(texts)
-        scores = np.zeros(len(texts))
+        scores, ones = np.zeros(len(texts)), np.ones(CLASSES, np.float32)
         for at in range(0, len(x), _WINDOWS_AT_ONCE):
             part = slice(at, at + _WINDOWS_AT_ONCE)
             z = self._forward(x[part])[-1]
             chosen = z[np.arange(len(z)), self.parts["classes"][y[part]].ravel()]
-            found = (chosen - np.log(np.exp(z).sum(axis=1))).reshape(-1, SCORED) + self.parts["within"][y[part]]
+            found = (chosen - np.log(np.exp(z, out=z) @ ones)).reshape(-1, SCORED) + self.parts["within"][y[part]]
             scores += np.bincount(text[part], weights=(found * wanted[part]).sum(axis=1), minlength=len(texts))
         return scores / np.log(10)

@@ -115,7 +115,7 @@ def _encoder(ranks: dict[bytes, int]) -> tiktoken.Encoding:
 
 
 def _ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
-    return np.array(encoder.encode_ordinary(text), dtype=np.int64)
+    return encoder.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
 
 def _fit_model(texts: DataFrame, ranks: dict[bytes, int]) -> dict[str, np.ndarray]:
