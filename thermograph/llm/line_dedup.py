@@ -57,10 +57,13 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     return kept.select(*(text.alias(c) if c == "text" else docs[c] for c in docs.columns))
 
 
+def _n_words(line: Column) -> Column:
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
+
+
 def _lines(docs: DataFrame, min_words: int) -> DataFrame:
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    n_words = F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1
-    return lines.withColumn("n_words", n_words).where(F.col("n_words") >= min_words)
+    return lines.withColumn("n_words", _n_words(F.col("line"))).where(F.col("n_words") >= min_words)
 
 
 def _repeated(docs: DataFrame, min_words: int) -> DataFrame:
@@ -91,8 +94,9 @@ def _half_keys() -> list[Column]:
 
 
 def _without_word(line: Column, i: Column) -> Column:
-    words = F.split(line, " ")
-    return F.array_join(F.filter(words, lambda _, k: k != i), " ")
+    n = _n_words(line)
+    before, after = (F.call_function("substring_index", line, F.lit(" "), c.cast("int")) for c in (i, i + 1 - n))
+    return F.when(i == 0, after).when(i == n - 1, before).otherwise(F.concat(before, F.lit(" "), after))
 
 
 def _one_word_apart(lines: DataFrame, first: DataFrame) -> DataFrame:
@@ -110,7 +114,7 @@ def _one_word_apart(lines: DataFrame, first: DataFrame) -> DataFrame:
     )
     variants = texts.withColumn("word", F.explode(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1))).select(
         F.xxhash64(_without_word(F.col("line"), F.col("word"))).alias("variant"), "word", "line_key", "first"
-    )
+    ).checkpoint()  # read three times; making a variant costs more than reading it
     # One word replaced: the same variant at the same place.
     ahead = variants.groupBy("variant", "word").agg(F.min(F.struct("first", "line_key")).alias("lead"), F.count("*").alias("n"))
     replaced = (
