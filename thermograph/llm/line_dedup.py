@@ -93,8 +93,8 @@ def _half_keys() -> list[Column]:
     return [F.array_distinct(F.array(*halves("n_words div 2"), *halves("(n_words - 1) div 2"))).alias("halves")]
 
 
-def _without_word(line: Column, i: Column) -> Column:
-    n = _n_words(line)
+def _without_word(line: Column, i: Column, n_words: Column | None = None) -> Column:
+    n = _n_words(line) if n_words is None else n_words
     before, after = (F.call_function("substring_index", line, F.lit(" "), c.cast("int")) for c in (i, i + 1 - n))
     return F.when(i == 0, after).when(i == n - 1, before).otherwise(F.concat(before, F.lit(" "), after))
 
@@ -113,7 +113,7 @@ def _one_word_apart(lines: DataFrame, first: DataFrame) -> DataFrame:
         .checkpoint()
     )
     variants = texts.withColumn("word", F.explode(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1))).select(
-        F.xxhash64(_without_word(F.col("line"), F.col("word"))).alias("variant"), "word", "line_key", "first"
+        F.xxhash64(_without_word(F.col("line"), F.col("word"), F.col("n_words"))).alias("variant"), "word", "line_key", "first"
     ).checkpoint()  # read three times; making a variant costs more than reading it
     # One word replaced: the same variant at the same place.
     ahead = variants.groupBy("variant", "word").agg(F.min(F.struct("first", "line_key")).alias("lead"), F.count("*").alias("n"))
