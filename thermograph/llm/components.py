@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.session import checkpoint_root
+from thermograph.session import checkpoint_root, new_work_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as read back from a new Parquet table in the shared folder, which cuts its lineage."""
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ others so clearly that at least one such pair is the same in both sets. The numb
 in proportion to the set, and no similar pair is missed.
 
 Sets that share a key are then verified. A group of many near copies is first gathered around
-leaders, one comparison per set and round; only sets that share a key but are still in different
-groups are compared pairwise. The result is the set of connected groups, not the list of all pairs.
+leaders, one comparison per set and round; a key all of whose sets are in one group has done its
+work and is dropped. Only sets that share a key but are still in different groups are compared
+pairwise. The result is the set of connected groups, not the list of all pairs.
 """
 
 from __future__ import annotations
@@ -23,15 +24,19 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm.components import connected_components
+from thermograph.llm.components import connected_components, written
 from thermograph.llm.words import DEALT, WordHasher, deal_hashes, dealt_hashes, mix, shingle_set
 from thermograph.session import checkpoint_root
 
 #: Shingles of at most this many sets are index keys by themselves.
 RARE_SETS = 4
 #: Shingles that one task counts together.
-SHINGLES_PER_BUCKET = 1 << 20
+SHINGLES_PER_BUCKET = 1 << 21
+#: Bytes of a shingle's hash that are shuffled. Two given shingles look equal with a chance below 2**-40.
+HASH_BYTES = 5
 DOCUMENTS_AT_ONCE = 1000
+#: Comparing with leaders goes on while more than one in so many comparisons finds a link.
+WORTH_A_ROUND = 10
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,10 +57,11 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -
         raise ValueError("percent must be over 67 and at most 100")
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
-    sets = texts.mapInArrow(_set_ids(width), "doc_id long, set_id long, n_shingles long").checkpoint()
+    sets = texts.mapInArrow(_set_ids(width), "doc_id long, set_id long, n_shingles long")
+    sets = written(sets, "shingle-sets")
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     buckets = 2 + shingles // SHINGLES_PER_BUCKET
-    shared = _shared_shingles(texts, width, buckets, percent).checkpoint()
+    shared = written(_shared_shingles(texts, width, buckets, percent), "shared-shingles")
     groups = _groups(shared, percent)
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
@@ -110,10 +116,10 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, ids in _sets(batches, width):
-            yield deal_hashes(ids, np.array([len(s) for s in sets]), sets, buckets)
+            yield deal_hashes(ids, np.array([len(s) for s in sets]), sets, buckets, HASH_BYTES)
 
     def count(table: pa.Table) -> pa.Table:
-        hashes, sets, sizes = dealt_hashes(table)
+        hashes, sets, sizes = dealt_hashes(table, HASH_BYTES)
         order = np.lexsort((sets, hashes)) if len(hashes) else np.zeros(0, np.int64)
         hashes, sets, sizes = hashes[order], sets[order], sizes[order]
         new = np.ones(len(hashes), bool)
@@ -150,7 +156,11 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
 
 
 def _index_keys(shared: DataFrame, percent: int) -> DataFrame:
-    """The keys under which each set is indexed: columns ``key``, ``set_id``, ``n``."""
+    """The keys under which each set is indexed: columns ``key``, ``set_id``, ``n``, ``weight``.
+
+    Of keys with the same sets, as the shingles of one shared passage have, one stays; ``weight``
+    is their number.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -178,8 +188,12 @@ def _index_keys(shared: DataFrame, percent: int) -> DataFrame:
                 )
 
     found = shared.mapInArrow(run, "key long, set_id long, n int")
-    several = found.groupBy("key").agg(F.count("*").alias("n_in_key")).where("n_in_key > 1")
-    return found.join(several.select("key"), "key")
+    sets = F.count("*").alias("sets"), F.bit_xor("set_id").alias("ids"), F.bit_xor(F.xxhash64("set_id")).alias("hashes")
+    different = (
+        found.groupBy("key").agg(*sets).where("sets > 1")
+        .groupBy("sets", "ids", "hashes").agg(F.min("key").alias("key"), F.count("*").alias("weight"))
+    )
+    return found.join(different.select("key", "weight"), "key")
 
 
 def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
@@ -200,42 +214,44 @@ def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 
 def _groups(shared: DataFrame, percent: int) -> DataFrame:
     """Connected groups of similar sets: ``node``, ``component``; sets without a partner are left out."""
-    keys = _index_keys(shared, percent).checkpoint()
     near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
-    links = keys.sparkSession.createDataFrame([], "a long, b long")
+    links = shared.sparkSession.createDataFrame([], "a long, b long")
     tested, groups = links, links.toDF("node", "component")
+    members = written(_index_keys(shared, percent), "index-keys")
     while True:
-        # One member of each group in a key is compared with the key's leader.
-        members = (
-            keys.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-            .withColumn("component", F.coalesce("component", "set_id"))
-            .checkpoint()
-        )
-        one = members.groupBy("key", "component").agg(F.min(F.struct("set_id", "n")).alias("m"))
-        leader = one.groupBy("key").agg(F.min(F.struct("component", "m")).alias("lead"), F.count("*").alias("n_groups"))
+        # Keys that more than one group shares, with the key's leader: a set of its smallest group.
+        members = members.select("key", "set_id", "n", "weight").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+        members = members.withColumn("component", F.coalesce("component", "set_id"))
+        leaders = members.groupBy("key").agg(F.min(F.struct("component", "set_id", "n")).alias("lead"), F.max("component").alias("last"))
+        members = written(members.join(leaders.where("last != lead.component").drop("last"), "key"), "open-keys")
+        # One member of each other group in a key is compared with the leader.
         pairs = (
-            one.join(leader.where("n_groups > 1"), "key")
-            .where("component != lead.component")
-            .select("component", F.col("lead.m.set_id").alias("a"), F.col("m.set_id").alias("b"), F.col("lead.m.n").alias("n_a"), F.col("m.n").alias("n_b"))
+            members.where("component != lead.component")
+            .groupBy("key", "component")
+            .agg(F.min(F.struct("set_id", "n")).alias("m"), F.first("lead").alias("lead"), F.first("weight").alias("weight"))
+            .select("component", "weight", F.col("lead.set_id").alias("a"), F.col("m.set_id").alias("b"), F.col("lead.n").alias("n_a"), F.col("m.n").alias("n_b"))
             .where(near)
             .groupBy("component", "a", "b")
-            .agg(F.count("*").alias("n_keys"))
+            .agg(F.sum("weight").alias("n_keys"))
             .join(tested, ["a", "b"], "left_anti")
             .groupBy("component")
             .agg(F.max(F.struct("n_keys", "a", "b")).alias("best"))
             .select("best.a", "best.b")
-            .checkpoint()
         )
-        new = _verified(pairs, shared, percent).checkpoint()
-        if new.isEmpty():
+        pairs = written(pairs, "likely-pairs")
+        new = written(_verified(pairs, shared, percent), "links")
+        tested = tested.union(pairs)
+        links = links.union(new)
+        groups = written(connected_components(links), "groups")
+        if new.count() * WORTH_A_ROUND <= pairs.count():
             break
-        links, tested = links.union(new), tested.union(pairs)
-        groups = connected_components(links).checkpoint()
     # What still shares a key across groups is compared pair by pair.
-    mixed = members.join(leader.where("n_groups > 1").select("key"), "key")
-    side = lambda s: mixed.select("key", F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
+    members = members.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    members = members.withColumn("component", F.coalesce("component", "set_id"))
+    side = lambda s: members.select("key", F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
     rest = (
         side("a").join(side("b"), "key").where(F.col("c_a") < F.col("c_b")).where(near)
-        .select("a", "b").distinct().join(tested.union(pairs), ["a", "b"], "left_anti")
+        .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     )
+    rest = written(rest, "other-pairs")
     return connected_components(links.union(_verified(rest, shared, percent)))

@@ -98,10 +98,13 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
 DEALT = "bucket int, owners binary, notes binary, counts binary, hashes binary"
 
 
-def deal_hashes(ids: np.ndarray, notes: np.ndarray, hashes: Sequence[np.ndarray], buckets: int) -> pa.RecordBatch:
+def deal_hashes(
+    ids: np.ndarray, notes: np.ndarray, hashes: Sequence[np.ndarray], buckets: int, width: int = 8
+) -> pa.RecordBatch:
     """Pack the hashes of some texts by range, with each text's 64-bit id and a 32-bit note.
 
-    Packed, a hash costs little more than its eight bytes in a shuffle.
+    Packed, a hash costs little more than ``width`` bytes in a shuffle. With fewer than eight, only
+    its low bytes travel; the range it falls into stands for the rest.
     """
     owner = np.repeat(np.arange(len(ids)), [len(h) for h in hashes])
     flat = np.concatenate(hashes)
@@ -113,17 +116,24 @@ def deal_hashes(ids: np.ndarray, notes: np.ndarray, hashes: Sequence[np.ndarray]
     for lo, hi in zip(cuts, [*cuts[1:], len(flat)], strict=True):
         heads = lo + np.flatnonzero(np.diff(owner[lo:hi], prepend=-1))
         who, counts = owner[heads], np.diff(heads, append=hi).astype(np.int32)
-        parts = ids[who].astype(np.int64), notes[who].astype(np.int32), counts, flat[lo:hi]
+        low = flat[lo:hi].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
+        parts = ids[who].astype(np.int64), notes[who].astype(np.int32), counts, low
         rows.append([p.tobytes() for p in parts])
     columns = [pa.array(bucket[cuts], pa.int32())] + [pa.array([r[k] for r in rows], pa.binary()) for k in range(4)]
     return pa.RecordBatch.from_arrays(columns, ["bucket", "owners", "notes", "counts", "hashes"])
 
 
-def dealt_hashes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def dealt_hashes(table: pa.Table, width: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unpack the rows of one bucket: every hash with its text's id and note."""
 
     def read(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(x.as_py() for x in table.column(name)), dtype=kind)
 
+    low = read("hashes", np.uint8).reshape(-1, width)
+    hashes = np.zeros((len(low), 8), np.uint8)
+    hashes[:, :width] = low
+    hashes = hashes.view("<u8").ravel()
+    if width < 8 and len(hashes):
+        hashes |= np.uint64(table.column("bucket")[0].as_py() << 8 * width)
     counts = read("counts", np.int32)
-    return read("hashes", np.uint64), np.repeat(read("owners", np.int64), counts), np.repeat(read("notes", np.int32), counts)
+    return hashes, np.repeat(read("owners", np.int64), counts), np.repeat(read("notes", np.int32), counts)
