@@ -33,6 +33,7 @@ CASES = [
     (dashboard.default_view_summary, dashboard.DEFAULT_VIEW_SUMMARY_SQL),
     (dashboard.sensor_daily_summary, dashboard.SENSOR_DAILY_SUMMARY_SQL),
     (dashboard.sensor_anomaly_rate, dashboard.SENSOR_ANOMALY_RATE_SQL),
+    (dashboard.anomaly_episodes_job, dashboard.ANOMALY_EPISODES_SQL),
     (views.validate_view_requests, views.VALIDATED_REQUESTS_SQL),
     (views.answer_saved_views, views.SAVED_VIEW_ANSWERS_SQL),
 ]

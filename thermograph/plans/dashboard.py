@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from thermograph.functions.time import epoch_to_utc_time
 from thermograph.operators import filters as flt
 from thermograph.operators import series, summaries
+from thermograph.operators.episodes import anomaly_episodes
 from thermograph.operators.resolve import latest_by_key, scan_results
 from thermograph.sources.results_store import ResultsStore
 from thermograph.sources.tables import load
@@ -149,6 +150,11 @@ def sensor_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.sensor_daily_summary(results(spark, tables_dir))
 
 
+def anomaly_episodes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each sensor's runs of consecutive anomalous readings, one row per run."""
+    return anomaly_episodes(results(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 # Each statement reads the tables as views named after them and states what the job above
 # returns; the tests run both and compare.
@@ -269,3 +275,14 @@ SELECT sensor_id, count(*) AS readings, count(*) FILTER (WHERE is_anomaly) AS an
 FROM current_readings WHERE "timestamp" >= 1743120000 - 604800
 GROUP BY sensor_id
 """
+
+ANOMALY_EPISODES_SQL = CURRENT_READINGS_SQL + """
+, counted AS (
+  SELECT *, count(*) FILTER (NOT is_anomaly) OVER (PARTITION BY sensor_id ORDER BY "timestamp") AS normals_before
+  FROM current_readings
+)
+SELECT sensor_id, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp, count(*) AS readings,
+       min(temperature) FILTER (isfinite(temperature)) AS min_temperature,
+       max(temperature) FILTER (isfinite(temperature)) AS max_temperature
+FROM counted WHERE is_anomaly GROUP BY sensor_id, normals_before
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from thermograph.detector import model as dm
 from thermograph.operators import labelling as lab
 from thermograph.operators import messages as msg
+from thermograph.operators.delays import arrival_delays
 from thermograph.plans.dashboard import history, results
 from thermograph.plans.training import saved_detector
 from thermograph.session import new_work_dir
@@ -51,6 +52,11 @@ def ingest_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.ingest_quality_summary(landed_log(spark, tables_dir))
 
 
+def arrival_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how long accepted readings took to reach the log."""
+    return arrival_delays(msg.decode_messages(landed_log(spark, tables_dir)))
+
+
 def encode_readings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.encode_readings_json(results(spark, tables_dir))
 

@@ -6,19 +6,25 @@ Each job takes a session and the folder holding the tables. The detector is fitt
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.detector import registry
 from thermograph.detector.forest import Forest, ForestSettings, draw_subsamples, fit_forest, valid_rows
 from thermograph.detector.registry import current_detector
 from thermograph.detector.training import assemble_training_set, keyed_readings, keyed_samples
+from thermograph.functions.values import finite_or_null
 from thermograph.operators.resolve import latest_by_key
 from thermograph.plans.dashboard import history, results
 from thermograph.session import new_work_dir
 from thermograph.sources.tables import load, table_path
 
 SETTINGS = ForestSettings()
+FOLDS = 5
+log = logging.getLogger(__name__)
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -138,6 +144,52 @@ def fit_detector_on_readings(spark: SparkSession, tables_dir: str, model_path: s
     return spark.createDataFrame([(n, threshold, flagged)], "n long, threshold double, flagged long")
 
 
+def evaluate_detector(spark: SparkSession, tables_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """Label every valid sample with a detector fitted without its fold; no saved detector is touched.
+
+    Rows of one ``sample_id`` share a fold. The flagged share per origin is logged.
+    """
+    fold = F.pmod(F.xxhash64("sample_id"), F.lit(FOLDS)).cast("int")
+    samples = valid_rows(training_set(spark, tables_dir)).withColumn("fold", fold)
+    label = F.lit(None).cast("boolean")
+    for k in range(FOLDS):
+        others = samples.where(F.col("fold") != k)
+        detector = dm.fit_detector(others, fit_forest(keyed_samples(others), settings))
+        label = F.when(F.col("fold") == k, dm.label_expr(F.col("temperature"), detector.flagged_ranges())).otherwise(label)
+    judged = samples.select("sample_id", "origin", "temperature", "fold", label.alias("is_anomaly"))
+    for row in flagged_shares(judged).collect():
+        log.info("%s samples flagged: %.4f", row["origin"], row["flagged_share"])
+    return judged
+
+
+def flagged_shares(judged: DataFrame) -> DataFrame:
+    """The share of rows labelled anomalous, per ``origin``."""
+    return judged.groupBy("origin").agg(F.avg(F.col("is_anomaly").cast("int")).alias("flagged_share"))
+
+
+def model_compare(spark: SparkSession, tables_dir: str, first_path: str | None = None, second_path: str | None = None) -> DataFrame:
+    """Label changes from one saved detector to another, per whole degree of the current readings.
+
+    A given path must hold a detector. By default the first is the one for the present sample
+    tables, the second is fitted on the readings themselves.
+    """
+    first, _ = saved_detector(spark, tables_dir, first_path)
+    if second_path is None:
+        second_path = new_work_dir(spark, "model")
+        fit_detector_on_readings(spark, tables_dir, second_path)
+    return label_changes(results(spark, tables_dir), first, dm.load(spark, second_path))
+
+
+def label_changes(readings: DataFrame, first: dm.Detector, second: dm.Detector) -> DataFrame:
+    """Per range ``lo <= temperature < lo + 1`` (null: no finite temperature), the labels that change each way."""
+    t = finite_or_null(F.col("temperature"))
+    part = t % 1
+    old, new = (dm.label_expr(F.col("temperature"), d.flagged_ranges()) for d in (first, second))
+    return readings.groupBy((t - part - F.when(part < 0, 1.0).otherwise(0.0)).alias("lo")).agg(
+        F.count("*").alias("readings"), F.count_if(~old & new).alias("to_anomaly"), F.count_if(old & ~new).alias("to_normal")
+    )
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------------------------
 
 TRAINING_SET_SQL = """

@@ -57,9 +57,12 @@ class ResultsStore:
         found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
         return sorted(f.getPath().getParent().getName().removeprefix("write=") for f in found or [])
 
+    def exists(self) -> bool:
+        return bool(self._complete("writes"))
+
     def setup(self) -> ResultsStore:
         """Create the table (an empty first write) if it does not exist yet."""
-        if not self._complete("writes"):
+        if not self.exists():
             self.write(self.spark.createDataFrame([], RECORD_SCHEMA))
         return self
 

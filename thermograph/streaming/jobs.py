@@ -9,8 +9,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from thermograph.plans.training import trained_model
+from thermograph.plans import dashboard
+from thermograph.plans.training import train, trained_model
 from thermograph.schema import MESSAGE_COLUMNS
 from thermograph.session import new_work_dir
 from thermograph.sources.message_log import read_message_stream, unique_records, unique_stream_records
@@ -69,3 +71,35 @@ def stream_replay_from_earliest(spark: SparkSession, tables_dir: str, work_dir:
     model = model_path or trained_model(spark, tables_dir)
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
     return ResultsStore(spark, paths.store).current()
+
+
+def live_dashboard(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    model_path: str | None = None,
+    retrain: bool = True,
+    checkpoint: str | None = None,
+    **options,
+) -> DataFrame:
+    """Train the detector, label the log into the stored results, and answer one dashboard request.
+
+    With ``retrain=False`` the detector saved at ``model_path`` is used, however it was fitted; it
+    is an error if there is none. ``options`` are those of ``dashboard.request``.
+    """
+    work = work_dir or new_work_dir(spark, "live")
+    model = model_path or os.path.join(work, "model")
+    if retrain:
+        train(spark, tables_dir, model)
+    paths = sl.StreamPaths(os.path.join(work, "results"), checkpoint or os.path.join(work, "checkpoint"))
+    store = ResultsStore(spark, paths.store)
+    if not store.exists():
+        store.append(before_any_record(dashboard.history(spark, tables_dir)))
+    sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
+    return dashboard.query_store(store, dashboard.request(**options))
+
+
+def before_any_record(history: DataFrame) -> DataFrame:
+    """Earlier writes, in their order, dated a century back so that every log record replaces them."""
+    century = 100 * 365 * 86_400_000_000
+    return history.withColumn("ingest_ts", F.timestamp_micros(F.unix_micros("ingest_ts") - F.lit(century)))
