@@ -148,6 +148,23 @@ def test_likelihood_counts_words_and_prefers_prose(spark):
     assert rows[0].score > rows[31].score
 
 
+def test_likelihood_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "FIRST_DOCUMENTS", 5)
+    texts = [(i, f"{prose(i, 20)} zebra") for i in range(200)] + [(200, "zebra zebra zebra"), (201, "quartz quartz quartz")]
+    docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id >= 200 AS held_out")
+    ranks = text_likelihood._read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    encoded = text_likelihood._encode(docs.selectExpr("*", "xxhash64(doc_id) AS row_key"), ranks)
+    n_ids = max(ranks.values()) + 1
+    ids = [text_likelihood._ids(text_likelihood._encoder(ranks), t) for _, t in texts[:200]]
+    counts = text_likelihood._subword_counts(encoded.where("NOT held_out"), n_ids)
+    assert counts.tolist() == np.bincount(np.concatenate([*ids, np.full(200, n_ids)]), minlength=n_ids + 1).tolist()
+    read_all = text_likelihood._fit_model(encoded, n_ids)
+    monkeypatch.setattr(text_likelihood, "ROUNDS", 0)
+    started = text_likelihood._fit_model(encoded, n_ids)
+    likely = lambda parts: text_likelihood.AttentionModel(parts).log10_probabilities(ids).sum()
+    assert likely(read_all) > likely(started)
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, v, label, "x") for i, v, label in rows], "vec_id long, embedding array<float>, label int, same string")
 

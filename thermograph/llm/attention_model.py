@@ -19,6 +19,7 @@ CLASSES = 192  # subwords with a probability of their own, one less
 WIDTH = 24
 _WINDOWS_AT_ONCE = 512
 _START, _OTHER = 0, 1
+LEARNT = ("query", "key", "value", "own", "near", "out", "bias")  # the arrays that training changes
 
 Encode = Callable[[str], np.ndarray]
 
@@ -30,10 +31,14 @@ class AttentionModel:
         self.parts = parts
 
     @classmethod
-    def fit(cls, texts: Sequence[np.ndarray], n_ids: int, steps: int = 1500, batch: int = 128, seed: int = 7) -> AttentionModel:
-        """Train on sequences of subword ids below ``n_ids``; an end (id ``n_ids``) is added to each."""
+    def fit(cls, texts: Sequence[np.ndarray], counts: np.ndarray, steps: int = 1500, batch: int = 128, seed: int = 7) -> AttentionModel:
+        """Train on sequences of subword ids; an end (the last id of ``counts``) is added to each.
+
+        ``counts`` says how often each id occurs in the whole corpus, of which ``texts`` may be a part.
+        """
         rng = np.random.default_rng(seed)
-        counts = np.bincount(np.concatenate([*texts, np.full(len(texts), n_ids, int)]).astype(int), minlength=n_ids + 1) + 0.01
+        counts = counts + 0.01
+        n_ids = len(counts) - 1
         by_count = np.argsort(-counts, kind="stable")
         inputs, classes = np.full(n_ids + 1, _OTHER, np.int32), np.zeros(n_ids + 1, np.int32)
         inputs[by_count[:KNOWN_IDS]] = np.arange(2, KNOWN_IDS + 2)[: n_ids + 1]
@@ -46,17 +51,10 @@ class AttentionModel:
         p["bias"] += np.log(np.bincount(classes, weights=counts, minlength=CLASSES) + 1e-3).astype(np.float32)
         model = cls(p | {"inputs": inputs, "classes": classes, "within": within.astype(np.float32)})
         windows, targets, wanted, _ = model._windows(texts)
-        mean = {k: np.zeros_like(v) for k, v in p.items()}
-        square = {k: np.zeros_like(v) for k, v in p.items()}
+        trainer = Trainer(model)
         for t in range(1, steps + 1 if len(windows) else 1):
             pick = rng.integers(0, len(windows), batch)
-            slopes = model._slopes(windows[pick], model.parts["classes"][targets[pick]], wanted[pick])
-            rate = 0.01 * min(1, 2 * (1 - t / (steps + 1)))
-            for k, g in slopes.items():
-                mean[k] += 0.1 * (g - mean[k])
-                square[k] += 0.01 * (g * g - square[k])
-                p[k] -= rate * (mean[k] / (1 - 0.9**t)) / (np.sqrt(square[k] / (1 - 0.99**t)) + 1e-8)
-            model.parts.update(p)
+            trainer.step(windows[pick], targets[pick], wanted[pick], 0.01 * min(1, 2 * (1 - t / (steps + 1))))
         return model
 
     def _windows(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -113,8 +111,7 @@ class AttentionModel:
         for name, rows, slope in (
             ("own", second, dh), ("query", second, da @ k * scale), ("key", x, da.transpose(0, 2, 1) @ q * scale), ("value", x, a.transpose(0, 2, 1) @ dh)
         ):
-            out[name] = np.zeros_like(self.parts[name])
-            np.add.at(out[name], rows.ravel(), slope.reshape(-1, WIDTH))
+            out[name] = _sum_by_row(rows.ravel(), slope.reshape(-1, WIDTH), len(self.parts[name]))
         total = da.sum(axis=0)
         out["near"] = np.array([np.trace(total, SCORED - d) for d in range(WINDOW)], np.float32)
         return out
@@ -130,3 +127,40 @@ class AttentionModel:
             found = (chosen - np.log(np.exp(z, out=z) @ ones)).reshape(-1, SCORED) + self.parts["within"][y[part]]
             scores += np.bincount(text[part], weights=(found * wanted[part]).sum(axis=1), minlength=len(texts))
         return scores / np.log(10)
+
+
+def _sum_by_row(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
+    """A table of ``n`` rows that holds the sum of the ``values`` of each row number."""
+    order = np.argsort(rows.astype(np.uint16), kind="stable")
+    rows = rows[order]
+    first = np.flatnonzero(np.diff(rows, prepend=-1))
+    out = np.zeros((n, values.shape[1]), values.dtype)
+    out[rows[first]] = np.add.reduceat(values[order], first, axis=0)
+    return out
+
+
+class Trainer:
+    """Improves a model in steps, each on some windows, with Adam's running means of the gradients."""
+
+    def __init__(self, model: AttentionModel) -> None:
+        self.model, self.n_windows, self._t = model, 0, 0
+        self._p = {k: model.parts[k].copy() for k in LEARNT}
+        self._mean = {k: np.zeros_like(v) for k, v in self._p.items()}
+        self._square = {k: np.zeros_like(v) for k, v in self._p.items()}
+        model.parts = model.parts | self._p
+
+    def step(self, windows: np.ndarray, targets: np.ndarray, wanted: np.ndarray, rate: float) -> None:
+        self._t += 1
+        self.n_windows += len(windows)
+        for k, g in self.model._slopes(windows, self.model.parts["classes"][targets], wanted).items():
+            mean, square = self._mean[k], self._square[k]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self._p[k] -= rate * (mean / (1 - 0.9**self._t)) / (np.sqrt(square / (1 - 0.99**self._t)) + 1e-8)
+
+    def read_once(self, texts: Sequence[np.ndarray], rate: float, batch: int = 512) -> None:
+        """Learn from every window of ``texts`` once, in mixed order."""
+        windows, targets, wanted, _ = self.model._windows(texts)
+        order = np.random.default_rng(len(windows)).permutation(len(windows))
+        for pick in np.array_split(order, -(-len(order) // batch)) if len(order) else []:
+            self.step(windows[pick], targets[pick], wanted[pick], rate)

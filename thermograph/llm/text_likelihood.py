@@ -11,15 +11,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from thermograph.llm.attention_model import AttentionModel
+from thermograph.llm.attention_model import LEARNT, AttentionModel, Trainer
 from thermograph.llm.words import DEALT, WordHasher, deal_hashes, dealt_hashes
 from thermograph.session import checkpoint_root
 
-#: Training documents of the attention model, chosen by a hash of their id. Word counts use all.
-MODEL_DOCUMENTS = 3000
+#: About so many documents, chosen by a hash, give the attention model its start. It then reads all.
+FIRST_DOCUMENTS = 3000
+#: All training documents are read once, in so many parts; after each, the models of all tasks are averaged.
+ROUNDS = 4
+LEARNING_RATE = 0.003
+_SUMS_AT_ONCE = 16
 WORDS_PER_BUCKET = 1 << 21
 TEXTS_AT_ONCE = 200
 #: How rank files of byte-pair vocabularies split a text.
@@ -45,7 +50,8 @@ def score_likelihood(docs: DataFrame, ranks_file: str | None = None) -> DataFram
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "held_out").withColumn("row_key", F.xxhash64("doc_id", "text", "held_out"))
     ranks = _read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    scored = _with_model_scores(texts, _fit_model(texts, ranks), ranks).checkpoint()
+    encoded = _encode(texts, ranks).checkpoint()
+    scored = _with_model_scores(encoded, _fit_model(encoded, max(ranks.values()) + 1)).checkpoint()
     sums = _word_sums(texts, scored).checkpoint()
     totals = scored.where("NOT held_out").agg(
         F.coalesce(F.sum("n_tokens"), F.lit(0)).alias("train_tokens"), F.count("*").alias("ends")
@@ -118,37 +124,113 @@ def _ids(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
     return encoder.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
 
 
-def _fit_model(texts: DataFrame, ranks: dict[bytes, int]) -> dict[str, np.ndarray]:
-    """The attention model's arrays, fitted by one task on at most ``MODEL_DOCUMENTS`` documents."""
-    chosen = texts.where("NOT held_out").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(MODEL_DOCUMENTS)
-    sample = texts.where("NOT held_out").select("doc_id", "text").join(chosen, "doc_id")
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        encoder = _encoder(ranks)
-        model = AttentionModel.fit([_ids(encoder, t) for t in pdf.sort_values(["doc_id", "text"]).text], max(ranks.values()) + 1)
-        return pd.DataFrame({"model": [pickle.dumps(model.parts)]})
-
-    fitted = sample.groupBy().applyInPandas(fit, "model binary").first()
-    if fitted is None:
-        return AttentionModel.fit([np.zeros(0, np.int64)], max(ranks.values()) + 1, steps=0).parts
-    return pickle.loads(fitted.model)
-
-
-def _with_model_scores(texts: DataFrame, parts: dict[str, np.ndarray], ranks: dict[bytes, int]) -> DataFrame:
-    """``doc_id``, ``held_out``, ``row_key``, ``n_tokens`` (words and end) and ``score`` of each row."""
+def _encode(texts: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """``doc_id``, ``held_out``, ``row_key``, ``n_tokens`` (words and end) and packed subword ``ids`` of each row."""
+    width = np.min_scalar_type(max(ranks.values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, encoder, hasher = AttentionModel(parts), _encoder(ranks), WordHasher()
+        encoder, hasher = _encoder(ranks), WordHasher()
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 read = part.column("text").to_pylist()
                 n_tokens = np.array([len(w) + 1 for w in hasher.documents(read)], np.int64)
-                scores = model.log10_probabilities([_ids(encoder, t) for t in read])
+                ids = pa.array([_ids(encoder, t).astype(width).tobytes() for t in read], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), part.column("row_key"), pa.array(n_tokens), pa.array(scores)],
-                    ["doc_id", "held_out", "row_key", "n_tokens", "score"],
+                    [part.column("doc_id"), part.column("held_out"), part.column("row_key"), pa.array(n_tokens), ids],
+                    ["doc_id", "held_out", "row_key", "n_tokens", "ids"],
                 )
 
     kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, held_out boolean, row_key long, n_tokens long, score double")
+    return texts.mapInArrow(run, f"doc_id {kind}, held_out boolean, row_key long, n_tokens long, ids binary")
+
+
+def _unpacked(column: pa.Array, n_ids: int) -> Iterator[list[np.ndarray]]:
+    """The subword ids of some texts at a time."""
+    width = np.min_scalar_type(n_ids - 1)
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        yield [np.frombuffer(x, width).astype(np.int64) for x in column.slice(at, TEXTS_AT_ONCE).to_pylist()]
+
+
+def _subword_counts(learn: DataFrame, n_ids: int) -> np.ndarray:
+    """How often each subword occurs in all rows of ``learn``; the last count is that of ends."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(n_ids + 1, np.int64)
+        for batch in batches:
+            total[n_ids] += batch.num_rows
+            for texts in _unpacked(batch.column(0), n_ids):
+                total += np.bincount(np.concatenate(texts), minlength=n_ids + 1)
+        ids = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
+
+    counts = np.zeros(n_ids + 1)
+    for row in learn.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
+        counts[row.id] = row.n
+    return counts
+
+
+def _fit_model(encoded: DataFrame, n_ids: int) -> dict[str, np.ndarray]:
+    """The attention model's arrays, learnt from all rows that are not held out.
+
+    One task makes a first model from a few documents. Then every task improves it on its own
+    documents, and the mean of their models, by the windows each has read, is what all go on with.
+    """
+    learn = encoded.where("NOT held_out")
+    counts = _subword_counts(learn, n_ids)
+    if not counts.any():
+        return AttentionModel.fit([], counts).parts
+    highest = min(2**63 - 1, int(-(2**63) + 2**64 * FIRST_DOCUMENTS / counts[n_ids]))
+    first = learn.where(F.col("row_key") <= highest).select("row_key", "ids").distinct()
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        texts = [t for part in _unpacked(pa.array(pdf.sort_values("row_key").ids, pa.binary()), n_ids) for t in part]
+        return pd.DataFrame({"model": [pickle.dumps(AttentionModel.fit(texts, counts).parts)]})
+
+    fitted = first.groupBy().applyInPandas(fit, "model binary").first()
+    parts = pickle.loads(fitted.model) if fitted else AttentionModel.fit([], counts).parts
+    for n in range(ROUNDS):
+        parts = _improve(learn.where(F.pmod("row_key", F.lit(ROUNDS)) == n).select("ids"), parts, LEARNING_RATE * (1 - n / ROUNDS))
+    return parts
+
+
+def _improve(learn: DataFrame, parts: dict[str, np.ndarray], rate: float) -> dict[str, np.ndarray]:
+    """``parts`` after all rows of ``learn`` were read once, by all tasks at the same time."""
+    n_ids = len(parts["inputs"]) - 1
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trainer = Trainer(AttentionModel(parts))
+        for batch in batches:
+            for texts in _unpacked(batch.column(0), n_ids):
+                trainer.read_once(texts, rate)
+        if trainer.n_windows:
+            sums = {k: trainer.model.parts[k] * np.float64(trainer.n_windows) for k in LEARNT}
+            row = [[TaskContext.get().partitionId()], [trainer.n_windows], [pickle.dumps(sums)]]
+            yield pa.RecordBatch.from_arrays([pa.array(row[0], pa.int32()), pa.array(row[1], pa.int64()), pa.array(row[2], pa.binary())], ["task", "n", "sums"])
+
+    def add(pdf: pd.DataFrame) -> pd.DataFrame:
+        total: dict[str, np.ndarray] = {}
+        for packed in pdf.sort_values("task").sums:
+            total = {k: v + total.get(k, 0) for k, v in pickle.loads(packed).items()}
+        return pd.DataFrame({"task": [pdf.task.min()], "n": [pdf.n.sum()], "sums": [pickle.dumps(total)]})
+
+    kind = "task int, n long, sums binary"
+    found = learn.mapInArrow(train, kind).groupBy(F.col("task") % _SUMS_AT_ONCE).applyInPandas(add, kind).toPandas()
+    if found.empty:
+        return parts
+    total = pickle.loads(add(found).sums[0])
+    return parts | {k: (v / found.n.sum()).astype(np.float32) for k, v in total.items()}
+
+
+def _with_model_scores(encoded: DataFrame, parts: dict[str, np.ndarray]) -> DataFrame:
+    """``encoded`` with the ``score`` of each row in place of its ``ids``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = AttentionModel(parts)
+        for batch in batches:
+            scores = [model.log10_probabilities(texts) for texts in _unpacked(batch.column("ids"), len(parts["inputs"]) - 1)]
+            kept = batch.select(["doc_id", "held_out", "row_key", "n_tokens"])
+            yield kept.append_column("score", pa.array(np.concatenate([np.zeros(0), *scores])))
+
+    kind = encoded.schema["doc_id"].dataType.simpleString()
+    return encoded.mapInArrow(run, f"doc_id {kind}, held_out boolean, row_key long, n_tokens long, score double")
