@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -148,6 +149,23 @@ def test_likelihood_counts_words_and_prefers_prose(spark):
     assert rows[0].score > rows[31].score
 
 
+def test_frequent_words_are_counted_without_gathering_them(spark, monkeypatch):
+    monkeypatch.setattr(text_likelihood, "FREQUENT_WORDS", 8)
+    texts = [(i, f"the word{i % 50} the held" if i % 5 else "the held held") for i in range(400)] + [(400, None), (401, "new")]
+    docs = documents(spark, texts).selectExpr("doc_id AS row_key", "coalesce(text, '') AS text", "doc_id % 5 = 0 AS held_out")
+    words = {i: (t or "").split() for i, t in texts}
+    counts = Counter(w for i, ws in words.items() if i % 5 for w in ws)
+    scored = docs.selectExpr("size(filter(split(text, ' '), w -> w != '')) + 1 AS n_tokens")
+    found = {r.row_key: r for r in text_likelihood._word_sums(docs, scored).collect()}
+    assert found.pop(None).n_distinct == len(counts)
+    for i, r in found.items():
+        assert r.log_sum == pytest.approx(sum(np.log10(counts[w] + 0.5) for w in words[i])) and r.n_seen == sum(counts[w] > 0 for w in words[i])
+    frequent, learnt = text_likelihood._frequent_words(docs, 1800)
+    assert sorted(learnt) == [counts["held"], counts["the"]]
+    sent = text_likelihood._deal_rare_words(docs, frequent, 2).selectExpr("sum(length(hashes)) / 8 AS n").first().n
+    assert sent == sum(w not in ("the", "held") for ws in words.values() for w in ws)
+
+
 def test_likelihood_learns_from_every_document(spark, monkeypatch):
     monkeypatch.setattr(text_likelihood, "FIRST_DOCUMENTS", 5)
     texts = [(i, f"{prose(i, 20)} zebra") for i in range(200)] + [(200, "zebra zebra zebra"), (201, "quartz quartz quartz")]

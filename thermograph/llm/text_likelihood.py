@@ -26,6 +26,8 @@ ROUNDS = 4
 LEARNING_RATE = 0.003
 _SUMS_AT_ONCE = 16
 WORDS_PER_BUCKET = 1 << 21
+#: A word is frequent if it is more than one in so many words, so there are fewer frequent words than this.
+FREQUENT_WORDS = 1 << 16
 TEXTS_AT_ONCE = 200
 #: How rank files of byte-pair vocabularies split a text.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -76,19 +78,23 @@ def score_likelihood(docs: DataFrame, ranks_file: str | None = None) -> DataFram
 def _word_sums(texts: DataFrame, scored: DataFrame) -> DataFrame:
     """Per row key the sum of log10(count + 0.5) of its words and how many were seen in training.
 
-    Words travel packed, by ranges of their hash; a range holds all occurrences of its words, so
-    counts are complete there. Rows without key hold the number of distinct training words.
+    Frequent words are counted first and looked up where the texts are. The others travel packed, by
+    ranges of their hash; a range holds all occurrences of its words, so counts are complete there,
+    and no word fills a range. Rows without key hold the number of distinct training words.
     """
-    buckets = 2 + (scored.agg(F.sum("n_tokens")).first()[0] or 0) // WORDS_PER_BUCKET
+    n_words = scored.agg(F.sum("n_tokens")).first()[0] or 0
+    frequent, learnt = _frequent_words(texts, n_words)
+    logs = np.log10(learnt + 0.5)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
-                words = list(hasher.documents(t.as_py() for t in part.column(0)))
-                learn = ~part.column(1).to_numpy(zero_copy_only=False).astype(bool)
-                yield deal_hashes(part.column(2).to_numpy(), learn.astype(np.int32), words, buckets)
+            sums, seen = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            for row, words in enumerate(hasher.documents(t.as_py() for t in batch.column(0))):
+                place, found = _places(frequent, words)
+                sums[row], seen[row] = logs[place[found]].sum(), (learnt[place[found]] > 0).sum()
+            columns = [batch.column(2), pa.array(sums), pa.array(seen), pa.array(np.zeros(len(seen), np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["row_key", "log_sum", "n_seen", "n_distinct"])
 
     def count(table: pa.Table) -> pa.Table:
         words, rows, learn = dealt_hashes(table)
@@ -106,11 +112,58 @@ def _word_sums(texts: DataFrame, scored: DataFrame) -> DataFrame:
             }
         )
 
-    dealt = texts.select("text", "held_out", "row_key").mapInArrow(pack, DEALT)
-    found = dealt.groupBy("bucket").applyInArrow(count, "row_key long, log_sum double, n_seen long, n_distinct long")
+    kind = "row_key long, log_sum double, n_seen long, n_distinct long"
+    found = (
+        _deal_rare_words(texts, frequent, 2 + n_words // WORDS_PER_BUCKET).groupBy("bucket").applyInArrow(count, kind)
+        .union(texts.select("text", "held_out", "row_key").mapInArrow(look_up, kind))
+        .union(texts.sparkSession.range(1).selectExpr("cast(null AS long)", "0D", "0L", f"{(learnt > 0).sum()}L"))
+    )
     return found.groupBy("row_key").agg(*(F.sum(c).alias(c) for c in ("log_sum", "n_seen", "n_distinct")))
 
 
+def _frequent_words(texts: DataFrame, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of frequent words, and how often each occurs in training."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            words = list(hasher.documents(t.as_py() for t in batch.column(0)))
+            learn = np.repeat(~batch.column(1).to_numpy(zero_copy_only=False).astype(bool), [len(w) for w in words])
+            found, place = np.unique(np.concatenate([np.zeros(0, np.uint64), *words]), return_inverse=True)
+            columns = found.view(np.int64), np.bincount(place, minlength=len(found)), np.bincount(place, weights=learn, minlength=len(found)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["word", "n", "learnt"])
+
+    counted = texts.select("text", "held_out").mapInArrow(count, "word long, n long, learnt long")
+    frequent = counted.groupBy("word").agg(F.sum("n").alias("n"), F.sum("learnt").alias("learnt")).where(F.col("n") > n_words / FREQUENT_WORDS).toPandas()
+    words = frequent.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], frequent.learnt.to_numpy(np.int64)[order]
+
+
+def _places(frequent: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word would stand in the sorted ``frequent``, and whether it does."""
+    if not len(frequent):
+        return np.zeros(len(words), int), np.zeros(len(words), bool)
+    place = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
+    return place, frequent[place] == words
+
+
+def _deal_rare_words(texts: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+    """All occurrences of words that are not ``frequent``, packed by ranges of their hash."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                words = [w[~_places(frequent, w)[1]] for w in hasher.documents(t.as_py() for t in part.column(0))]
+                learn = ~part.column(1).to_numpy(zero_copy_only=False).astype(bool)
+                if any(map(len, words)):
+                    yield deal_hashes(part.column(2).to_numpy(), learn.astype(np.int32), words, buckets)
+
+    return texts.select("text", "held_out", "row_key").mapInArrow(pack, DEALT)
+
+
 def _read_ranks(path: str) -> dict[bytes, int]:
     with open(path, "rb") as f:
         return {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, f)}
