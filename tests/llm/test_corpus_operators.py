@@ -105,6 +105,18 @@ def test_personal_data_by_form_and_by_company(spark):
     assert "[EMAIL]" in clean[0] and "Zorblat" not in clean[0] and clean[7] == texts[7][1] and clean[40] is None
 
 
+def test_telling_terms_are_marked_in_the_whole_text(spark):
+    # Names and addresses are made up for this test.
+    texts = [(i, f"Quibbly {prose(i, 40)} Zorblat jo@mail.example {prose(50 + i, 40)} zorblat") for i in range(5)]
+    texts += [(i, prose(i, 30)) for i in range(5, 60)] + [(60, f"al@mail.example {prose(60, 9)} al@mail.example {prose(61, 9)} al@mail.example onlyhere")]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    for i, text in texts[:5]:
+        assert [text[s.start : s.end] for s in found[i] if s.kind == "remove"] == ["Quibbly", "Zorblat", "zorblat"]
+    assert "onlyhere" not in [texts[60][1][s.start : s.end] for s in found[60]]
+    clean = personal_data.sanitise(documents(spark, texts)).where("doc_id < 5").toPandas().text
+    assert not clean.str.contains("zorblat|quibbly", case=False).any()
+
+
 def test_token_ids_round_trip(spark):
     texts = [(0, None), (1, ""), (2, "  two  spaces "), (3, "日本 <s> é\n\t😀"), (4, prose(4, 3000))]
     encoded = sentencepiece_codec.encode(documents(spark, texts))

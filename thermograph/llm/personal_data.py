@@ -1,8 +1,8 @@
 """Personal data in texts, and terms that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by their form. Removing
-them is not enough if words around them point to the same person, so the corpus is asked how much
-a nearby term tells about an entity: with ``N`` documents, ``d`` of which name the entity, ``t``
+them is not enough if other words of a text point to the same person, so the corpus is asked how much
+a term anywhere in the text tells about an entity: with ``N`` documents, ``d`` of which name the entity, ``t``
 hold the term and ``c`` both, the term discloses ``log(N * c / (t * d)) / log(N / d)`` of what there
 is to know about the entity. 1 means that the term never occurs without it. Terms over one threshold are
 generalised, over a higher one removed.
@@ -29,11 +29,12 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_TERM = re.compile(r"\S+")
+_TERM = re.compile(r"[^ \t\n\v\f\r]+")
 
-#: Characters on each side of an entity in which terms are looked at.
+#: Characters on each side of an entity that are its surroundings.
 CONTEXT_CHARS = 60
-#: Different surroundings in which a term must accompany an entity; copies count once.
+#: Different surroundings that an entity must have in company of a term; copies count once. Of a
+#: text in which the term stands further away, one of the entity's surroundings counts.
 MIN_CONTEXTS = 3
 GENERALISE_AT, REMOVE_AT = 0.5, 0.9
 _FILTER_BITS = 1 << 23
@@ -87,44 +88,41 @@ def form_spans(text: str) -> list[tuple[int, int, str]]:
     return [(a, b, KINDS[k]) for a, b, k in sorted(spans, key=lambda s: (s[0], s[2]))]
 
 
-def _nearby_terms(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int]]:
-    """(entity number, start, end) of whole words next to each entity that are not personal data."""
-    taken = [(a, b) for a, b, _ in spans]
-    for k, (start, end) in enumerate(taken):
-        low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-        near = [s for s in taken[max(0, k - CONTEXT_CHARS) : k + CONTEXT_CHARS] if s[0] < high and s[1] > low]
-        for m in _TERM.finditer(text, low, high):
-            a, b = m.span()
-            cut = (a == low and a and not text[a - 1].isspace()) or (b == high and b < len(text) and not text[b].isspace())
-            if not cut and m[0].isascii() <= m[0].isprintable() and all(b <= x or a >= y for x, y in near):
-                yield k, a, b
+def _terms(text: str, spans: list[dict], hasher: WordHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word that is no part of personal data."""
+    found = [m.span() for m in _TERM.finditer(text)]
+    starts, ends = np.array(found, np.int64).reshape(-1, 2).T
+    fit = np.ones(len(found), bool)
+    for s in spans:
+        fit[np.searchsorted(ends, s["start"], "right") : np.searchsorted(starts, s["end"], "left")] = False
+    if not text.isprintable():
+        fit &= [text[a:b].isascii() <= text[a:b].isprintable() for a, b in found]
+    words = next(hasher.documents([text])).view(np.int64)
+    return words[fit], starts[fit], ends[fit]
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher()
     for batch in batches:
-        rows: dict[str, list] = {"spans": [], "near": []}
+        rows: dict[str, list] = {"spans": [], "named": [], "text": []}
         for text in batch.column("text"):
             text = text.as_py() or ""
             spans = form_spans(text)
-            rows["spans"].append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
-            near = []
-            for k, a, b in _nearby_terms(text, spans):
-                x, y, kind = spans[k]
+            named = []
+            for x, y, kind in spans:
                 name = f"{kind}:{text[x:y].lower() if kind == 'email' else re.sub('[^0-9.]', '', text[x:y])}"
                 around = text[max(0, x - CONTEXT_CHARS) : y + CONTEXT_CHARS]
-                words = [h for w in hasher.documents([text[a:b]]) for h in w]
-                if len(words) == 1:
-                    near.append({"entity": _digest(name), "term": int(words[0].view(np.int64)), "context": _digest(around), "start": a, "end": b})
-            rows["near"].append(near)
+                named.append({"entity": _digest(name), "context": _digest(around), "start": x, "end": y})
+            rows["spans"].append([{"start": a, "end": b, "kind": k} for a, b, k in spans])
+            rows["named"].append(named)
+            rows["text"].append(text if spans else None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), pa.array(rows["spans"], _SPANS), pa.array(rows["near"], _NEAR)],
-            ["doc_id", "text_key", "spans", "near"],
+            [batch.column("doc_id"), batch.column("text_key"), pa.array(rows["spans"], _SPANS), pa.array(rows["named"], _NAMED), pa.array(rows["text"], pa.string())],
+            ["doc_id", "text_key", "spans", "named", "text"],
         )
 
 
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "kind": pa.string()}))
-_NEAR = pa.list_(pa.struct({"entity": pa.int64(), "term": pa.int64(), "context": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
+_NAMED = pa.list_(pa.struct({"entity": pa.int64(), "context": pa.int64(), "start": pa.int32(), "end": pa.int32()}))
 
 
 def _digest(text: str) -> int:
@@ -143,41 +141,99 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     span = "array<struct<start:int,end:int,kind:string>>"
-    near = "array<struct<entity:long,term:long,context:long,start:int,end:int>>"
-    scanned = texts.mapInArrow(_scan, f"doc_id {id_type}, text_key long, spans {span}, near {near}").checkpoint()
-    terms = scanned.select("doc_id", "text_key", F.explode("near").alias("n")).select("doc_id", "text_key", "n.*")
-    told = _disclosing(terms, texts, scanned.count())
-    kind = F.when(F.col("share") >= REMOVE_AT, "remove").otherwise("general")
-    extra = (
-        terms.join(told, ["entity", "term"])
-        .groupBy("doc_id", "text_key", "start", "end").agg(F.max("share").alias("share"))
-        .groupBy(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key"))
-        .agg(F.collect_list(F.struct("start", "end", kind.alias("kind"))).alias("extra"))
+    named = "array<struct<entity:long,context:long,start:int,end:int>>"
+    scanned = (
+        texts.mapInArrow(_scan, f"doc_id {id_type}, text_key long, spans {span}, named {named}, text string")
+        .withColumn("doc", F.xxhash64("doc_id", "text_key"))
+        .checkpoint()
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("text_key") == F.col("_key"))
+    holders = scanned.where("text IS NOT NULL").select("doc", "text", "spans", "named").dropDuplicates(["doc"])
+    entities = holders.select("doc", F.explode("named").alias("n")).select("doc", "n.*")
+    told = _disclosing(holders, entities, texts, scanned.count())
+    by_entity = told.groupBy("entity").agg(F.collect_list(F.struct("term", "share")).alias("told"))
+    by_doc = entities.select("doc", "entity").distinct().join(by_entity, "entity").groupBy("doc").agg(F.flatten(F.collect_list("told")).alias("told"))
+    extra = holders.drop("named").join(by_doc, "doc").select("doc", "text", "spans", "told").mapInArrow(_mark, f"doc long, extra {span}")
     order = {k: i for i, k in enumerate((*KINDS, "general", "remove"))}
     rank = lambda s: F.array_position(F.array(*map(F.lit, order)), s.kind)
     compare = lambda a, b: F.when(a.start != b.start, a.start - b.start).otherwise((rank(a) - rank(b)).cast("int"))
     joined = F.array_sort(F.concat("spans", F.coalesce("extra", F.array().cast(span))), compare)
-    return scanned.join(extra, same, "left").select("doc_id", "text_key", joined.alias("spans"))
+    return scanned.drop("text", "named").join(extra, "doc", "left").select("doc_id", "text_key", joined.alias("spans"))
+
+
+def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of the terms that disclose an entity of the same text."""
+    hasher = WordHasher()
+    for batch in batches:
+        extra = []
+        for text, spans, told in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "told")), strict=True):
+            share: dict[int, float] = {}
+            for t in told:
+                share[t["term"]] = max(t["share"], share.get(t["term"], 0))
+            places = zip(*(x.tolist() for x in _terms(text, spans, hasher)), strict=True)
+            extra.append([{"start": a, "end": b, "kind": "remove" if share[w] >= REMOVE_AT else "general"} for w, a, b in places if w in share])
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(extra, _SPANS)], ["doc", "extra"])
+
 
+def _disclosing(holders: DataFrame, entities: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
+    """``entity``, ``term``, ``share``: terms that tell at least ``GENERALISE_AT`` of an entity.
 
-def _disclosing(terms: DataFrame, texts: DataFrame, n_docs: int) -> DataFrame:
-    """``entity``, ``term``, ``share``: terms that tell at least ``GENERALISE_AT`` of an entity."""
-    doc = F.xxhash64("doc_id", "text_key")
+    A term can tell that much of an entity in ``d`` documents only if it is in at most
+    ``N * (d / N) ** GENERALISE_AT`` documents itself; more common ones are not paired with it.
+    """
+    known = (
+        entities.groupBy("entity")
+        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc").alias("n_entity"))
+        .where((F.col("contexts") >= MIN_CONTEXTS) & (F.col("n_entity") < n_docs))
+        .select("entity", "n_entity")
+        .checkpoint()
+    )
+    most = lambda d: n_docs * (d / max(n_docs, 1)) ** GENERALISE_AT * (1 + 1e-9)
+    common = _count_documents(texts).groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") > most(1)).toPandas().sort_values("term")
+    common_terms, common_counts = common.term.to_numpy(np.int64), common.n.to_numpy(np.int64)
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for text, spans, held in zip(*(batch.column(c).to_pylist() for c in ("text", "spans", "held")), strict=True):
+                words, starts, ends = _terms(text, spans, hasher)
+                terms, place = np.unique(words, return_inverse=True)
+                n = np.zeros(len(terms), np.int64)
+                if len(common_terms):
+                    at = np.minimum(np.searchsorted(common_terms, terms), len(common_terms) - 1)
+                    n = np.where(common_terms[at] == terms, common_counts[at], 0)
+                places: dict[int, list[dict]] = {}
+                for h in held:
+                    places.setdefault(h["entity"], []).append(h)
+                for entity, mentions in places.items():
+                    rare = n <= most(mentions[0]["n_entity"])
+                    context = np.full(len(terms), min(m["context"] for m in mentions))
+                    rows = []
+                    for m in mentions:
+                        near = np.unique(place[(starts >= m["start"] - CONTEXT_CHARS) & (ends <= m["end"] + CONTEXT_CHARS)])
+                        near = near[rare[near]]
+                        context[near] = m["context"]
+                        if len(mentions) > 1:
+                            rows.append((terms[near], np.full(len(near), m["context"]), np.zeros(len(near), np.int64)))
+                    rows.append((terms[rare], context[rare], np.ones(rare.sum(), np.int64)))
+                    columns = [np.concatenate(c) for c in zip(*rows, strict=True)]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(columns[0]), entity)), *map(pa.array, columns)], ["entity", "term", "context", "documents"]
+                    )
+
+    held = entities.join(known, "entity").groupBy("doc").agg(F.collect_list(F.struct("entity", "context", "start", "end", "n_entity")).alias("held"))
     together = (
-        terms.groupBy("entity", "term")
-        .agg(F.countDistinct("context").alias("contexts"), F.countDistinct(doc).alias("both"))
+        holders.drop("named").join(held, "doc").select("text", "spans", "held")
+        .mapInArrow(pair, "entity long, term long, context long, documents long")
+        .groupBy("entity", "term")
+        .agg(F.countDistinct("context").alias("contexts"), F.sum("documents").alias("both"))
         .where(F.col("contexts") >= MIN_CONTEXTS)
         .checkpoint()
     )
-    entities = terms.groupBy("entity").agg(F.countDistinct(doc).alias("n_entity"))
     n_term = _documents_with(together.select("term").distinct(), texts)
-    # A document may hold a term near an entity in several rows; no count can exceed its parts.
     told = F.log(F.lit(float(n_docs)) * F.col("both") / (F.col("n_term") * F.col("n_entity")))
     share = told / F.log(F.lit(float(n_docs)) / F.col("n_entity"))
-    found = together.join(entities.where(F.col("n_entity") < n_docs), "entity").join(n_term, "term")
-    return found.select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE_AT)
+    found = together.join(known, "entity").join(n_term, "term")
+    return found.select("entity", "term", share.alias("share")).where(F.col("share") >= GENERALISE_AT).checkpoint()
 
 
 def _documents_with(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -194,18 +250,22 @@ def _documents_with(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     for row in cells.toLocalIterator():
         table[row.cell] = row.bits
     flags = np.unpackbits(table.view(np.uint8), bitorder="little")
+    return _count_documents(texts, flags).join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _count_documents(texts: DataFrame, flags: np.ndarray | None = None) -> DataFrame:
+    """``term`` and ``n``, the documents of one batch with that term; with ``flags``, only of terms whose bit is set."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
             found = [np.zeros(0, np.uint64)]
             for words in hasher.documents(t.as_py() for t in batch.column(0)):
-                found.append(np.unique(words[flags[words % np.uint64(_FILTER_BITS)] == 1]))
+                found.append(np.unique(words if flags is None else words[flags[words % np.uint64(_FILTER_BITS)] == 1]))
             terms, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n)], ["term", "n"])
 
-    counted = texts.select("text").mapInArrow(count, "term long, n long")
-    return counted.join(wanted, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("n_term"))
+    return texts.select("text").mapInArrow(count, "term long, n long")
 
 
 def sanitise(docs: DataFrame) -> DataFrame:
