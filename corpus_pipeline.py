@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from thermograph.llm import line_dedup, quality, sentencepiece_codec, shingle_join, source_mix
 from thermograph.session import new_work_dir
@@ -29,8 +30,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Turn every text into token ids."""
-    return sentencepiece_codec.encode(docs)
+    """Turn every text into token ids, with its place in the mix: ``mix_file``, then ``mix_row``.
+
+    The mix is the row order of the files it was written to, by name. Readers take files in another
+    order, so the place becomes a column, by which the result can be sorted.
+    """
+    place = F.struct("doc_id", F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row"))
+    encoded = sentencepiece_codec.encode(docs.select(place.alias("doc_id"), "text"))
+    return encoded.select("doc_id.doc_id", "n_tokens", "token_ids", "doc_id.mix_file", "doc_id.mix_row")
 
 
 STAGES = [

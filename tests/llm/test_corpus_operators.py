@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from thermograph.llm import (
     line_dedup,
     personal_data,
@@ -93,6 +94,15 @@ def test_mix_keeps_each_source_within_a_block_of_its_share(spark):
     assert sorted(source_mix.mix(docs).select("doc_id").toPandas().doc_id) == list(range(900))
 
 
+def test_encoded_documents_keep_their_place_in_the_mix(spark, tmp_path):
+    docs = documents(spark, [(i, prose(i, 5 + i)) for i in range(300)], itertools.cycle("aab"))
+    mixed = source_mix.mix(docs)
+    expected = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 40).parquet(str(tmp_path / "mixed"))
+    encoded = corpus_pipeline.encode_documents(spark, spark.read.parquet(str(tmp_path / "mixed")), "")
+    assert [r.doc_id for r in encoded.orderBy("mix_file", "mix_row").collect()] == expected
+
+
 def test_personal_data_by_form_and_by_company(spark):
     assert [k for *_, k in personal_data.form_spans("a@b.com_x@y.org 1.2.3.4 300.1.1.1, 4111-1111-1111-1111 +1 (415) 555-2671")] == ["email", "email", "ip", "card", "phone"]
     texts = [(i, f"{prose(i, 12)} Zorblat jo@mail.example {prose(50 + i, 12)}") for i in range(5)]
