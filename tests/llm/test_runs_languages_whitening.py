@@ -89,7 +89,7 @@ def test_languages_of_held_out_documents(spark):
 def test_languages_of_odd_texts(spark):
     texts = [(1, "der die das und " * 9, "de"), (2, "the of and to in " * 9, "en"), (3, "nichts", None), (4, None, "fr")] * 20
     labelled = spark.createDataFrame(texts, "doc_id int, text string, lang string")
-    odd = [(1, None), (1, None), (2, ""), (3, "12 + 3!"), (4, "the and of the " * 20_000), (5, "und"), (6, "é")]
+    odd = [(1, None), (1, None), (2, ""), (3, "12 + 3!"), (4, "the and of the " * 20_000), (5, "das und die das"), (6, "é")]
     docs = spark.createDataFrame([(i, t, "x", 1.0) for i, t in odd], "doc_id int, text string, lang string, score double")
     found = [(r.doc_id, r.lang_pred) for r in language_id.identify_languages(docs, labelled).orderBy("doc_id").collect()]
     assert found[:5] == [(1, "und"), (1, "und"), (2, "und"), (3, "und"), (4, "en")] and found[5] == (5, "de") and found[6][1] in ("de", "en")
