@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Documents of each language that the network learns from, chosen by a hash of their text: one piece of each.
-DOCUMENTS_PER_LANGUAGE = 2000
+#: Documents of each language that the network learns from, chosen by a hash of their text: one piece of
+#: each. Up to 1000, Spark sorts out the others before it brings the documents of a language together.
+DOCUMENTS_PER_LANGUAGE = 1000
 STEPS = 160
 HIDDEN = 8
 #: Bytes read in one go; each byte of a text lies in one such piece.
