@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from thermograph.functions.json_codec import decode_reading, encode_reading
+from thermograph.operators import messages
+from thermograph.schema import MESSAGE_SCHEMA
 
 # Payloads made up for the test: well-formed, reordered, partial and broken readings.
 CASES = [
@@ -86,9 +88,39 @@ def test_decode_never_fails(spark, bad):
         ('{"sensor_id": {"a": 1}, "timestamp": 3}', (None, None, 3.0)),
         ('{"sensor_id": 7, "temperature": "NaN", "timestamp": "ERR"}', ("7", None, None)),
         ('{"meta": {"temperature": "NaN"}, "temperature": Infinity}', (None, float("inf"), None)),
+        ('{"sensor_id": "a", "temperature": 1}] junk', (None, None, None)),
+        ('{"sensor_id": "a"}, {"temperature": "x"}] junk', (None, None, None)),
+        ('{"sensor_id": "a", "temperature": +Infinity}', (None, None, None)),
+        ('{"sensor_id": "a", "temperature": +1}', (None, None, None)),
+        ('{"sensor_id": "a", "temperature": 01}', (None, None, None)),
+        ('{"sensor_id": "a", "temperature": 1.}', (None, None, None)),
+        ('{"sensor_id": "a", "note": ERR}', (None, None, None)),
+        ('{7: 1, "sensor_id": "a"}', (None, None, None)),
+        ('{"sensor_id": 1.50, "temperature": 1.50}', ("1.50", 1.5, None)),
+        ('{"sensor_id": 1e3, "temperature": -1E-3, "timestamp" : 1e3 }', ("1e3", -0.001, 1000.0)),
+        ('{"sensor_id": 123456789012345678901234567890, "timestamp": 0}', ("123456789012345678901234567890", None, 0.0)),
+        ('{"note": "\\"sensor_id\\": 5, \\\\", "sensor_id": "7", "list": [1, {"a": [2.0]}, null, true]}', ("7", None, None)),
+        ('{"sensor_id": "{\\"a\\": 1}", "temperature": "1.5", "timestamp": [1]}', ('{"a": 1}', None, None)),
+        ('{"sensor_id": false, "temperature": true, "timestamp": null}', (None, None, None)),
     ],
 )
 def test_only_one_whole_object_of_the_right_types_is_read(spark, payload, expected):
     """The payloads are deliberately corrupted."""
     row = spark.createDataFrame([(payload.encode(),)], "value binary").select(decode_reading(F.col("value")).alias("r")).first().r
     assert tuple(row) == expected
+
+
+def test_long_payloads_and_broken_bytes(spark):
+    """The payloads are deliberately corrupted or oversized."""
+    note = "x 1, " * 40_000 + '\\" ' * 20_000
+    payloads = [f'{{"note": "{note}", "sensor_id": 5, "list": [{"1, " * 50_000}2]}}'.encode(), b'{"sensor_id": "\xff"}', b"[" * 5000]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value binary")
+    found = {r.i: r.sensor_id for r in rows.select("i", decode_reading(F.col("value"))["sensor_id"].alias("sensor_id")).collect()}
+    assert found == {0: "5", 1: None, 2: None}
+
+
+def test_each_record_is_parsed_once(spark):
+    log = spark.createDataFrame([], MESSAGE_SCHEMA)
+    for job in (messages.decode_messages, messages.quarantine_rejected_messages, messages.ingest_quality_summary):
+        plan = job(log)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == 1

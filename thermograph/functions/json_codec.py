@@ -1,10 +1,10 @@
 """JSON encoding and decoding of reading payloads.
 
-Decoding follows the fixed reading schema: ``sensor_id`` is a string (a JSON number keeps
-its text), ``temperature`` and ``timestamp`` are doubles. JSON numbers, integers and the
-non-standard tokens ``NaN``, ``Infinity`` and ``-Infinity`` become doubles; a JSON string,
-null or missing field becomes null; anything but exactly one JSON object gives three nulls.
-A ``sensor_id`` that is a truth value, an object or an array is null.
+Decoding follows the fixed reading schema: ``sensor_id`` is a string (a JSON number keeps its text as
+written), ``temperature`` and ``timestamp`` are doubles. JSON numbers, integers and the non-standard
+tokens ``NaN``, ``Infinity`` and ``-Infinity`` become doubles; a JSON string, null or missing field
+becomes null; anything but exactly one JSON object in UTF-8 gives three nulls. A ``sensor_id`` that is
+a truth value, an object or an array is null.
 """
 
 from __future__ import annotations
@@ -12,35 +12,49 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-_NUMBERS = "array<struct<temperature:double,timestamp:double>>"
-_AS_WRITTEN = "array<struct<sensor_id:variant,temperature:string,timestamp:string>>"
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+_SCHEMA = "array<struct<sensor_id:variant,temperature:string,timestamp:string>>"
+# A character that no exchanged text may hold, as Unicode reserves it for use inside a program.
+_MARK = "\uffff"
+# A number in the place of a value, after any strings, signs and words since the last one.
+_NUMBER = (
+    r"""\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\s,:{}\[\]]++|true|false|null)*+)"""
+    r"""(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity)(?=\s*+[,}\]])"""
+)
 
 
-def _numeric_field(numbers: Column, written: Column, field: str) -> Column:
-    # The reader also takes the strings "NaN" and "Infinity" for numbers. Read as text, only
-    # the bare tokens come with quotation marks.
-    value = numbers[field]
-    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-    return F.when(~special | written[field].startswith('"'), value)
+def decode_readings(value: Column) -> Column:
+    """An array with one struct ``(sensor_id, temperature, timestamp)``, read from UTF-8 JSON bytes.
 
+    Take it apart with ``inline_outer`` where several fields or filters use the result: the payload is
+    then parsed once per record.
 
-def decode_reading(value: Column) -> Column:
-    """Decode UTF-8 JSON bytes into a struct ``(sensor_id, temperature, timestamp)``.
-
-    The text is read as the only element of an array, so anything after the object is an error.
+    Numbers are first turned into marked strings, so that one strict parse tells them from strings and
+    keeps their text. An end mark behind the payload shows that nothing in it closed the array early.
     """
-    whole = F.concat(F.lit("["), value.cast("string"), F.lit("]"))
-    elements = F.from_json(whole, _AS_WRITTEN, _JSON_OPTIONS)
-    written = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
-    numbers = F.when(F.size(elements) == 1, F.get(F.from_json(whole, _NUMBERS, _JSON_OPTIONS), F.lit(0)))
-    sensor = written["sensor_id"]
-    is_text_or_number = F.schema_of_variant(sensor).rlike("^(STRING|BIGINT|DECIMAL|DOUBLE)")
-    return F.struct(
-        F.when(is_text_or_number, sensor.cast("string")).alias("sensor_id"),
-        _numeric_field(numbers, written, "temperature").alias("temperature"),
-        _numeric_field(numbers, written, "timestamp").alias("timestamp"),
-    )
+    text = F.try_validate_utf8(value.cast("string"))
+    marked = F.regexp_replace(text, _NUMBER, f'$1"{_MARK}$2"')
+    whole = F.concat(F.lit("["), marked, F.lit(f',{{"temperature":"{_MARK}"}}]'))
+
+    def number(token: Column) -> Column:
+        return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)).try_cast("double"))
+
+    def fields(elements: Column) -> Column:
+        complete = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["temperature"] == _MARK)
+        read = F.when(complete, F.get(elements, F.lit(0)))
+        sensor = F.when(F.schema_of_variant(read["sensor_id"]) == "STRING", read["sensor_id"].cast("string"))
+        return F.struct(
+            F.when(sensor.startswith(_MARK), F.substr(sensor, F.lit(2))).otherwise(sensor).alias("sensor_id"),
+            number(read["temperature"]).alias("temperature"),
+            number(read["timestamp"]).alias("timestamp"),
+        )
+
+    return F.transform(F.array(F.from_json(whole, _SCHEMA, _JSON_OPTIONS)), fields)
+
+
+def decode_reading(value: Column) -> Column:
+    """The struct that ``decode_readings`` gives, never null itself."""
+    return F.get(decode_readings(value), F.lit(0))
 
 
 def _number_text(c: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from thermograph.functions.json_codec import decode_reading, encode_reading
+from thermograph.functions.json_codec import decode_readings, encode_reading
 from thermograph.functions.values import is_finite
 from thermograph.operators.resolve import has_valid_key
 from thermograph.sources.message_log import RECORD_KEY, unique_records
@@ -23,8 +23,8 @@ def decode(log: DataFrame) -> DataFrame:
         "offset",
         F.col("timestamp").alias("record_time"),
         "value",
-        decode_reading(F.col("value")).alias("_r"),
-    ).select("partition", "offset", "record_time", "value", "_r.*")
+        F.inline_outer(decode_readings(F.col("value"))),
+    )
 
 
 def rejection_reason() -> F.Column:
