@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from thermograph.detector import model as dm
 from thermograph.detector.forest import Forest, ForestSettings
 from thermograph.functions.json_codec import decode_reading
+from thermograph.functions.time import epoch_to_utc_date
 from thermograph.operators import labelling as lab
 from thermograph.operators import messages as msg
 from thermograph.operators.filters import DashboardRequest
@@ -60,22 +61,87 @@ def test_store_append_compact_and_partitions(spark, scratch):
 def test_writes_that_end_during_a_compaction_stay(spark, scratch, monkeypatch):
     store = ResultsStore(spark, f"{scratch}/store").setup()
     store.append(spark.createDataFrame(HISTORY, SCHEMA))
-    listed = store._complete
+    listed = store.new_writes
 
-    def late(folder):
-        names = listed(folder)
-        if folder == "writes" and not late.done:
+    def late(state):
+        names = listed(state)
+        if not late.done:
             late.done = True
             store.append(spark.createDataFrame([(9, "late", 5.0, 21.0, False, T1)], SCHEMA))
         return names
 
     late.done = False
-    monkeypatch.setattr(store, "_complete", late)
+    monkeypatch.setattr(store, "new_writes", late)
     store.compact()
     assert late.done
     assert sorted(r["sensor_id"] for r in store.current().collect()) == ["a", "a", "b", "c", "late"]
 
 
+def test_unfinished_writes_and_merges_are_invisible(spark, scratch, monkeypatch):
+    store = ResultsStore(spark, f"{scratch}/store").setup()
+    store.append(spark.createDataFrame(HISTORY, SCHEMA))
+    store.append(spark.createDataFrame([(6, "a", 100.0, 21.0, False, T1)], SCHEMA))
+    before = spark_rows(store.history())
+    publish = store._publish
+
+    def fail_at(folder):
+        def failing(where, name, make):
+            if where != folder:
+                return publish(where, name, make)
+            make(f"{store.root}/attempts/{name}")
+            raise OSError("lost")
+
+        return failing
+
+    # The rows are written, but the last step is missing; then the merged days are, but not the new state.
+    for folder, job in (("writes", lambda: store.append(spark.createDataFrame(HISTORY, SCHEMA))), ("states", store.compact)):
+        monkeypatch.setattr(store, "_publish", fail_at(folder))
+        with pytest.raises(OSError):
+            job()
+        monkeypatch.setattr(store, "_publish", publish)
+        assert spark_rows(store.history()) == before
+    assert store.compact().count() == 4
+
+
+def test_upkeep_rewrites_only_touched_days_and_keeps_summaries_right(spark, scratch):
+    day = 86_400.0
+    store = ResultsStore(spark, f"{scratch}/store").setup()
+    rows = [(i, f"s{i % 5}", (i % 9) * day + i % 3, float(i), i % 4 == 0, T0) for i in range(200)] + [(900, "c", 1.7e12, 1.0, True, T0)]
+    store.append(spark.createDataFrame(rows, SCHEMA))
+
+    def afresh():
+        current = store.current().withColumn("event_date", epoch_to_utc_date(F.col("timestamp")))
+        return {r.event_date: (r.n, r.a) for r in current.groupBy("event_date").agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("a")).collect()}
+
+    def stored():
+        return {r.event_date: (r.readings, r.anomalies) for r in store.daily_summary().collect()}
+
+    assert stored() == afresh()
+    store.merge_new_writes()
+    files = {r.event_date: r.write for r in store.state().parts}
+    assert stored() == afresh() and len(files) == 10
+    # A late reading, a changed one and a repeated one, all on two days.
+    late = [(901, "new", 2 * day, 5.0, True, T1), (902, "s0", 0.0, 7.0, False, T1), (902, "s0", 0.0, 7.0, False, T1)]
+    store.append(spark.createDataFrame(late, SCHEMA))
+    current = spark_rows(store.current())
+    assert stored() == afresh()
+    store.merge_new_writes()
+    assert spark_rows(store.current()) == current and stored() == afresh()
+    changed = {str(r.event_date) for r in store.state().parts if files[r.event_date] != r.write}
+    assert changed == {"1970-01-01", "1970-01-03"}
+    counts = {str(r.event_date): r.new_writes for r in store.state().summaries.collect()}
+    assert counts.pop("1970-01-01") == 2 and counts.pop("1970-01-03") == 1 and set(counts.values()) == {0}
+
+
+def test_a_higher_priority_wins_whatever_the_times(spark, scratch):
+    store = ResultsStore(spark, f"{scratch}/store").setup()
+    store.append(spark.createDataFrame([(1, "a", 1.0, 20.0, False, T0)], SCHEMA), priority=1)
+    store.append(spark.createDataFrame([(2, "a", 1.0, 30.0, False, T1)], SCHEMA))
+    assert [r.temperature for r in store.current().collect()] == [20.0]
+    store.compact()
+    assert [r.temperature for r in store.current().collect()] == [20.0]
+
+
 def test_store_requests_open_only_their_dates_and_writes_make_few_files(spark, scratch):
     store = ResultsStore(spark, f"{scratch}/store")
     day = 86400.0

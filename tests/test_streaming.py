@@ -1,15 +1,19 @@
 """The labelling stream against the batch job, and a stop and restart from the checkpoint."""
 
 import os
+import random
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.detector.forest import ForestSettings, fit_forest, valid_rows
 from thermograph.detector.training import assemble_training_set, keyed_samples
+from thermograph.operators import offset_ranges
 from thermograph.operators.filters import DashboardRequest
+from thermograph.operators.offset_ranges import RANGE_SCHEMA, add_to_ranges, unseen
 from thermograph.plans.dashboard import query_store
 from thermograph.plans.ingest import label_log
 from thermograph.schema import MESSAGE_SCHEMA
@@ -50,10 +54,9 @@ def test_stream_equals_batch_and_restart_loses_nothing(spark, model_path, landed
     committed = sl.run_with_interruption(spark, landed, model_path, paths, max_files_per_trigger=1)
     assert 0 < committed < log.count()
     store = ResultsStore(spark, paths.store)
-    # Every log row is stored once over both runs, before anything is made distinct.
+    # Every log position is stored once over both runs, although the log was landed twice in part.
     quarantined = store.quarantine()
-    rejected_rows = log.join(quarantined, ["partition", "offset"], "left_semi").count()
-    assert store.history().count() == log.count() - rejected_rows
+    assert log.count() > log.select("partition", "offset").distinct().count() == store.history().count() + quarantined.count()
     assert spark_rows(store.current()) == spark_rows(batch)
     positions = sl.appended_with_position(store).select("partition", "offset")
     assert positions.count() == positions.distinct().count() == log.select("partition", "offset").distinct().count() - quarantined.count()
@@ -75,14 +78,60 @@ def test_the_latest_record_wins_a_key(spark, model_path, tmp_path):
     assert [r["temperature"] for r in ResultsStore(spark, paths.store).current().collect()] == [4.0]
 
 
+def test_a_log_landed_twice_is_stored_once(spark, model_path, landed, tmp_path):
+    folder = tmp_path / "log"
+    read_log(spark, landed).repartition(3).write.parquet(str(folder))
+    paths = sl.StreamPaths.under(str(tmp_path / "stream"))
+    store = ResultsStore(spark, paths.store)
+    sl.await_all(sl.start_labelling(spark, str(folder), model_path, paths, max_files_per_trigger=1))
+    once = spark_rows(store.history())
+    positions = read_log(spark, landed).select("partition", "offset").distinct()
+    # Landed again in another order, while the stream is down.
+    read_log(spark, landed).orderBy(F.rand(3)).repartition(2).write.mode("append").parquet(str(folder))
+    sl.await_all(sl.start_labelling(spark, str(folder), model_path, paths, max_files_per_trigger=1))
+    assert spark_rows(store.history()) == once
+    assert len(once) + store._records("rejected", [], store.new_writes(store.state())).count() == positions.count()
+
+
+def test_offset_ranges_merge_in_any_order(spark):
+    rng = random.Random(5)
+    taken, ranges = set(), spark.createDataFrame([], RANGE_SCHEMA)
+    for _ in range(4):
+        batch = [(rng.randrange(2), offset_ranges.BLOCK - 30 + rng.randrange(60)) for _ in range(50)]
+        records = spark.createDataFrame(batch, "partition int, offset long")
+        new = [tuple(r) for r in unseen(records, ranges).collect()]
+        assert sorted(new) == sorted(set(batch) - taken)
+        taken |= set(batch)
+        ranges = spark.createDataFrame(add_to_ranges(ranges, records).select("partition", "block", "offset", "last").collect(), RANGE_SCHEMA)
+    held = [(r.partition, o) for r in ranges.collect() for o in range(r.offset, r.last + 1)]
+    assert sorted(held) == sorted(taken)
+    # No two ranges of a block touch.
+    starts = {(p, o) for p, o in taken if (p, o - 1) not in taken or o % offset_ranges.BLOCK == 0}
+    assert ranges.count() == len(starts)
+
+
+def test_a_detector_saved_meanwhile_labels_the_next_records(spark, model_path, landed, tmp_path):
+    model = str(tmp_path / "model")
+    dm.save(dm.Detector(dm.load(spark, model_path).forest, 1.0), spark, model)
+    folder, paths = str(tmp_path / "log"), sl.StreamPaths.under(str(tmp_path / "stream"))
+    log = read_log(spark, landed).dropDuplicates(["partition", "offset"])
+    log.where("offset % 2 = 0").write.parquet(folder)
+    (query,) = sl.start_labelling(spark, folder, model, paths, available_now=False)
+    query.processAllAvailable()
+    dm.save(dm.Detector(dm.load(spark, model_path).forest, -1.0), spark, model)
+    log.where("offset % 2 = 1").write.mode("append").parquet(folder)
+    query.processAllAvailable()
+    query.stop()
+    finite = sl.appended_with_position(ResultsStore(spark, paths.store)).where("abs(temperature) < double('inf')")
+    assert {(r[0], r[1]) for r in finite.selectExpr("offset % 2 = 1", "is_anomaly").distinct().collect()} == {(False, False), (True, True)}
+
+
 def test_missing_model_fails(spark, landed, tmp_path):
     with pytest.raises(dm.ModelNotFound):
         sl.start_labelling(spark, landed, str(tmp_path / "none"), sl.StreamPaths.under(str(tmp_path / "s")))
 
 
 def test_stream_publish_decodes_back(spark, data_root, tmp_path):
-    from pyspark.sql import functions as F
-
     from thermograph.functions.json_codec import decode_reading
     from thermograph.operators.resolve import scan_results
     from thermograph.streaming.publish import publish_stream

@@ -46,20 +46,21 @@ def model_path(spark: SparkSession, paths: list[str], settings: ForestSettings)
 _loaded: dict[str, tuple[str, dm.Detector]] = {}
 
 
+def newest_detector(spark: SparkSession, path: str) -> dm.Detector:
+    """The detector saved last at ``path``; it is read again only if another one was saved since."""
+    model_id = dm.saved_model_id(spark, path)
+    cached = _loaded.get(path)
+    if cached is None or cached[0] != model_id:
+        cached = _loaded[path] = (model_id, dm.load(spark, path))
+    return cached[1]
+
+
 def current_detector(spark: SparkSession, paths: list[str], settings: ForestSettings, train) -> tuple[dm.Detector, str]:
     """Load the detector saved for these inputs, or call ``train(path)`` to fit and save one.
-
-    A detector loaded before is reused while the saved model id at its path is unchanged.
     """
     path = model_path(spark, paths, settings)
     try:
-        model_id = dm.saved_model_id(spark, path)
+        return newest_detector(spark, path), path
     except dm.ModelNotFound:
         train(path)
-        model_id = dm.saved_model_id(spark, path)
-    cached = _loaded.get(path)
-    if cached is not None and cached[0] == model_id:
-        return cached[1], path
-    detector = dm.load(spark, path)
-    _loaded[path] = (model_id, detector)
-    return detector, path
+        return newest_detector(spark, path), path

@@ -9,31 +9,26 @@ from thermograph.detector import model as dm
 from thermograph.operators import messages as msg
 from thermograph.operators.resolve import has_valid_key, keep_latest
 from thermograph.schema import KEY
-from thermograph.sources.results_store import QUARANTINE_COLUMNS, RECORD_SCHEMA, STORE_COLUMNS, with_event_date
+from thermograph.sources.results_store import RECORD_SCHEMA, STORE_COLUMNS, with_event_date
 
 # A log position packs into one write-order number: partition in the high bits, offset in
 # the low 40 bits, so that for equal record times the larger partition, then the larger
 # offset, is the later write.
 OFFSET_BITS = 40
+#: Readings from the log replace any others in the store.
+LOG_PRIORITY = 1
 
 
 def log_write_seq(partition: Column, offset: Column) -> Column:
     return F.shiftleft(partition.cast("long"), OFFSET_BITS).bitwiseOR(offset)
 
 
-def log_partition(seq: Column) -> Column:
-    return F.shiftright(seq, OFFSET_BITS).cast("int")
-
-
-def log_offset(seq: Column) -> Column:
-    return seq.bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))
-
-
 def label_records(log: DataFrame, detector: dm.Detector) -> DataFrame:
     """Every record of a message log, batch or stream, as one row for the results store.
 
     A record that forms a key becomes a labelled write whose order is the record time and log
-    position; any other one keeps its raw payload, with a reason. The log is read once.
+    position; any other one keeps its raw payload, with a reason. The log is read once. As the source
+    of truth, it replaces what was stored otherwise, whatever the times.
     """
     decoded = msg.decode(log).withColumn("reason", msg.rejection_reason())
     labelled = with_event_date(
@@ -44,7 +39,10 @@ def label_records(log: DataFrame, detector: dm.Detector) -> DataFrame:
     accepted = F.col("reason").isNull()
     return labelled.select(
         *[F.when(accepted, F.col(c)).alias(c) for c in STORE_COLUMNS],
-        *[F.when(~accepted, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS],
+        F.when(accepted, F.lit(LOG_PRIORITY)).alias("priority"),
+        "partition",
+        "offset",
+        *[F.when(~accepted, F.col(c)).alias(c) for c in ("value", "reason")],
         F.when(accepted, "accepted").otherwise("rejected").alias("status"),
     ).select(*RECORD_SCHEMA.names)
 

@@ -148,10 +148,10 @@ def label_drift_report(spark: SparkSession, tables_dir: str, model_path: str | N
 
 def relabel_store(store: ResultsStore, detector: dm.Detector) -> DataFrame:
     """Append a new label for every current reading of the store as a later write; return the table."""
-    stored = store.history()
-    last = stored.agg(F.max("ingest_ts").alias("ts"), F.max("ingest_seq").alias("seq")).first()
+    stored = store.accepted()
+    last = stored.agg(F.max("ingest_ts").alias("ts"), F.max("ingest_seq").alias("seq"), F.max("priority").alias("priority")).first()
     if last["ts"] is not None:
-        store.append(lab.relabel_writes(store.current(), detector, last["ts"], int(last["seq"] or 0)))
+        store.append(lab.relabel_writes(store.current(), detector, last["ts"], int(last["seq"] or 0)), last["priority"] or 0)
     return store.current()
 
 

@@ -10,13 +10,6 @@ from thermograph.schema import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 
 RECORD_KEY = ["partition", "offset"]
 
-# Streams do not deduplicate by default: a log landed twice, or replayed out of order, may
-# hold a record far behind the newest record time, and a watermark would drop it as late.
-# Repeated records give identical label writes, which resolution collapses, and readers that
-# list records by position deduplicate on read. A horizon (for example "7 days") can be set
-# for logs known to be in record-time order, bounding the deduplication state.
-DEFAULT_DEDUP_HORIZON = None
-
 
 class SchemaMismatch(ValueError):
     """The log's columns or types differ from the declared message schema."""
@@ -86,15 +79,3 @@ def read_message_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.options(**opts).load(_file_source_path(source)).select(*MESSAGE_COLUMNS)
-
-
-def unique_stream_records(stream: DataFrame, horizon: str | None = DEFAULT_DEDUP_HORIZON) -> DataFrame:
-    """Drop re-delivered copies of a record from a stream, within ``horizon`` of record time.
-
-    State is kept per record position for the horizon, so it stays bounded; records older
-    than the watermark are dropped, so only use it for logs in record-time order.
-    ``horizon=None`` (the default) passes the stream through unchanged.
-    """
-    if horizon is None:
-        return stream
-    return stream.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)

@@ -9,13 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from thermograph.plans import dashboard
 from thermograph.plans.training import train, trained_model
 from thermograph.schema import MESSAGE_COLUMNS
 from thermograph.session import new_work_dir
-from thermograph.sources.message_log import read_message_stream, unique_records, unique_stream_records
+from thermograph.sources.message_log import read_message_stream, unique_records
 from thermograph.sources.results_store import ResultsStore
 from thermograph.sources.tables import table_path
 from thermograph.streaming import labelling as sl
@@ -31,7 +30,7 @@ def read_message_stream_job(spark: SparkSession, tables_dir: str, work_dir: str
     sink back keeps each log position once, however often the log repeats it.
     """
     work = work_dir or new_work_dir(spark, "message-stream")
-    stream = unique_stream_records(read_message_stream(spark, table_path(tables_dir, LOG_TABLE)))
+    stream = read_message_stream(spark, table_path(tables_dir, LOG_TABLE))
     out = os.path.join(work, "records")
     q = (
         stream.select(*MESSAGE_COLUMNS)
@@ -94,12 +93,6 @@ def live_dashboard(
     paths = sl.StreamPaths(os.path.join(work, "results"), checkpoint or os.path.join(work, "checkpoint"))
     store = ResultsStore(spark, paths.store)
     if not store.exists():
-        store.append(before_any_record(dashboard.history(spark, tables_dir)))
+        store.append(dashboard.history(spark, tables_dir))
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
     return dashboard.query_store(store, dashboard.request(**options))
-
-
-def before_any_record(history: DataFrame) -> DataFrame:
-    """Earlier writes, in their order, dated a century back so that every log record replaces them."""
-    century = 100 * 365 * 86_400_000_000
-    return history.withColumn("ingest_ts", F.timestamp_micros(F.unix_micros("ingest_ts") - F.lit(century)))

@@ -3,9 +3,11 @@
 One streaming query reads each record once, decodes and labels it (a native predicate, no Python
 worker) and adds each micro-batch to the results store as one write, rejected records included.
 The write carries the stream's id and the number of the micro-batch, so a batch that is repeated
-after a restart from the checkpoint is not stored twice. Late readings are stored under their own
-timestamp and no watermark drops anything. A record landed twice gives two identical writes, which
-resolution on read collapses; listings by log position deduplicate on read.
+after a restart from the checkpoint is not stored twice. Next to it, the store keeps the log positions
+taken in so far as ranges, so a record that is landed again, however late, is not stored again. Late
+readings are stored under their own timestamp and no watermark drops anything.
+
+Each micro-batch is labelled by the detector saved last, so a new one takes over without a restart.
 """
 
 from __future__ import annotations
@@ -15,12 +17,13 @@ import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermograph.detector import model as dm
+from thermograph.detector.registry import newest_detector
 from thermograph.operators import labelling as lab
-from thermograph.sources.message_log import DEFAULT_DEDUP_HORIZON, read_message_stream, unique_records, unique_stream_records
+from thermograph.operators.offset_ranges import RANGE_SCHEMA, add_to_ranges, unseen
+from thermograph.sources.message_log import read_message_stream
+from thermograph.schema import RESULT_COLUMNS
 from thermograph.sources.results_store import ResultsStore
 
 
@@ -45,19 +48,20 @@ def start_labelling(
     source_options: dict[str, str] | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = DEFAULT_DEDUP_HORIZON,
 ) -> list[StreamingQuery]:
     """Start the labelling query; fails if no detector is saved at ``model_path``."""
-    detector = dm.load(spark, model_path)
-    raw = read_message_stream(spark, source, fmt, source_options, max_files_per_trigger)
-    records = unique_stream_records(raw, dedup_horizon)
+    newest_detector(spark, model_path)
+    records = read_message_stream(spark, source, fmt, source_options, max_files_per_trigger)
     store = ResultsStore(spark, paths.store).setup()
 
     def add(batch: DataFrame, number: int) -> None:
         stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        store.write(batch, f"{stream}-{number}")
+        name, seen = f"{stream}-{number}", store.offset_ranges(f"{stream}-{number - 1}", RANGE_SCHEMA)
+        if not store.has_write(name):
+            store.write(unseen(lab.label_records(batch, newest_detector(spark, model_path)), seen), name)
+        store.save_offset_ranges(name, lambda stored: add_to_ranges(seen, stored))
 
-    w = lab.label_records(records, detector).writeStream.foreachBatch(add).option("checkpointLocation", paths.checkpoint)
+    w = records.writeStream.foreachBatch(add).option("checkpointLocation", paths.checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
     return [w.start()]
 
@@ -75,17 +79,8 @@ def stop_all(queries: list[StreamingQuery]) -> None:
 
 
 def appended_with_position(store: ResultsStore) -> DataFrame:
-    """Stored rows with the log position each one came from, each position once."""
-    return unique_records(
-        store.history().select(
-            lab.log_partition(F.col("ingest_seq")).alias("partition"),
-            lab.log_offset(F.col("ingest_seq")).alias("offset"),
-            "sensor_id",
-            "timestamp",
-            "temperature",
-            "is_anomaly",
-        )
-    )
+    """Stored readings with the log position each one came from."""
+    return store.accepted().where("partition IS NOT NULL").select("partition", "offset", *RESULT_COLUMNS)
 
 
 def run_with_interruption(
