@@ -101,6 +101,9 @@ def test_decode_never_fails(spark, bad):
         ('{"sensor_id": 123456789012345678901234567890, "timestamp": 0}', ("123456789012345678901234567890", None, 0.0)),
         ('{"note": "\\"sensor_id\\": 5, \\\\", "sensor_id": "7", "list": [1, {"a": [2.0]}, null, true]}', ("7", None, None)),
         ('{"sensor_id": "{\\"a\\": 1}", "temperature": "1.5", "timestamp": [1]}', ('{"a": 1}', None, None)),
+        ('{"sensor_id": "true", "temperature": 1}', ("true", 1.0, None)),
+        ('{"sensor_id": "[1]", "temperature": 1}', ("[1]", 1.0, None)),
+        ('{"sensor_id": [1], "temperature": 1}', (None, 1.0, None)),
         ('{"sensor_id": false, "temperature": true, "timestamp": null}', (None, None, None)),
     ],
 )
@@ -119,8 +122,8 @@ def test_long_payloads_and_broken_bytes(spark):
     assert found == {0: "5", 1: None, 2: None}
 
 
-def test_each_record_is_parsed_once(spark):
+def test_each_record_is_parsed_once_or_twice(spark):
     log = spark.createDataFrame([], MESSAGE_SCHEMA)
     for job in (messages.decode_messages, messages.quarantine_rejected_messages, messages.ingest_quality_summary):
         plan = job(log)._jdf.queryExecution().optimizedPlan().toString()
-        assert plan.count("from_json(") == 1
+        assert plan.count("from_json(") == 2

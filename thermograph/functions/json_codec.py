@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
-_SCHEMA = "array<struct<sensor_id:variant,temperature:string,timestamp:string>>"
+_SCHEMA = "array<struct<sensor_id:string,temperature:string,timestamp:string>>"
+_SENSOR_WITH_KIND = "array<struct<sensor_id:variant>>"
 # A character that no exchanged text may hold, as Unicode reserves it for use inside a program.
 _MARK = "\uffff"
 # A number in the place of a value, after any strings, signs and words since the last one.
@@ -26,8 +27,9 @@ _NUMBER = (
 def decode_readings(value: Column) -> Column:
     """An array with one struct ``(sensor_id, temperature, timestamp)``, read from UTF-8 JSON bytes.
 
-    Take it apart with ``inline_outer`` where several fields or filters use the result: the payload is
-    then parsed once per record.
+    Take it apart with ``inline_outer`` where several fields or filters use the result: a payload is
+    then parsed once, and a second time only if its ``sensor_id`` looks like an object, an array or a
+    truth value.
 
     Numbers are first turned into marked strings, so that one strict parse tells them from strings and
     keeps their text. An end mark behind the payload shows that nothing in it closed the array early.
@@ -39,17 +41,23 @@ def decode_readings(value: Column) -> Column:
     def number(token: Column) -> Column:
         return F.when(token.startswith(_MARK), F.substr(token, F.lit(2)).try_cast("double"))
 
-    def fields(elements: Column) -> Column:
+    def fields(payload: Column) -> Column:
+        elements = payload["elements"]
         complete = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["temperature"] == _MARK)
         read = F.when(complete, F.get(elements, F.lit(0)))
-        sensor = F.when(F.schema_of_variant(read["sensor_id"]) == "STRING", read["sensor_id"].cast("string"))
+        sensor = read["sensor_id"]
+        exact = F.get(F.from_json(payload["text"], _SENSOR_WITH_KIND, _JSON_OPTIONS), F.lit(0))["sensor_id"]
+        is_text = ~sensor.rlike(r"^(?:[\[{]|true$|false$)") | (F.schema_of_variant(exact) == "STRING")
         return F.struct(
-            F.when(sensor.startswith(_MARK), F.substr(sensor, F.lit(2))).otherwise(sensor).alias("sensor_id"),
+            F.when(~is_text, None).when(sensor.startswith(_MARK), F.substr(sensor, F.lit(2))).otherwise(sensor).alias("sensor_id"),
             number(read["temperature"]).alias("temperature"),
             number(read["timestamp"]).alias("timestamp"),
         )
 
-    return F.transform(F.array(F.from_json(whole, _SCHEMA, _JSON_OPTIONS)), fields)
+    def parsed(text: Column) -> Column:
+        return F.struct(text.alias("text"), F.from_json(text, _SCHEMA, _JSON_OPTIONS).alias("elements"))
+
+    return F.transform(F.transform(F.array(whole), parsed), fields)
 
 
 def decode_reading(value: Column) -> Column:
