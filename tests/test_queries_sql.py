@@ -2,7 +2,7 @@
 
 import pytest
 
-from thermograph.plans import dashboard, ingest, training, views
+from thermograph.plans import dashboard, ingest, training, upkeep, views
 from tests.support import assert_same_rows, duck
 
 CASES = [
@@ -34,6 +34,8 @@ CASES = [
     (dashboard.sensor_daily_summary, dashboard.SENSOR_DAILY_SUMMARY_SQL),
     (dashboard.sensor_anomaly_rate, dashboard.SENSOR_ANOMALY_RATE_SQL),
     (dashboard.anomaly_episodes_job, dashboard.ANOMALY_EPISODES_SQL),
+    (upkeep.nightly_store_upkeep, upkeep.DAILY_SUMMARIES_SQL),
+    (upkeep.sensor_silences, upkeep.SENSOR_SILENCES_SQL),
     (views.validate_view_requests, views.VALIDATED_REQUESTS_SQL),
     (views.answer_saved_views, views.SAVED_VIEW_ANSWERS_SQL),
 ]

@@ -9,13 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from thermograph.detector import model as dm
 from thermograph.plans import dashboard
-from thermograph.plans.training import train, trained_model
-from thermograph.schema import MESSAGE_COLUMNS
+from thermograph.plans.training import fit_detector_on_readings, train, trained_model
+from thermograph.schema import MESSAGE_COLUMNS, RESULT_COLUMNS
 from thermograph.session import new_work_dir
-from thermograph.sources.message_log import read_message_stream, unique_records
-from thermograph.sources.results_store import ResultsStore
+from thermograph.sources.message_log import read_log, read_message_stream, unique_records
+from thermograph.sources.results_store import ResultsStore, latest_writes
 from thermograph.sources.tables import table_path
 from thermograph.streaming import labelling as sl
 
@@ -96,3 +98,34 @@ def live_dashboard(
         store.append(dashboard.history(spark, tables_dir))
     sl.await_all(sl.start_labelling(spark, table_path(tables_dir, LOG_TABLE), model, paths))
     return dashboard.query_store(store, dashboard.request(**options))
+
+
+def swap_detector_midstream(
+    spark: SparkSession,
+    tables_dir: str,
+    work_dir: str | None = None,
+    checkpoint: str | None = None,
+    swap_time: str = "2025-03-01T00:00:00Z",
+) -> DataFrame:
+    """Save a new detector while the labelling stream runs; the readings it gets from then on have its labels.
+
+    The log is landed in the order of record time: once everything before ``swap_time`` is stored, the
+    detector fitted on the stored readings replaces the first one. ``detector`` tells which of the two
+    labelled a reading.
+    """
+    work = work_dir or new_work_dir(spark, "swap")
+    landing, model = os.path.join(work, "landing"), os.path.join(work, "model")
+    paths = sl.StreamPaths(os.path.join(work, "results"), checkpoint or os.path.join(work, "checkpoint"))
+    log, late = read_log(spark, table_path(tables_dir, LOG_TABLE)), F.col("timestamp") >= F.lit(swap_time).cast("timestamp")
+    dm.save(dm.load(spark, trained_model(spark, tables_dir)), spark, model)
+    log.where(~late).write.parquet(landing)
+    queries = sl.start_labelling(spark, landing, model, paths, available_now=False)
+    try:
+        sl.drain(queries)
+        fit_detector_on_readings(spark, tables_dir, model)
+        log.where(late).write.mode("append").parquet(landing)
+        sl.drain(queries)
+    finally:
+        sl.stop_all(queries)
+    detector = F.when(F.col("ingest_ts") < F.lit(swap_time).cast("timestamp"), 1).otherwise(2)
+    return latest_writes(ResultsStore(spark, paths.store).accepted()).select(*RESULT_COLUMNS, detector.alias("detector"))

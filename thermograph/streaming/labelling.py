@@ -73,6 +73,12 @@ def await_all(queries: list[StreamingQuery], timeout_s: float | None = None) ->
             raise RuntimeError(f"streaming query {q.name or q.id} failed") from q.exception()
 
 
+def drain(queries: list[StreamingQuery]) -> None:
+    """Wait until running queries have stored all that was landed before; fails if one of them did."""
+    for q in queries:
+        q.processAllAvailable()
+
+
 def stop_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.stop()
