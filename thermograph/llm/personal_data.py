@@ -74,7 +74,8 @@ def form_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of all data found by its form, by start and then in the order of kinds."""
     spans = [(a, b, 0) for a, b in emails(text)]
     for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") for p in m[0].split(".")]
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in parts):
             spans.append((*m.span(), 1))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12:
