@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -159,6 +160,21 @@ def test_toxicity_on_held_out_documents(spark, tables):
     assert [reader.restore(t) for t in ("1d10t", "i d i o t", "stuuupid m0r0n", "4 idiot")] == ["idiot", "idiot", "stupid moron", "4 idiot"]
 
 
+def test_endless_strings_take_little_time():
+    """Letters, digits and signs without an end are made up for this test, as are the disguised words."""
+    letters = toxicity._log_probabilities(9 * toxicity._triples("you stupid idiot moron are an idiot"))
+    reader = toxicity.Reader(letters)
+    assert reader.restore("id" + 38 * "i" + "ot") == "idiot"
+    assert "idiot" in reader.restore(" ".join("you are an idiot you stupid moron".replace(" ", "")))
+    started = time.monotonic()
+    n = 100_000
+    for text in ("ab" * n, "a" + "1" * n, "1" * n, "a1" * n, "a " * n, "@" * n, "+" * n, "0" * n + ".0.0.1", "1-" * n, "+1" + " " * n, "a@" * n, "." * n):
+        reader.restore(text)
+        personal_data.form_spans(text)
+    assert time.monotonic() - started < 60
+    assert personal_data.form_spans("0" * n + ".0.0.1") == [(0, n + 6, "ip")]
+
+
 def test_likelihood_counts_words_and_prefers_prose(spark):
     texts = [(i, "the cat sat on the mat") for i in range(30)] + [(30, None), (31, "mat cat the on sat the"), (32, "zz")]
     docs = documents(spark, texts).selectExpr("doc_id", "text", "doc_id >= 30 AS held_out")

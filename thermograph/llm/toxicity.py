@@ -33,8 +33,12 @@ LOOKALIKES = {
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "*": "aeiou",
 }
 _SPACED = re.compile(r"(?<![^\W_])[a-z](?:[ ._*-][a-z]){2,}(?![^\W_])")
-_MIXED = re.compile(r"(?<![^\s])[a-z0-9@$!|+*]*(?:[a-z][0-9@$!|+*]+[a-z]|[0-9@$!|]+[a-z]{2})[a-z0-9@$!|+*]*(?![0-9])")
-_REPEATED = re.compile(r"[a-z]*([a-z])\1\1[a-z]*")
+# Runs are tried from their starts only, so that long ones take no more than a few passes.
+_MIXED = re.compile(r"(?<![^\s])[a-z0-9@$!|+*]*(?:[a-z][0-9@$!|+*]++[a-z]|(?<![0-9@$!|])[0-9@$!|]++[a-z]{2})[a-z0-9@$!|+*]*(?![0-9])")
+_REPEATED = re.compile(r"(?<![a-z])[a-z]*([a-z])\1\1[a-z]*")
+_LONG_REPEAT = re.compile(r"([a-z])(\1{2})\1+")
+#: A longer string may hold several words. It is read in blocks of so many signs, each from the best reading so far.
+WORD_SIGNS = 40
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -83,18 +87,23 @@ def _letter_model(docs: DataFrame) -> np.ndarray:
     """Log probabilities [before last, last, next] of letters (1 to 26) and word ends (0), from all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(27**3, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                codes = _CODES[np.frombuffer((text.as_py() or "").encode("utf-8", "surrogatepass"), np.uint8)]
-                codes = np.concatenate(([0, 0], codes, [0]))
-                total += np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:], minlength=27**3)
+        total = sum((_triples(text.as_py() or "") for batch in batches for text in batch.column(0)), np.zeros(27**3, np.int64))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(27**3)), pa.array(total)], ["cell", "n"])
 
     rows = docs.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.full(27**3, 0.1)
-    counts[rows.cell] += rows.n
-    counts = counts.reshape(27, 27, 27)
+    counts = np.zeros(27**3)
+    counts[rows.cell] = rows.n
+    return _log_probabilities(counts)
+
+
+def _triples(text: str) -> np.ndarray:
+    codes = _CODES[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
+    codes = np.concatenate(([0, 0], codes, [0]))
+    return np.bincount(codes[:-2] * 729 + codes[1:-1] * 27 + codes[2:], minlength=27**3)
+
+
+def _log_probabilities(counts: np.ndarray) -> np.ndarray:
+    counts = (counts + 0.1).reshape(27, 27, 27)
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
@@ -108,19 +117,36 @@ class Reader:
     def restore(self, text: str) -> str:
         text = text.lower()
         for pattern in (_SPACED, _MIXED, _REPEATED):
-            text = pattern.sub(lambda m: self._decode(m[0]), text)
+            text = pattern.sub(lambda m: self._read(m[0]), text)
         return text
 
+    def _read(self, written: str) -> str:
+        written = _LONG_REPEAT.sub(r"\1\2", written)
+        if len(written) <= WORD_SIGNS:
+            return self._decode(written)
+        words, context = [], (0, 0)
+        for at in range(0, len(written), WORD_SIGNS):
+            context, part = self._likeliest(written[at : at + WORD_SIGNS], context, several=True)
+            words.append(part)
+        return "".join(words)
+
     def _best_reading(self, written: str) -> str:
-        """The likeliest word behind the signs; a long string is no disguised word and stays."""
-        if len(written) > 40:
-            return written
-        best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+        return self._likeliest(written, (0, 0), several=False)[1]
+
+    def _likeliest(self, written: str, context: tuple[int, int], several: bool) -> tuple[tuple[int, int], str]:
+        """The likeliest letters behind the signs after two earlier ones, and the last two of them.
+
+        With ``several``, a word may end at a space or sign between letters; else the signs are one word.
+        """
+        best: dict[tuple[int, int], tuple[float, str]] = {context: (0.0, "")}
         for k, sign in enumerate(written):
             options = [(c, -1.0) for c in LOOKALIKES.get(sign, "")] or ([(sign, 0.0)] if "a" <= sign <= "z" else [])
             skip = 0.0 if sign in " ._-" else -0.5 if k and written[k - 1] == sign else -9.0
             after: dict[tuple[int, int], tuple[float, str]] = {}
             for (a, b), (cost, word) in best.items():
+                if several and skip == 0.0:
+                    end = (cost + self._letters[a][b][0], word + " ")
+                    after[b, 0] = max(after.get((b, 0), (-np.inf, "")), end)
                 if word or skip == 0.0:
                     after[a, b] = max(after.get((a, b), (-np.inf, "")), (cost + skip, word))
                 for letter, channel in options:
@@ -128,7 +154,9 @@ class Reader:
                     new = (cost + channel + self._letters[a][b][c], word + letter)
                     after[b, c] = max(after.get((b, c), (-np.inf, "")), new)
             best = after or best
-        return max((cost + self._letters[a][b][0], word) for (a, b), (cost, word) in best.items())[1]
+        whole = 0.0 if several else 1.0
+        _, word, last = max((cost + whole * self._letters[a][b][0], word, (a, b)) for (a, b), (cost, word) in best.items())
+        return last, word
 
 
 def features(text: str) -> set[str]:
