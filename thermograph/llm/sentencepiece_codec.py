@@ -14,6 +14,7 @@ import re
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -29,8 +30,8 @@ _NORMAL, _UNKNOWN, _CONTROL, _USER_DEFINED, _UNUSED, _BYTE = range(1, 7)
 #: One document in so many is also encoded by the sentencepiece library.
 COMPARE_ONE_IN = 64
 TEXTS_AT_ONCE = 256
-#: Words whose ids a worker remembers.
-WORDS_KEPT = 300_000
+#: Bytes of words and ids that a worker remembers.
+BYTES_KEPT = 32 << 20
 
 
 def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
@@ -52,7 +53,7 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
     model = _read(model_file or default_model())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, original = WordEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+        encoder, original = _encoders(model)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -86,6 +87,12 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
     return encoded.select("doc_id", "token_ids").mapInArrow(run, f"doc_id {kind}, text string")
 
 
+@lru_cache(maxsize=1)
+def _encoders(model: bytes) -> tuple[WordEncoder, sentencepiece.SentencePieceProcessor]:
+    """The encoder and the library to compare it with, built once per worker, not once per task."""
+    return WordEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+
+
 def _read(path: str) -> bytes:
     with open(path, "rb") as f:
         return f.read()
@@ -175,6 +182,7 @@ class WordEncoder:
         self._normalizer, self._tokenizer.normalizer = self._tokenizer.normalizer, normalizers.Sequence([])
         self._by_word = not any(MARK in piece.lstrip(MARK) for piece in self._tokenizer.get_vocab())
         self._ids: dict[str, bytes] = {}
+        self._bytes = 0
 
     def _words(self, text: str) -> list[str]:
         text = self._normalizer.normalize_str(text)
@@ -187,9 +195,12 @@ class WordEncoder:
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         split = [self._words(t) if t else [] for t in texts]
-        if len(self._ids) > WORDS_KEPT:
+        if self._bytes > BYTES_KEPT:
             self._ids.clear()
+            self._bytes = 0
         new = list(set(chain.from_iterable(split)).difference(self._ids))
         found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self._ids.update((word, np.array(e.ids, np.int32).tobytes()) for word, e in zip(new, found, strict=True))
+        # A word and its ids take about 100 bytes besides their own.
+        self._bytes += sum(100 + len(word) + len(self._ids[word]) for word in new)
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), np.int32) for words in split]
