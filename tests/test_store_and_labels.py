@@ -237,3 +237,16 @@ def test_report_logs_each_returned_anomaly_once(spark, sf001, scratch):
     assert lines.count() == found.count() > 0
     logged = lines.select(F.from_json("value", "sensor_id string, temperature double, timestamp double").alias("r")).select("r.*")
     assert spark_rows(logged) == spark_rows(found.select("sensor_id", "temperature", "timestamp"))
+
+
+def test_requests_for_one_sensor_skip_row_groups_without_it(spark, scratch):
+    store = ResultsStore(spark, f"{scratch}/store").setup()
+    for part in range(3):
+        # Ids whose order says nothing about the write they are in, and too many for a dictionary.
+        ids = spark.range(part * 30_000, (part + 1) * 30_000, 1, 1).select(F.col("id").alias("ingest_seq"), F.sha2(F.col("id").cast("string"), 256).alias("sensor_id"))
+        store.append(ids.selectExpr("*", "1.0D AS timestamp", "2.0D AS temperature", "false AS is_anomaly", "timestamp'2025-01-01' AS ingest_ts"))
+    wanted = spark.range(40_000, 40_001).select(F.sha2(F.col("id").cast("string"), 256)).first()[0]
+    found = store.history().where(F.col("sensor_id") == wanted)
+    assert [r.ingest_seq for r in found.collect()] == [40_000]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 30_000

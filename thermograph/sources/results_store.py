@@ -51,6 +51,8 @@ RECORD_SCHEMA = T.StructType(
 SUMMARY_COLUMNS = ["event_date", "new_writes", "readings", "anomalies", "first_time", "last_time"]
 _PART_SCHEMA = """status string, write string, event_date date, new_writes long, readings long, anomalies long,
     first_time timestamp, last_time timestamp"""
+# A request for one sensor then skips row groups without it, however its id sorts among the others.
+_FILE_OPTIONS = {"parquet.bloom.filter.enabled#sensor_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 _MERGED = "merged-"
 
@@ -126,7 +128,7 @@ class ResultsStore:
         name = name or uuid.uuid4().hex
         if not self.has_write(name):
             grouped = records.hint("rebalance", F.col("event_date"))
-            self._publish("writes", f"write={name}", grouped.write.partitionBy("status", "event_date").parquet)
+            self._publish("writes", f"write={name}", grouped.write.options(**_FILE_OPTIONS).partitionBy("status", "event_date").parquet)
 
     def append(self, writes: DataFrame, priority: int = 0) -> None:
         """Append label writes as they are; rows without a valid key are not stored.
@@ -242,7 +244,7 @@ class ResultsStore:
         order = ["status", "event_date", "sensor_id", "timestamp"]
         merged = latest_writes(rows).unionByName(rejected).repartitionByRange(*order).sortWithinPartitions(*order)
         name = f"{_MERGED}{uuid.uuid4().hex}"
-        self._publish("writes", f"write={name}", merged.write.partitionBy("status", "event_date").parquet)
+        self._publish("writes", f"write={name}", merged.write.options(**_FILE_OPTIONS).partitionBy("status", "event_date").parquet)
 
         made = self._records("accepted", [], [name])
         parts = self._summarise(made, counts).withColumns({"status": F.lit("accepted"), "write": F.lit(name)})
