@@ -51,6 +51,8 @@ def _bucket_table(spark: SparkSession, forest: Forest) -> DataFrame:
 
 def bucketize(df: DataFrame, forest: Forest, value_col: str = "temperature") -> DataFrame:
     """Add ``_bucket``: the forest bucket of a finite value, null otherwise."""
+    if forest.n_buckets == 1:  # all training values were equal; Bucketizer needs a split
+        return df.withColumn("_bucket", F.when(is_finite(F.col(value_col)), 0.0))
     splits = [-math.inf, *forest.bounds.tolist(), math.inf]
     staged = df.withColumn("_finite", finite_or_null(F.col(value_col)))
     return Bucketizer(splits=splits, inputCol="_finite", outputCol="_bucket", handleInvalid="keep").transform(staged).drop("_finite")

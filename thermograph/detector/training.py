@@ -28,6 +28,6 @@ def keyed_samples(training: DataFrame) -> DataFrame:
     return copies.select(key.alias("row_key"), "sample_id", "origin", "temperature")
 
 
-def keyed_readings(latest: DataFrame) -> DataFrame:
-    """Resolved readings with a finite temperature, keyed by the winning write's ``ingest_seq``."""
-    return valid_rows(latest).select(F.col("ingest_seq").cast("string").alias("row_key"), "temperature")
+def keyed_readings(latest: DataFrame, *others: str) -> DataFrame:
+    """Resolved readings with a finite temperature, keyed by the winning write's ``ingest_seq``; ``others`` are kept."""
+    return valid_rows(latest).select(*others, F.col("ingest_seq").cast("string").alias("row_key"), "temperature")

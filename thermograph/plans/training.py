@@ -8,18 +8,21 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.detector import registry
 from thermograph.detector.forest import Forest, ForestSettings, draw_subsamples, fit_forest, valid_rows
+from thermograph.detector.grouped import fit_detectors, label_by_group
 from thermograph.detector.registry import current_detector
 from thermograph.detector.training import assemble_training_set, keyed_readings, keyed_samples
+from thermograph.functions.time import MICROS_PER_DAY
 from thermograph.functions.values import finite_or_null
-from thermograph.operators.resolve import latest_by_key
+from thermograph.operators.resolve import has_valid_key, keep_latest, latest_by_key
 from thermograph.plans.dashboard import history, results
-from thermograph.session import new_work_dir
+from thermograph.schema import KEY
+from thermograph.session import checkpoint_root, new_work_dir
 from thermograph.sources.tables import load, table_path
 
 SETTINGS = ForestSettings()
@@ -150,18 +153,55 @@ def evaluate_detector(spark: SparkSession, tables_dir: str, settings: ForestSett
     Rows of one ``sample_id`` share a fold. The flagged share per origin is logged.
     """
     fold = F.pmod(F.xxhash64("sample_id"), F.lit(FOLDS)).cast("int")
-    samples = valid_rows(training_set(spark, tables_dir)).withColumn("fold", fold)
-    label = F.lit(None).cast("boolean")
-    for k in range(FOLDS):
-        others = samples.where(F.col("fold") != k)
-        detector = dm.fit_detector(others, fit_forest(keyed_samples(others), settings))
-        label = F.when(F.col("fold") == k, dm.label_expr(F.col("temperature"), detector.flagged_ranges())).otherwise(label)
-    judged = samples.select("sample_id", "origin", "temperature", "fold", label.alias("is_anomaly"))
+    samples = keyed_samples(training_set(spark, tables_dir)).withColumn("fold", fold)
+    others = F.filter(F.sequence(F.lit(0), F.lit(FOLDS - 1)), lambda k: k != F.col("fold"))
+    detectors = fit_detectors(samples.select(F.explode(others).alias("fold"), "row_key", "temperature"), "fold", settings)
+    judged = label_by_group(samples, detectors, "fold").select("sample_id", "origin", "temperature", "fold", "is_anomaly")
     for row in flagged_shares(judged).collect():
         log.info("%s samples flagged: %.4f", row["origin"], row["flagged_share"])
     return judged
 
 
+def detector_per_sensor(spark: SparkSession, tables_dir: str, model_path: str | None = None, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """Label each sensor's current readings by a detector fitted on that sensor alone.
+
+    What is normal in a cold room differs from what is normal beside an oven. The detectors, one row
+    per exact sensor id, are written to ``model_path``, which must not exist yet, and read from there.
+    """
+    path = model_path or new_work_dir(spark, "sensor-detectors")
+    latest = latest_by_key(history(spark, tables_dir))
+    fit_detectors(keyed_readings(latest, "sensor_id"), "sensor_id", settings).write.parquet(path)
+    labelled = label_by_group(latest.drop("is_anomaly"), spark.read.parquet(path), "sensor_id")
+    return labelled.select("sensor_id", "timestamp", "temperature", "is_anomaly")
+
+
+def backtest_nightly_retraining(spark: SparkSession, tables_dir: str, settings: ForestSettings = SETTINGS) -> DataFrame:
+    """What a detector refitted every night on the table so far would have flagged the next day.
+
+    One row per UTC day with writes: ``write_date``, ``trained_on`` (finite temperatures stored when
+    the day began), ``readings`` (keys written that day) and ``anomalies`` among them, null where there
+    were fewer than two temperatures to learn from. A write trains the nights from the next day until
+    the day on which its key is written again. No saved detector is touched.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ingest_ts") / MICROS_PER_DAY).cast("int"))
+    writes = history(spark, tables_dir).where(has_valid_key()).withColumn("write_date", day)
+    daily = keep_latest(writes, [*KEY, "write_date"], [F.col("ingest_ts").desc(), F.col("ingest_seq").desc()])
+    replaced = F.lead("write_date").over(Window.partitionBy(*KEY).orderBy("write_date"))
+    checkpoint_root(spark)
+    daily = daily.select("write_date", replaced.alias("replaced_on"), "ingest_seq", "temperature").checkpoint()
+    days = daily.select("write_date").distinct().agg(F.sort_array(F.collect_list("write_date")).alias("days"))  # one row, a date a day
+    stored = lambda d: (d > F.col("write_date")) & (F.col("replaced_on").isNull() | (d <= F.col("replaced_on")))
+    nights = daily.crossJoin(F.broadcast(days)).withColumn("night", F.explode(F.filter("days", stored)))
+    detectors = fit_detectors(keyed_readings(nights, "night"), "night", settings).withColumnRenamed("night", "write_date").checkpoint()
+    flagged = label_by_group(daily, detectors, "write_date").groupBy("write_date").agg(
+        F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies")
+    )
+    trained_on = F.coalesce("n", F.lit(0).cast("long"))
+    return flagged.join(detectors, "write_date", "left").select(
+        "write_date", trained_on.alias("trained_on"), "readings", F.when(trained_on >= 2, F.col("anomalies")).alias("anomalies")
+    )
+
+
 def flagged_shares(judged: DataFrame) -> DataFrame:
     """The share of rows labelled anomalous, per ``origin``."""
     return judged.groupBy("origin").agg(F.avg(F.col("is_anomaly").cast("int")).alias("flagged_share"))
