@@ -11,21 +11,27 @@ scored in slices, and only their counts per score come together again.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from thermograph.detector import model
 from thermograph.detector.forest import Forest, ForestSettings, height_limit, split_fraction
 from thermograph.detector.model import flagged_ranges, interpolated_quantile
 from thermograph.functions.values import is_finite
 from thermograph.session import checkpoint_root
 
+# As for growing single forests, executors need not have this package installed.
+for _module in (sys.modules[__name__], model):
+    cloudpickle.register_pickle_by_value(_module)
+
 #: Rows of one group that one task takes whole; larger groups are scored in slices of this size.
 WHOLE_GROUP = 50_000
 _STEPS = "bounds array<double>, scores array<double>"
@@ -56,7 +62,8 @@ def fit_detectors(rows: DataFrame, group: str, settings: ForestSettings = Forest
     kind = rows.schema[group].dataType.simpleString()
     rows = rows.where(F.col(group).isNotNull()).select(F.col(group).alias("grp"), "row_key", "temperature").checkpoint()
     sized = rows.join(rows.groupBy("grp").agg(F.count("*").alias("n")), "grp")
-    drawn = sized.select("grp", "n", "temperature", _draws(settings).alias("draws"))
+    # Exploding an array of one keeps the filter below from working out the draws a second time.
+    drawn = sized.select("grp", "n", "temperature", F.explode(F.array(_draws(settings))).alias("draws"))
     needed = drawn.where((F.col("n") <= whole_group) | (F.size("draws") > 0))
     fitted = needed.groupBy("grp").applyInArrow(_fitter(settings, whole_group), f"grp {kind}, {_DETECTOR}, {_STEPS}").checkpoint()
     whole = fitted.where(F.col("n") <= whole_group).select("grp", "n", "threshold", "ranges")
@@ -80,11 +87,9 @@ def _draws(settings: ForestSettings) -> Column:
     n, most = F.col("n"), settings.max_samples
     share = (2.0 * most + 32.0) / n
     cut = F.when(share < 1.0, (share * float(1 << 62)).cast("long") * 2).otherwise(F.lit((1 << 63) - 1))
-    ranks = F.transform(
-        F.sequence(F.lit(0), F.lit(settings.n_trees - 1)),
-        lambda i: F.struct(i.alias("tree"), F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), i, F.col("row_key")), 1).alias("rank")),
-    )
-    return F.when(n > most, F.filter(ranks, lambda r: r["rank"] <= cut))
+    rank = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), i, F.col("row_key")), 1)
+    trees = F.filter(F.sequence(F.lit(0), F.lit(settings.n_trees - 1)), lambda i: rank(i) <= cut)
+    return F.when(n > most, F.transform(trees, lambda i: F.struct(i.alias("tree"), rank(i).alias("rank"))))
 
 
 def _samples(table: pa.Table, n: int, settings: ForestSettings) -> np.ndarray:
@@ -102,16 +107,17 @@ def _samples(table: pa.Table, n: int, settings: ForestSettings) -> np.ndarray:
     return np.sort(value[order][starts[:-1, None] + np.arange(settings.max_samples)], axis=1)
 
 
-@lru_cache(maxsize=8)
-def _fractions(seed: int, n_trees: int, limit: int) -> np.ndarray:
-    return np.array([[split_fraction(seed, tree, node) for node in range(1 << limit)] for tree in range(n_trees)])
+def node_fractions(settings: ForestSettings) -> np.ndarray:
+    """Where each node of each tree splits the span of its rows: an array of trees by node ids."""
+    nodes = range(1 << height_limit(settings.max_samples))
+    return np.array([[split_fraction(settings.seed, tree, node) for node in nodes] for tree in range(settings.n_trees)])
 
 
-def grow_forest(samples: np.ndarray, seed: int) -> pd.DataFrame:
+def grow_forest(samples: np.ndarray, fractions: np.ndarray) -> pd.DataFrame:
     """The leaves of all trees, grown together level by level from each tree's sorted rows."""
     n_trees, psi = samples.shape
     limit = height_limit(psi)
-    fractions, x = _fractions(seed, n_trees, limit), samples.ravel()
+    x = samples.ravel()
     tree, node = np.arange(n_trees), np.ones(n_trees, np.int64)
     start, size = tree * psi, np.full(n_trees, psi)
     lo, hi = np.full(n_trees, -np.inf), np.full(n_trees, np.inf)
@@ -150,13 +156,15 @@ def _threshold(steps: Steps, scores: np.ndarray, counts: np.ndarray, contaminati
 
 
 def _fitter(settings: ForestSettings, whole_group: int) -> Callable[[pa.Table], pa.Table]:
+    fractions = node_fractions(settings)
+
     def fit(table: pa.Table) -> pa.Table:
         group, n = table.column("grp")[0], table.column("n")[0].as_py()
         schema = _schema(group.type, steps=True)
         if n < 2:
             return _row(schema, group, n, None, None, None, None)
         samples = _samples(table, n, settings)
-        forest = Forest(grow_forest(samples, settings.seed), samples.shape[1], n, settings)
+        forest = Forest(grow_forest(samples, fractions), samples.shape[1], n, settings)
         steps = Steps(forest.bounds, forest.scores)
         if n > whole_group:
             return _row(schema, group, n, None, None, steps.bounds, steps.scores)
