@@ -95,6 +95,23 @@ def test_mix_keeps_each_source_within_a_block_of_its_share(spark):
     assert sorted(source_mix.mix(docs).select("doc_id").toPandas().doc_id) == list(range(900))
 
 
+def test_mix_keeps_very_unequal_targets(spark):
+    docs = documents(spark, [(i, "t") for i in range(3000)], ["rare"] * 3 + ["common"] * 2997)
+    rows = source_mix.mix_order(docs, {"rare": 0.001, "common": 0.999}, block_documents=1).orderBy("mix_order").collect()
+    given = np.cumsum([r.source == "rare" for r in rows])
+    assert len(rows) == 3000 and np.abs(given - np.arange(1, 3001) / 1000).max() < 1
+    for weights in ({"rare": 0}, {"rare": 1, "common": 1e6}, {"rare": float("nan")}):
+        with pytest.raises(ValueError):
+            source_mix.mix_order(docs, weights)
+
+
+def test_mix_by_the_root_of_the_size(spark):
+    docs = documents(spark, [(i, "t") for i in range(1000)], ["big"] * 900 + ["small"] * 100)
+    rows = source_mix.mix_order(docs, block_documents=1, frame_blocks=20, size_power=0.5).orderBy("mix_order").collect()
+    given = np.cumsum([r.source == "small" for r in rows])
+    assert sorted(r.doc_id for r in rows) == list(range(1000)) and np.abs(given - np.arange(1, 1001) / 4)[:400].max() < 1
+
+
 def test_encoded_documents_keep_their_place_in_the_mix(spark, tmp_path):
     docs = documents(spark, [(i, prose(i, 5 + i)) for i in range(300)], itertools.cycle("aab"))
     mixed = source_mix.mix(docs)

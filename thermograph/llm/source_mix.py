@@ -1,7 +1,7 @@
 """Mixing sources to target weights with proportionate-fair schedules.
 
-Documents of a source form blocks. Blocks are dealt in frames, in which every source has as many
-turns as its weight asks for. Within a frame of ``L`` turns, block ``j`` of a source with ``q``
+Documents of a source form blocks. Blocks are dealt in frames, in which every source has exactly as
+many turns as its weight asks for, so no rounding adds up from frame to frame. Within a frame of ``L`` turns, block ``j`` of a source with ``q``
 blocks may start at turn ``floor(j * L / q)`` and must be placed before turn
 ``ceil((j + 1) * L / q)``; each turn goes to the released block with the earliest deadline. All
 blocks meet their deadlines, so at any turn a source is less than one block away from its share.
@@ -10,15 +10,19 @@ Frames start and end on whole blocks and are scheduled independently of each oth
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from thermograph.operators.ordering import with_position
 
 BLOCK_DOCUMENTS = 16
 FRAME_BLOCKS = 100
+#: Weights may have a ratio like 1 to 9999, but no finer one.
+LONGEST_FRAME = 10_000
 
 # The earliest deadline first, one turn after the other. ``quotas`` holds each source's blocks in
 # the frame and ``turns`` their sum; ``given`` counts the blocks a source has had.
@@ -39,8 +43,11 @@ aggregate(
 
 
 def mixed_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The order in which documents enter training when every source has the same weight."""
-    return mix_order(spark.read.parquet(f"{tables}/documents.parquet"))
+    """The order in which documents enter training, a source's share growing with the root of its size.
+
+    Large sources thus lead without drowning the small ones.
+    """
+    return mix_order(spark.read.parquet(f"{tables}/documents.parquet"), size_power=0.5)
 
 
 def mix_order(
@@ -48,24 +55,27 @@ def mix_order(
     weights: Mapping[str | None, float] | None = None,
     block_documents: int = BLOCK_DOCUMENTS,
     frame_blocks: int = FRAME_BLOCKS,
+    size_power: float = 0.0,
 ) -> DataFrame:
     """Each document's place in the mix: ``doc_id``, ``source``, ``frame``, ``turn``, ``mix_order``.
 
     ``weights`` maps sources to positive target weights; sources not named, or all without it,
-    weigh 1. A null source is a source of its own. In a frame of about ``frame_blocks`` turns a
-    source has a whole number of them, one at least. Each document is placed once; when a source
+    weigh 1. With a ``size_power`` instead, a source's target is its size to that power, in whole
+    shares of ``frame_blocks``, one at least. A null source is a source of its own. While all sources
+    last, each is at any turn less than one block away from its target share. Each document is placed once; when a source
     runs out, the others share its turns. Within a source the order is a hash of ``doc_id``.
     ``mix_order`` grows along the mix but may skip numbers. Rows that agree in ``doc_id`` and
     ``source`` have one place, and rows without ``doc_id`` come first in their source.
     """
-    if weights and min(weights.values()) <= 0:
-        raise ValueError("weights must be positive")
+    if weights and size_power:
+        raise ValueError("give weights or a size_power, not both")
+    whole, other = _whole_weights(weights or {})
     key = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), "source"))
     items = docs.select("doc_id", "source").distinct().withColumn("source_key", key)
     placed = with_position(
         items, ["source_key"], [F.xxhash64("doc_id"), F.col("doc_id")], ["doc_id", "source", "source_key"]
     ).withColumn("block", F.floor((F.col("position") - 1) / block_documents))
-    sources = _source_quotas(placed, weights or {}, frame_blocks)
+    sources = _source_quotas(placed, whole, other, frame_blocks, size_power)
     turns = _turns(sources).withColumnRenamed("source_key", "turn_source")
     order = (F.col("frame") * F.col("longest_frame") + F.col("turn")) * block_documents
     return (
@@ -83,15 +93,33 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> D
     return docs.join(order, same).orderBy("_mix_order").select(*(docs[c] for c in docs.columns))
 
 
-def _source_quotas(placed: DataFrame, weights: Mapping[str | None, float], frame_blocks: int) -> DataFrame:
+def _whole_weights(weights: Mapping[str | None, float]) -> tuple[dict[str | None, int], int]:
+    """The weights, and that of sources not named, as the smallest whole numbers of the same ratio."""
+    if weights and not 0 < min(weights.values()) <= max(weights.values()) < math.inf:
+        raise ValueError("weights must be positive and finite")
+    exact = {source: Fraction(w).limit_denominator(LONGEST_FRAME) for source, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    whole = {source: int(w * scale) for source, w in exact.items()}
+    shared = math.gcd(scale, *whole.values())
+    if sum(whole.values()) + scale > 2 * LONGEST_FRAME * shared or 0 in whole.values():
+        raise ValueError(f"the weights' ratio needs whole numbers beyond {LONGEST_FRAME}; round the weights")
+    return {source: w // shared for source, w in whole.items()}, scale // shared
+
+
+def _source_quotas(placed: DataFrame, weights: Mapping[str | None, int], other: int, frame_blocks: int, size_power: float) -> DataFrame:
     """Per source its number of blocks and its turns in a frame."""
-    sources = placed.groupBy("source_key").agg((F.max("block") + 1).alias("n_blocks"))
-    weight: Column = F.lit(1.0)
+    weight = F.lit(other)
     for source, w in weights.items():
-        weight = F.when(F.col("source_key") == ("" if source is None else f"={source}"), float(w)).otherwise(weight)
-    total = sources.select(weight.alias("weight")).agg(F.sum("weight").alias("total"))
-    quota = F.greatest(F.lit(1), F.round(weight * frame_blocks / F.col("total")).cast("int"))
-    return sources.crossJoin(F.broadcast(total)).select("source_key", "n_blocks", quota.alias("quota"))
+        weight = F.when(F.col("source_key") == ("" if source is None else f"={source}"), w).otherwise(weight)
+    if size_power:
+        weight = F.pow("n_blocks", F.lit(size_power))
+    sources = placed.groupBy("source_key").agg((F.max("block") + 1).alias("n_blocks")).withColumn("weight", weight)
+    total = sources.agg(F.sum("weight").alias("total"))
+    if size_power:
+        quota = F.greatest(F.lit(1), F.round(F.col("weight") * frame_blocks / F.col("total")))
+    else:
+        quota = F.col("weight") * F.greatest(F.lit(1), F.floor(frame_blocks / F.col("total")))
+    return sources.crossJoin(F.broadcast(total)).select("source_key", "n_blocks", quota.cast("int").alias("quota"))
 
 
 def _turns(sources: DataFrame) -> DataFrame:
