@@ -77,10 +77,40 @@ def test_similar_documents_of_an_empty_table(spark):
 def test_repeated_lines_keep_the_earliest(spark):
     docs = documents(spark, [(1, "a b c d e f\nshort"), (2, "short\na b X d e f"), (3, "a b c d e f\na b c d e"), (4, None), (5, ""), (6, "q w e r t y u i\na b c d e f g h")])
     found = {(r.doc_id, r.line_no): (r.kept_doc_id, r.kept_line_no, r.word_edits) for r in line_dedup.find_repeated_lines(docs).collect()}
-    assert found == {(2, 1): (1, 0, 1), (3, 0): (1, 0, 0), (3, 1): (1, 0, 1)}
+    assert found == {(2, 0): (1, 1, 0), (2, 1): (1, 0, 1), (3, 0): (1, 0, 0), (3, 1): (1, 0, 1)}
     left = line_dedup.remove_repeated_lines(docs)
     assert left.columns == docs.columns
-    assert {r.doc_id: r.text for r in left.collect()} == {1: "a b c d e f\nshort", 2: "short", 4: None, 5: "", 6: "q w e r t y u i\na b c d e f g h"}
+    assert {r.doc_id: r.text for r in left.collect()} == {1: "a b c d e f\nshort", 4: None, 5: "", 6: "q w e r t y u i\na b c d e f g h"}
+
+
+def one_word_apart(a: list[str], b: list[str]) -> bool:
+    if len(a) == len(b):
+        return sum(x != y for x, y in zip(a, b)) <= 1
+    long, short = sorted((a, b), key=len, reverse=True)
+    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+
+
+def test_removed_lines_are_close_to_a_line_that_stays(spark):
+    rng = random.Random(11)
+    lines = ["a b c d e f g", "a b c d e f X", "a b c d e Y X", "a b c d Z Y X", "", "  ", "tiny", "tiny", "two words", "two birds"]
+    for _ in range(250):  # chains of edits over few words, so that many lines are close to removed ones
+        words = rng.choice(lines[:4] + lines[10:]).split()
+        at = rng.randrange(len(words))
+        words[at : at + rng.randint(0, 1)] = [rng.choice("abcXYZ")] * (rng.random() < 0.8)
+        lines.append(" ".join(words))
+    stays, expected = [], {}
+    for i, line in enumerate(lines):
+        if line.strip():
+            words = line.split(" ")
+            close = [k for k in stays if lines[k] == line or min(len(words), len(lines[k].split(" "))) >= 5 and one_word_apart(words, lines[k].split(" "))]
+            if close:
+                expected[i] = close[0]
+            else:
+                stays.append(i)
+    docs = documents(spark, [(d, "\n".join(lines[d * 20 : d * 20 + 20])) for d in range(13)])
+    found = {r.doc_id * 20 + r.line_no: r.kept_doc_id * 20 + r.kept_line_no for r in line_dedup.find_repeated_lines(docs).collect()}
+    assert found == expected
+    assert line_dedup.find_repeated_lines(docs.limit(0)).count() == 0
 
 
 def test_mix_keeps_each_source_within_a_block_of_its_share(spark):
