@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from thermograph.llm.components import written
 from thermograph.session import checkpoint_root
 
 #: In shorter lines one word is too large a part to call the rest a copy; they must be equal.
@@ -124,9 +125,9 @@ def _one_word_apart(lines: DataFrame, first: DataFrame) -> DataFrame:
         .join(first.select("line_key", "first"), "line_key")
         .checkpoint()
     )
-    variants = texts.withColumn("word", F.explode(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1))).select(
+    variants = written(texts.withColumn("word", F.explode(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1))).select(
         F.xxhash64(_without_word(F.col("line"), F.col("word"), F.col("n_words"))).alias("variant"), "word", "line_key", "first"
-    ).checkpoint()  # read three times; making a variant costs more than reading it
+    ), "line-variants")  # read three times; making a variant costs more than reading it
     # One word replaced: the same variant at the same place.
     ahead = variants.groupBy("variant", "word").agg(F.min(F.struct("first", "line_key")).alias("lead"), F.count("*").alias("n"))
     replaced = (
@@ -163,7 +164,7 @@ def _repeats_of_staying_lines(close: DataFrame) -> DataFrame:
     in the same way without the removed lines. Each pass decides at least the earliest line left.
     """
     removed = None
-    close = close.checkpoint()
+    close = written(close, "close-lines")
     while removed is None or not close.isEmpty():
         open_lines = close.select(F.col("line_key").alias("other_key")).distinct()
         sure = close.join(open_lines, "other_key", "left_anti").groupBy("line_key").agg(F.min("earlier").alias("earlier")).checkpoint()
