@@ -72,6 +72,8 @@ def test_similar_documents_match_all_pairs(spark, copies):
 
 def test_similar_documents_of_an_empty_table(spark):
     assert shingle_join.link_similar_documents(documents(spark, [])).count() == 0
+    with pytest.raises(ValueError):
+        shingle_join.link_similar_documents(documents(spark, []), percent=74)
 
 
 def test_repeated_lines_keep_the_earliest(spark):

@@ -47,14 +47,14 @@ def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
 def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``.
 
-    Two documents are linked when their shingle sets share at least ``percent`` (over 67) percent
+    Two documents are linked when their shingle sets share at least ``percent`` (75 or more) percent
     of their union. ``component_id`` is the smallest ``doc_id`` that links lead to. A text with
     fewer words than ``width`` is one shingle; null texts and texts without words have none and are
     linked with nothing. Rows that repeat are kept; a null ``doc_id`` never names a group if the
     group has another. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    if not 67 < percent <= 100:
-        raise ValueError("percent must be over 67 and at most 100")
+    if not 75 <= percent <= 100:  # below, two similar sets may have no index key in common
+        raise ValueError("percent must be from 75 to 100")
     checkpoint_root(docs.sparkSession)
     texts = docs.select("doc_id", "text")
     sets = texts.mapInArrow(_set_ids(width), "doc_id long, set_id long, n_shingles long")
