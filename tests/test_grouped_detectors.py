@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from thermograph.detector import grouped
+from thermograph.detector import daily, grouped
 from thermograph.detector import model as dm
 from thermograph.detector.forest import ForestSettings, fit_forest
 from thermograph.plans import training
@@ -68,6 +68,33 @@ def test_each_night_learns_from_what_was_stored_by_then(spark, data_root):
         assert found.anomalies[d] == sum(any(lo <= t < hi for lo, hi in ranges) for t in today.temperature if np.isfinite(t))
 
 
+@pytest.mark.parametrize("slice_changes", [daily.SLICE_CHANGES, 150])
+def test_days_get_the_detectors_of_the_rows_they_began_with(spark, slice_changes):
+    rng = np.random.default_rng(3)
+    days, n = [3, 4, 7, 8, 20, 21, 22], 1200
+    added = rng.choice(days[1:-1], n, p=[0.002, 0.15, 0.3, 0.3, 0.248])
+    rows = pd.DataFrame({"row_key": [f"{i}" for i in range(n)], "temperature": np.round(rng.normal(0, 5, n), 1), "added": added})
+    rows["removed"] = [int(rng.choice([d for d in days if d > a])) if rng.random() < 0.4 else None for a in added]
+    rows["removed"] = rows["removed"].astype("Int64")
+    table = spark.createDataFrame(
+        [(k, float(t), int(a), None if pd.isna(r) else int(r)) for k, t, a, r in rows.itertuples(index=False)],
+        "row_key string, temperature double, added int, removed int",
+    )
+    found = {r["day"]: r for r in daily.fit_daily_detectors(table, days, SETTINGS, slice_changes).collect()}
+    for day in days:
+        stored = rows[(rows.added < day) & (rows.removed.isna() | (rows.removed >= day)).astype(bool)]
+        assert (found[day].n if day in found else 0) == len(stored)
+        if len(stored) > 1:
+            threshold, ranges = one_by_one(spark, stored)
+            assert found[day].threshold == threshold and [tuple(r) for r in found[day].ranges] == ranges
+
+
+def test_sums_before_a_day_match_a_plain_count():
+    rng = np.random.default_rng(5)
+    day, by, upto, night = rng.integers(0, 9, 300), rng.integers(-3, 4, 300), rng.integers(0, 301, 80), rng.integers(0, 12, 80)
+    assert daily.sum_before(day, by, upto, night).tolist() == [by[:k][day[:k] < d].sum() for k, d in zip(upto, night, strict=True)]
+
+
 def test_labels_of_rows_without_a_detector_are_false(spark):
     detectors = spark.createDataFrame([("a", 9, 0.5, [(10.0, float("inf"))]), ("b", 1, None, None)], "k string, n long, threshold double, ranges array<struct<lo:double, hi:double>>")
     values = [("a", 10.0), ("a", 9.9), ("a", None), ("a", float("nan")), ("a", float("inf")), ("b", 99.0), ("c", 99.0), (None, 99.0)]

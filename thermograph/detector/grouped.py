@@ -1,8 +1,8 @@
 """Many detectors at once: one Isolation Forest per group of readings, fitted in one Spark job.
 
 Each group gets the detector that ``fit_forest`` and ``calibrate`` would give on its rows alone,
-since every random choice is a hash of the seed and a row key or node id. Groups can be sensors,
-folds of samples or nights, and a row may be in several groups.
+since every random choice is a hash of the seed and a row key or node id. Groups can be sensors or
+folds of samples, and a row may be in several groups.
 
 A group of up to ``WHOLE_GROUP`` rows is fitted and calibrated in one task. Of a larger group that
 task gets only the rows that its trees may draw, about ``2 * psi`` a tree; the other rows are then
@@ -65,7 +65,7 @@ def fit_detectors(rows: DataFrame, group: str, settings: ForestSettings = Forest
     # Exploding an array of one keeps the filter below from working out the draws a second time.
     drawn = sized.select("grp", "n", "temperature", F.explode(F.array(_draws(settings))).alias("draws"))
     needed = drawn.where((F.col("n") <= whole_group) | (F.size("draws") > 0))
-    fitted = needed.groupBy("grp").applyInArrow(_fitter(settings, whole_group), f"grp {kind}, {_DETECTOR}, {_STEPS}").checkpoint()
+    fitted = needed.groupBy("grp").applyInArrow(fitter(settings, whole_group), f"grp {kind}, {_DETECTOR}, {_STEPS}").checkpoint()
     whole = fitted.where(F.col("n") <= whole_group).select("grp", "n", "threshold", "ranges")
     large = fitted.where(F.col("n") > whole_group).select("grp", "n", "bounds", "scores")
     return whole.unionByName(_calibrated(sized, large, kind, settings, whole_group)).withColumnRenamed("grp", group)
@@ -87,9 +87,14 @@ def _draws(settings: ForestSettings) -> Column:
     n, most = F.col("n"), settings.max_samples
     share = (2.0 * most + 32.0) / n
     cut = F.when(share < 1.0, (share * float(1 << 62)).cast("long") * 2).otherwise(F.lit((1 << 63) - 1))
+    return F.when(n > most, tree_ranks(settings, cut))
+
+
+def tree_ranks(settings: ForestSettings, cut: Column) -> Column:
+    """The trees in whose order a row's rank is at most ``cut``, with that rank."""
     rank = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), i, F.col("row_key")), 1)
     trees = F.filter(F.sequence(F.lit(0), F.lit(settings.n_trees - 1)), lambda i: rank(i) <= cut)
-    return F.when(n > most, F.transform(trees, lambda i: F.struct(i.alias("tree"), rank(i).alias("rank"))))
+    return F.transform(trees, lambda i: F.struct(i.alias("tree"), rank(i).alias("rank")))
 
 
 def _samples(table: pa.Table, n: int, settings: ForestSettings) -> np.ndarray:
@@ -139,37 +144,37 @@ def grow_forest(samples: np.ndarray, fractions: np.ndarray) -> pd.DataFrame:
     return pd.concat(leaves, ignore_index=True)
 
 
-def _row(schema: pa.Schema, group: pa.Scalar, *values) -> pa.Table:
+def detector_row(schema: pa.Schema, group: pa.Scalar, *values) -> pa.Table:
     return pa.table([pa.array([v], f.type) for v, f in zip((group.as_py(), *values), schema, strict=True)], schema=schema)
 
 
-def _schema(group: pa.DataType, steps: bool) -> pa.Schema:
+def detector_schema(group: pa.DataType, steps: bool) -> pa.Schema:
     numbers = pa.list_(pa.float64())
     ranges = pa.list_(pa.struct([("lo", pa.float64()), ("hi", pa.float64())]))
     fields = [("grp", group), ("n", pa.int64()), ("threshold", pa.float64()), ("ranges", ranges)]
     return pa.schema(fields + [("bounds", numbers), ("scores", numbers)] * steps)
 
 
-def _threshold(steps: Steps, scores: np.ndarray, counts: np.ndarray, contamination: float) -> tuple[float, list[dict[str, float]]]:
+def threshold_and_ranges(steps: Steps, scores: np.ndarray, counts: np.ndarray, contamination: float) -> tuple[float, list[dict[str, float]]]:
     threshold = interpolated_quantile(scores, counts, 1.0 - contamination)
     return threshold, [{"lo": lo, "hi": hi} for lo, hi in flagged_ranges(steps, threshold)]
 
 
-def _fitter(settings: ForestSettings, whole_group: int) -> Callable[[pa.Table], pa.Table]:
+def fitter(settings: ForestSettings, whole_group: int) -> Callable[[pa.Table], pa.Table]:
     fractions = node_fractions(settings)
 
     def fit(table: pa.Table) -> pa.Table:
         group, n = table.column("grp")[0], table.column("n")[0].as_py()
-        schema = _schema(group.type, steps=True)
+        schema = detector_schema(group.type, steps=True)
         if n < 2:
-            return _row(schema, group, n, None, None, None, None)
+            return detector_row(schema, group, n, None, None, None, None)
         samples = _samples(table, n, settings)
         forest = Forest(grow_forest(samples, fractions), samples.shape[1], n, settings)
         steps = Steps(forest.bounds, forest.scores)
         if n > whole_group:
-            return _row(schema, group, n, None, None, steps.bounds, steps.scores)
-        found = _threshold(steps, *steps.count(table.column("temperature").to_numpy()), settings.contamination)
-        return _row(schema, group, n, *found, None, None)
+            return detector_row(schema, group, n, None, None, steps.bounds, steps.scores)
+        found = threshold_and_ranges(steps, *steps.count(table.column("temperature").to_numpy()), settings.contamination)
+        return detector_row(schema, group, n, *found, None, None)
 
     return fit
 
@@ -189,8 +194,8 @@ def _calibrated(sized: DataFrame, large: DataFrame, kind: str, settings: ForestS
         order = np.argsort(counts.column("score").to_numpy())
         scores, weights = (counts.column(c).to_numpy()[order] for c in ("score", "rows"))
         group = forest.column("grp")[0]
-        found = _threshold(steps_of(forest), scores, weights, settings.contamination)
-        return _row(_schema(group.type, steps=False), group, forest.column("n")[0].as_py(), *found)
+        found = threshold_and_ranges(steps_of(forest), scores, weights, settings.contamination)
+        return detector_row(detector_schema(group.type, steps=False), group, forest.column("n")[0].as_py(), *found)
 
     n_slices = F.ceil(F.col("n") / slice_rows)
     rows = sized.where(F.col("n") > slice_rows).select("grp", F.pmod(F.xxhash64("row_key"), n_slices).alias("slice"), "temperature")

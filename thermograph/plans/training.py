@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from thermograph.detector import model as dm
 from thermograph.detector import registry
+from thermograph.detector.daily import fit_daily_detectors
 from thermograph.detector.forest import Forest, ForestSettings, draw_subsamples, fit_forest, valid_rows
 from thermograph.detector.grouped import fit_detectors, label_by_group
 from thermograph.detector.registry import current_detector
@@ -183,16 +184,16 @@ def backtest_nightly_retraining(spark: SparkSession, tables_dir: str, settings:
     were fewer than two temperatures to learn from. A write trains the nights from the next day until
     the day on which its key is written again. No saved detector is touched.
     """
-    day = F.date_from_unix_date(F.floor(F.unix_micros("ingest_ts") / MICROS_PER_DAY).cast("int"))
-    writes = history(spark, tables_dir).where(has_valid_key()).withColumn("write_date", day)
-    daily = keep_latest(writes, [*KEY, "write_date"], [F.col("ingest_ts").desc(), F.col("ingest_seq").desc()])
-    replaced = F.lead("write_date").over(Window.partitionBy(*KEY).orderBy("write_date"))
+    day = F.floor(F.unix_micros("ingest_ts") / MICROS_PER_DAY).cast("int")
+    writes = history(spark, tables_dir).where(has_valid_key()).withColumn("added", day)
+    daily = keep_latest(writes, [*KEY, "added"], [F.col("ingest_ts").desc(), F.col("ingest_seq").desc()])
+    replaced = F.lead("added").over(Window.partitionBy(*KEY).orderBy("added"))
     checkpoint_root(spark)
-    daily = daily.select("write_date", replaced.alias("replaced_on"), "ingest_seq", "temperature").checkpoint()
-    days = daily.select("write_date").distinct().agg(F.sort_array(F.collect_list("write_date")).alias("days"))  # one row, a date a day
-    stored = lambda d: (d > F.col("write_date")) & (F.col("replaced_on").isNull() | (d <= F.col("replaced_on")))
-    nights = daily.crossJoin(F.broadcast(days)).withColumn("night", F.explode(F.filter("days", stored)))
-    detectors = fit_detectors(keyed_readings(nights, "night"), "night", settings).withColumnRenamed("night", "write_date").checkpoint()
+    daily = daily.select("added", replaced.alias("removed"), "ingest_seq", "temperature").checkpoint()
+    days = sorted(row["added"] for row in daily.select("added").distinct().collect())  # a number a day
+    detectors = fit_daily_detectors(keyed_readings(daily, "added", "removed"), days, settings)
+    detectors = detectors.withColumn("write_date", F.date_from_unix_date("day")).drop("day").checkpoint()
+    daily = daily.withColumn("write_date", F.date_from_unix_date("added"))
     flagged = label_by_group(daily, detectors, "write_date").groupBy("write_date").agg(
         F.count("*").alias("readings"), F.count_if("is_anomaly").alias("anomalies")
     )
