@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from thermograph.detector import daily, grouped
@@ -38,6 +39,19 @@ def test_groups_get_the_detectors_they_would_get_alone(spark, whole_group):
     assert grouped.fit_detectors(table.limit(0), "name").count() == 0
 
 
+def test_more_rows_are_fitted_by_more_tasks(spark, monkeypatch):
+    def tasks(*_):
+        return lambda table: grouped.detector_row(
+            grouped.detector_schema(table.column("grp").type, steps=True), table.column("grp")[0], TaskContext.get().partitionId(), None, None, None, None
+        )
+
+    monkeypatch.setattr(grouped, "fitter", tasks)
+    monkeypatch.setattr(grouped, "TASK_ROWS", 50)
+    rows = spark.range(1000).selectExpr("id % 100 AS name", "string(id) AS row_key", "double(id) AS temperature")
+    used = {r["n"] for r in grouped.fit_detectors(rows, "name").collect()}
+    assert len(used) > 10 and max(used) < 20
+
+
 def test_sensors_are_labelled_by_their_own_detector(spark, data_root, scratch):
     for tables in ("sf0.01", "odd"):
         labelled = training.detector_per_sensor(spark, f"{data_root}/{tables}", f"{scratch}/{tables}")

@@ -26,7 +26,7 @@ from thermograph.detector import model
 from thermograph.detector.forest import Forest, ForestSettings, height_limit, split_fraction
 from thermograph.detector.model import flagged_ranges, interpolated_quantile
 from thermograph.functions.values import is_finite
-from thermograph.session import checkpoint_root
+from thermograph.session import checkpoint_root, tasks_for
 
 # As for growing single forests, executors need not have this package installed.
 for _module in (sys.modules[__name__], model):
@@ -34,6 +34,8 @@ for _module in (sys.modules[__name__], model):
 
 #: Rows of one group that one task takes whole; larger groups are scored in slices of this size.
 WHOLE_GROUP = 50_000
+#: Rows per task when groups are fitted. A row can carry several KB of draws.
+TASK_ROWS = 100_000
 _STEPS = "bounds array<double>, scores array<double>"
 _DETECTOR = "n long, threshold double, ranges array<struct<lo:double, hi:double>>"
 
@@ -65,6 +67,7 @@ def fit_detectors(rows: DataFrame, group: str, settings: ForestSettings = Forest
     # Exploding an array of one keeps the filter below from working out the draws a second time.
     drawn = sized.select("grp", "n", "temperature", F.explode(F.array(_draws(settings))).alias("draws"))
     needed = drawn.where((F.col("n") <= whole_group) | (F.size("draws") > 0))
+    needed = needed.repartition(tasks_for(rows.sparkSession, rows.count(), TASK_ROWS), "grp")
     fitted = needed.groupBy("grp").applyInArrow(fitter(settings, whole_group), f"grp {kind}, {_DETECTOR}, {_STEPS}").checkpoint()
     whole = fitted.where(F.col("n") <= whole_group).select("grp", "n", "threshold", "ranges")
     large = fitted.where(F.col("n") > whole_group).select("grp", "n", "bounds", "scores")
