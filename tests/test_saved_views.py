@@ -7,6 +7,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from thermograph.operators import filters as flt
+from thermograph.operators import saved_views
 from thermograph.operators.saved_views import answer_saved_views, block_split
 
 
@@ -109,3 +110,19 @@ def test_answers_match_reference_sql(spark, sf001):
     requests = spark.read.parquet(f"{sf001}/view_requests.parquet")
     current = scan_results(spark.read.parquet(f"{sf001}/labelled_readings.parquet"))
     assert_same_rows(answer_saved_views(requests, current), duck(sf001), SAVED_VIEW_ANSWERS_SQL)
+
+
+def test_more_readings_are_answered_by_more_tasks(spark, monkeypatch):
+    setting, seen = "spark.sql.shuffle.partitions", []
+    total = saved_views.running_total
+    monkeypatch.setattr(saved_views, "running_total", lambda *a: seen.append(int(spark.conf.get(setting))) or total(*a))
+    monkeypatch.setattr(saved_views, "ROWS_PER_TASK", 100)
+    before = spark.conf.get(setting)
+    readings = spark.range(200).selectExpr("'a' AS sensor_id", "double(id) AS timestamp", "double(id) AS temperature", "id % 9 = 0 AS is_anomaly")
+    request = spark.createDataFrame(
+        [(1, datetime(2025, 1, 1, tzinfo=timezone.utc), "all_time", None, "custom_range", 50.0, 149.0, None)],
+        "request_id long, requested_at timestamp, time_range string, sensor_ids array<string>, temp_filter string, temp_min double, temp_max double, anomaly_filter string",
+    )
+    answer = answer_saved_views(request, readings).first()
+    assert (answer["rows"], answer["anomalies"]) == (100, 11)
+    assert seen == [(2 * 200 + 60) * 2 // 100 + 1] * 2 and spark.conf.get(setting) == before

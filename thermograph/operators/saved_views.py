@@ -17,9 +17,10 @@ from thermograph.functions.time import MAX_EPOCH_SECONDS, epoch_to_utc_time, tim
 from thermograph.operators.filters import ABOVE_LIMIT, ALL_SENSORS, ANOMALY_FILTERS, BELOW_LIMIT, TEMP_FILTERS, TIME_RANGES
 from thermograph.operators.ordering import with_position
 from thermograph.operators.running import running_total
-from thermograph.session import checkpoint_root
+from thermograph.session import checkpoint_root, shuffle_tasks
 
 BLOCK_BITS = 4  # blocks of 16**level temperature ranks
+ROWS_PER_TASK = 1_000_000
 # Group keys: one per sensor, plus one for requests over every sensor; the prefixes keep a
 # sensor id from ever equalling the all-sensors key.
 ALL_GROUP = "all"
@@ -237,7 +238,11 @@ def answer_saved_views(requests: DataFrame, current: DataFrame) -> DataFrame:
     checkpoint_root(current.sparkSession)
     current = current.select("sensor_id", "timestamp", "temperature", "is_anomaly").checkpoint(eager=True)
     checked = requests.withColumn("valid", request_problem().isNull())
-    per_request = _answer_by_blocks(checked, current)
+    n, n_requests = current.count(), requests.count()
+    levels = math.ceil(math.log(n + 2, 1 << BLOCK_BITS))
+    # Each reading is in a block per level, twice; a request asks for at most 30 blocks per level, each with two probes.
+    with shuffle_tasks(current.sparkSession, (2 * n + 60 * n_requests) * levels, ROWS_PER_TASK):
+        per_request = _answer_by_blocks(checked, current).checkpoint(eager=True)
     out = checked.select("request_id", "valid").join(per_request, "request_id", "left")
     zero = F.lit(0).cast("long")
     return out.select(
