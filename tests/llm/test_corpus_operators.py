@@ -299,3 +299,21 @@ def test_words_split_only_at_ascii_white_space():
     texts = ["A b\x0bc", None, "x y z", "a B c"]
     found = [w.tolist() for w in WordHasher().documents(texts)]
     assert [len(w) for w in found] == [3, 0, 2, 3] and found[0] == found[3]
+
+
+def test_texts_with_a_frequent_passage_are_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up texts that share most of their words, each with changes of its own."""
+    rng = random.Random(5)
+    base = prose(77, 150).split()
+    texts = [" ".join(base)]
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(5, 145, 10), 1 if i % 2 else 7):
+            words[at] = f"own{i}x{at}"
+        texts.append(" ".join(words))
+    compared = []
+    verified = shingle_join._verified
+    monkeypatch.setattr(shingle_join, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verified(pairs, *rest))
+    found = shingle_join.link_similar_documents(documents(spark, enumerate(texts))).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i if i % 2 else 0 for i in range(151)}
+    assert sum(compared) < 4 * len(texts)

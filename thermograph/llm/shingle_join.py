@@ -1,12 +1,12 @@
 """Near-duplicate documents by exact Jaccard similarity of their word-shingle sets.
 
-The join indexes token combinations. Shingles are ordered by how many different sets hold them,
-rarest first. Of two sets that reach the similarity, the first shingle they share lies near the
-front of both orders. If that shingle is rare, it is an index key by itself. If it is frequent,
-all that the two sets share is frequent, and the join extends the prefix to half of the set and
-indexes pairs of shingles that follow each other in the order: shared shingles then outnumber the
-others so clearly that at least one such pair is the same in both sets. The number of keys grows
-in proportion to the set, and no similar pair is missed.
+Most sets have no partner, and part of their shingles shows it: two similar sets share many of the
+shingles with the lowest hashes. Only sets that pass this test go on.
+
+Their shingles are ordered by how many of these sets hold them, rarest first, and the front of the order
+are a set's index keys. Where two sets meet in a key that is the first they share, they have nothing in
+common before it, so what follows bounds their similarity. Sets that only share a frequent passage differ
+in what comes before it and are told apart without a comparison, and no similar pair is missed.
 
 Sets that share a key are then verified. A group of many near copies is first gathered around
 leaders, one comparison per set and round; a key all of whose sets are in one group has done its
@@ -16,20 +16,19 @@ pairwise. The result is the set of connected groups, not the list of all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermograph.llm.components import connected_components, written
-from thermograph.llm.words import DEALT, WordHasher, deal_hashes, dealt_hashes, mix, shingle_set
+from thermograph.llm.words import DEALT, WordHasher, deal_hashes, dealt_hashes, shingle_set
 from thermograph.session import checkpoint_root
 
-#: Shingles of at most this many sets are index keys by themselves.
-RARE_SETS = 4
 #: Shingles that one task counts together.
 SHINGLES_PER_BUCKET = 1 << 21
 #: Bytes of a shingle's hash that are shuffled. Two given shingles look equal with a chance below 2**-40.
@@ -53,16 +52,13 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -
     linked with nothing. Rows that repeat are kept; a null ``doc_id`` never names a group if the
     group has another. Columns other than ``doc_id`` and ``text`` are ignored.
     """
-    if not 75 <= percent <= 100:  # below, two similar sets may have no index key in common
+    if not 75 <= percent <= 100:  # below, texts are not near copies, and most of each set would be index keys
         raise ValueError("percent must be from 75 to 100")
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", "text")
-    sets = texts.mapInArrow(_set_ids(width), "doc_id long, set_id long, n_shingles long")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    sets = texts.mapInArrow(_set_ids(width), "doc_id long, text_key long, set_id long, n_shingles long")
     sets = written(sets, "shingle-sets")
-    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    buckets = 2 + shingles // SHINGLES_PER_BUCKET
-    shared = written(_shared_shingles(texts, width, buckets, percent), "shared-shingles")
-    groups = _groups(shared, percent)
+    groups = _groups(written(_sets_to_compare(texts, sets, width, percent), "shared-shingles"), percent)
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id"))
     )
@@ -84,41 +80,76 @@ def drop_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -
     return docs.join(gone.distinct(), F.col("doc_id") == F.col("_gone_id"), "left_anti")
 
 
-def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray], np.ndarray]]:
-    """Per some documents: their ids, shingle sets and set ids (a hash of the whole set)."""
+def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray], np.ndarray]]:
+    """Some documents at a time: their rows, shingle sets and set ids (a hash of the whole set)."""
     hasher = WordHasher()
     for batch in batches:
         for at in range(0, batch.num_rows, DOCUMENTS_AT_ONCE):
             part = batch.slice(at, DOCUMENTS_AT_ONCE)
             found = [shingle_set(w, width) for w in hasher.documents(x.as_py() for x in part.column(1))]
             ids = np.fromiter((xxhash.xxh3_64_intdigest(s) for s in found), np.uint64, len(found))
-            yield part.column(0), found, ids.view(np.int64)
+            yield part, found, ids.view(np.int64)
 
 
 def _set_ids(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, sets, ids in _sets(batches, width):
+        for part, sets, ids in _sets(batches, width):
             sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [doc_ids.cast(pa.int64()), pa.array(ids), sizes], ["doc_id", "set_id", "n_shingles"]
+                [part.column(0).cast(pa.int64()), part.column(2), pa.array(ids), sizes], ["doc_id", "text_key", "set_id", "n_shingles"]
             )
 
     return run
 
 
-def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -> DataFrame:
-    """Sets that could have a partner, with those of their shingles that other sets hold too.
+def _overlap(n, percent: int):
+    """The fewest shingles that a set of ``n`` shares with any similar set; no similar set is smaller."""
+    return -(n * -percent // 100)
+
+
+def _sets_to_compare(texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Sets that could have a partner, with those of their shingles that other such sets hold too.
 
-    Columns: ``set_id``, ``n`` (set size), ``shingles``, ``n_sets`` (how many sets hold each).
-    Shingles travel packed, by ranges of their hash, as most of them occur in one set only and
-    are not needed again.
+    Columns: ``set_id``, ``n`` (set size), ``shingles``, ``n_sets`` (how many of these sets hold each).
+    """
+
+    def front(shingles: np.ndarray) -> np.ndarray:
+        # All but the last of these can be missing in a similar set, and an eighth of the common ones come on top.
+        least = _overlap(len(shingles), percent)
+        return shingles[: len(shingles) - least + 1 + least // 8]
+
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    smallest = F.ceil(F.ceil(F.col("n") * percent / 100) * percent / 100)  # what the smallest similar set must share
+    likely = (
+        _shared_shingles(texts, width, total * (100 - percent * 7 // 8) // 100, front)
+        .groupBy("set_id").agg(F.first("n").alias("n"), F.count("*").alias("shared"))
+        .where(F.col("shared") >= 1 + F.floor(smallest / 8))
+    )
+    wanted = sets.join(likely, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
+    wanted = written(wanted, "likely-sets")
+    total = wanted.agg(F.sum("n")).first()[0] or 0
+    chosen = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"]).select(texts.columns)
+    return (
+        _shared_shingles(chosen, width, total, lambda shingles: shingles)
+        .groupBy("set_id")
+        .agg(F.first("n").alias("n"), F.collect_list(F.struct("shingle", "n_sets")).alias("found"))
+        .where(F.size("found") * 100 >= F.col("n") * percent)
+        .select("set_id", "n", F.col("found.shingle").alias("shingles"), F.col("found.n_sets").alias("n_sets"))
+    )
+
+
+def _shared_shingles(texts: DataFrame, width: int, total: int, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The ``chosen`` shingles of each set, about ``total`` in all, that are chosen in another set too.
+
+    Columns: ``set_id``, ``n`` (set size), ``shingle``, ``n_sets``. Shingles travel packed, by ranges of
+    their hash, as most of them occur in one set only and are not needed again.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, sets, ids in _sets(batches, width):
-            yield deal_hashes(ids, np.array([len(s) for s in sets]), sets, buckets, HASH_BYTES)
+            yield deal_hashes(ids, np.array([len(s) for s in sets]), [chosen(s) for s in sets], buckets, HASH_BYTES)
 
-    def count(table: pa.Table) -> pa.Table:
+    def shared(table: pa.Table) -> pa.Table:
         hashes, sets, sizes = dealt_hashes(table, HASH_BYTES)
         order = np.lexsort((sets, hashes)) if len(hashes) else np.zeros(0, np.int64)
         hashes, sets, sizes = hashes[order], sets[order], sizes[order]
@@ -128,72 +159,52 @@ def _shared_shingles(texts: DataFrame, width: int, buckets: int, percent: int) -
         heads = np.flatnonzero(np.concatenate(([True], hashes[1:] != hashes[:-1]))) if len(hashes) else order
         runs = np.diff(heads, append=len(hashes))
         n_sets = np.repeat(runs, runs)
-        keep = np.flatnonzero(n_sets > 1)
-        keep = keep[np.argsort(sets[keep], kind="stable")]
-        hashes, sets, sizes, n_sets = hashes[keep], sets[keep], sizes[keep], n_sets[keep]
-        heads = np.flatnonzero(np.concatenate(([True], sets[1:] != sets[:-1]))) if len(sets) else keep
-        offsets = pa.array(np.append(heads, len(sets)), pa.int32())
+        keep = n_sets > 1
         return pa.table(
-            {
-                "set_id": sets[heads],
-                "n": sizes[heads],
-                "shingles": pa.ListArray.from_arrays(offsets, pa.array(hashes.view(np.int64))),
-                "n_sets": pa.ListArray.from_arrays(offsets, pa.array(n_sets.astype(np.int32))),
-            }
+            {"set_id": sets[keep], "n": sizes[keep], "shingle": hashes[keep].view(np.int64), "n_sets": n_sets[keep].astype(np.int32)}
         )
 
-    packed = texts.mapInArrow(pack, DEALT)
-    found = packed.groupBy("bucket").applyInArrow(count, "set_id long, n int, shingles array<long>, n_sets array<int>")
-    return (
-        found.groupBy("set_id")
-        .agg(
-            F.first("n").alias("n"),
-            F.flatten(F.collect_list(F.struct("shingles", "n_sets"))["shingles"]).alias("shingles"),
-            F.flatten(F.collect_list(F.struct("shingles", "n_sets"))["n_sets"]).alias("n_sets"),
-        )
-        .where(F.size("shingles") * 100 >= F.col("n") * percent)
-    )
+    buckets = 2 + total // SHINGLES_PER_BUCKET
+    return texts.mapInArrow(pack, DEALT).groupBy("bucket").applyInArrow(shared, "set_id long, n int, shingle long, n_sets int")
 
 
 def _index_keys(shared: DataFrame, percent: int) -> DataFrame:
-    """The keys under which each set is indexed: columns ``key``, ``set_id``, ``n``, ``weight``.
+    """The keys under which each set is indexed: columns ``key``, ``set_id``, ``n``, ``left``, ``weight``.
 
-    Of keys with the same sets, as the shingles of one shared passage have, one stays; ``weight``
-    is their number.
+    ``left`` is how many of the set's shingles do not come before the key. Of keys with the same sets,
+    as the shingles of one shared passage have, the first stays; ``weight`` is their number.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sets, sizes = [], [], []
+            columns = []
             for set_id, n, shingles, n_sets in zip(*(batch.column(k) for k in range(4)), strict=True):
-                h = np.asarray(shingles.values).view(np.uint64)
-                c = np.asarray(n_sets.values)
-                order = np.lexsort((h, c))
-                h, c = h[order], c[order]
-                n = n.as_py()
-                alone = n - len(h)  # shingles of this set only stand first in the order
-                base = n + n * -percent // 100 + 1 - alone
-                extended = n // 2 + 2 - alone
-                found = h[:base][c[:base] <= RARE_SETS]
-                if len(found) < min(base, len(h)):
-                    common = h[:extended][c[:extended] > RARE_SETS]
-                    found = np.concatenate((found, mix(common[:-1] * np.uint64(3) + common[1:])))
-                keys.append(found)
-                sets.append(np.full(len(found), set_id.as_py()))
-                sizes.append(np.full(len(found), n, np.int32))
-            if keys:
+                h, c, n = np.asarray(shingles.values), np.asarray(n_sets.values), n.as_py()
+                # Shingles of this set only stand first in the order. A similar set shares one of the first keys.
+                order = np.lexsort((h, c))[: len(h) - _overlap(n, percent) + 1]
+                columns.append((h[order], c[order], np.full(len(order), set_id.as_py()), np.full(len(order), n), len(h) - np.arange(len(order))))
+            if columns:
+                key, rank, sets, sizes, left = map(np.concatenate, zip(*columns, strict=True))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(sets).astype(np.int64)), pa.array(np.concatenate(sizes))],
-                    ["key", "set_id", "n"],
+                    [pa.array(key), pa.array(rank, pa.int32()), pa.array(sets, pa.int64()), pa.array(sizes, pa.int32()), pa.array(left, pa.int32())],
+                    ["key", "rank", "set_id", "n", "left"],
                 )
 
-    found = shared.mapInArrow(run, "key long, set_id long, n int")
+    found = written(shared.mapInArrow(run, "key long, rank int, set_id long, n int, left int"), "first-keys")
+    # A key is of use to a set if the smallest set there is small enough for what both can still share.
+    sizes = found.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("sets")).where("sets > 1")
+    found = written(found.join(sizes, "key").where(_can_be_similar(F.col("left"), F.col("n") + F.col("least"), percent)).drop("least", "sets"), "useful-keys")
     sets = F.count("*").alias("sets"), F.bit_xor("set_id").alias("ids"), F.bit_xor(F.xxhash64("set_id")).alias("hashes")
     different = (
-        found.groupBy("key").agg(*sets).where("sets > 1")
-        .groupBy("sets", "ids", "hashes").agg(F.min("key").alias("key"), F.count("*").alias("weight"))
+        found.groupBy("key").agg(F.first("rank").alias("rank"), *sets).where("sets > 1")
+        .groupBy("sets", "ids", "hashes").agg(F.min(F.struct("rank", "key"))["key"].alias("key"), F.count("*").alias("weight"))
     )
-    return found.join(different.select("key", "weight"), "key")
+    return found.join(different.select("key", "weight"), "key").drop("rank")
+
+
+def _can_be_similar(shared: Column, sizes: Column, percent: int) -> Column:
+    """Whether two sets with this sum of ``sizes`` are similar if they have ``shared`` shingles in common."""
+    return shared * (100 + percent) >= sizes * percent
 
 
 def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
@@ -214,23 +225,27 @@ def _verified(pairs: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 
 def _groups(shared: DataFrame, percent: int) -> DataFrame:
     """Connected groups of similar sets: ``node``, ``component``; sets without a partner are left out."""
-    near = (F.col("n_a") * 100 >= F.col("n_b") * percent) & (F.col("n_b") * 100 >= F.col("n_a") * percent)
+    both = F.col("n_a") + F.col("n_b")
     links = shared.sparkSession.createDataFrame([], "a long, b long")
     tested, groups = links, links.toDF("node", "component")
     members = written(_index_keys(shared, percent), "index-keys")
-    while True:
-        # Keys that more than one group shares, with the key's leader: a set of its smallest group.
-        members = members.select("key", "set_id", "n", "weight").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        members = members.withColumn("component", F.coalesce("component", "set_id"))
-        leaders = members.groupBy("key").agg(F.min(F.struct("component", "set_id", "n")).alias("lead"), F.max("component").alias("last"))
-        members = written(members.join(leaders.where("last != lead.component").drop("last"), "key"), "open-keys")
+    for turn in count():
+        # Keys that more than one group shares, with the key's leader: first the set with the fewest shingles that
+        # others lack, then another set of the smallest group each time.
+        members = _with_groups(members.select("key", "set_id", "n", "left", "weight"), groups)
+        order = F.struct("component", F.xxhash64("set_id", F.lit(turn)).alias("turn")) if turn else -F.col("left")
+        leaders = members.groupBy("key").agg(
+            F.min(F.struct(order.alias("order"), "component", "set_id", "n")).alias("lead"),
+            F.min("component").alias("least"), F.max("component").alias("last"),
+        )
+        members = written(members.join(leaders.where("last != least").drop("last", "least"), "key"), "open-keys")
         # One member of each other group in a key is compared with the leader.
         pairs = (
             members.where("component != lead.component")
             .groupBy("key", "component")
             .agg(F.min(F.struct("set_id", "n")).alias("m"), F.first("lead").alias("lead"), F.first("weight").alias("weight"))
             .select("component", "weight", F.col("lead.set_id").alias("a"), F.col("m.set_id").alias("b"), F.col("lead.n").alias("n_a"), F.col("m.n").alias("n_b"))
-            .where(near)
+            .where(_can_be_similar(F.least("n_a", "n_b"), both, percent))
             .groupBy("component", "a", "b")
             .agg(F.sum("weight").alias("n_keys"))
             .join(tested, ["a", "b"], "left_anti")
@@ -246,12 +261,18 @@ def _groups(shared: DataFrame, percent: int) -> DataFrame:
         if new.count() * WORTH_A_ROUND <= pairs.count():
             break
     # What still shares a key across groups is compared pair by pair.
-    members = members.drop("component").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    members = members.withColumn("component", F.coalesce("component", "set_id"))
-    side = lambda s: members.select("key", F.col("set_id").alias(s), F.col("n").alias(f"n_{s}"), F.col("component").alias(f"c_{s}"))
+    members = _with_groups(members.drop("component", "lead"), groups)
+    side = lambda s: members.select("key", *(F.col(c).alias(f"{name}_{s}") for c, name in (("n", "n"), ("left", "left"), ("component", "c"))), F.col("set_id").alias(s))
     rest = (
-        side("a").join(side("b"), "key").where(F.col("c_a") < F.col("c_b")).where(near)
+        side("a").join(side("b"), "key").where(F.col("c_a") < F.col("c_b"))
+        .where(_can_be_similar(F.least("left_a", "left_b"), both, percent))
         .select("a", "b").distinct().join(tested, ["a", "b"], "left_anti")
     )
     rest = written(rest, "other-pairs")
     return connected_components(links.union(_verified(rest, shared, percent)))
+
+
+def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with the ``component`` of each set, which is the set itself as long as it has no link."""
+    named = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    return named.withColumn("component", F.coalesce("component", "set_id"))
