@@ -317,3 +317,21 @@ def test_texts_with_a_frequent_passage_are_not_compared_in_pairs(spark, monkeypa
     found = shingle_join.link_similar_documents(documents(spark, enumerate(texts))).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: i if i % 2 else 0 for i in range(151)}
     assert sum(compared) < 4 * len(texts)
+
+
+def test_only_lines_with_a_close_one_carry_their_places(spark, monkeypatch):
+    rows = {}
+    kind = type(spark.range(1))
+    checkpoint = kind.checkpoint
+
+    def noted(table, *args):
+        table = checkpoint(table, *args)
+        if {"variant", "first"} <= set(table.columns):
+            rows[tuple(table.columns)] = table.count()
+        return table
+
+    monkeypatch.setattr(kind, "checkpoint", noted)
+    # Equal halves make these lines candidates; only the last two are one word apart.
+    docs = documents(spark, [(1, "a b c d e f g h"), (2, "a b c d p q r s"), (3, "k l m n o t u v"), (4, "k l m n o t u w")])
+    assert [(r.doc_id, r.kept_doc_id) for r in line_dedup.find_repeated_lines(docs).collect()] == [(4, 3)]
+    assert list(rows.values()) == [2]

@@ -125,18 +125,22 @@ def _one_word_apart(lines: DataFrame, first: DataFrame) -> DataFrame:
         .checkpoint()
     )
     variants = texts.withColumn("word", F.explode(F.sequence(F.lit(0), F.col("n_words").cast("int") - 1))).select(
-        F.xxhash64(_without_word(F.col("line"), F.col("word"), F.col("n_words"))).alias("variant"), "word", "line_key", "first"
+        F.xxhash64(_without_word(F.col("line"), F.col("word"), F.col("n_words"))).alias("variant"), "word", "line_key"
     ).checkpoint()  # read three times; making a variant costs more than reading it
+    # Most variants meet no other, so only those that do get the places of their lines.
+    places = texts.select("line_key", "first")
     # One word replaced: the same variant at the same place.
-    ahead = variants.groupBy("variant", "word").agg(F.min(F.struct("first", "line_key")).alias("lead"), F.count("*").alias("n"))
+    several = variants.groupBy("variant", "word").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    alike = variants.join(several, ["variant", "word"]).join(places, "line_key").checkpoint()
+    ahead = alike.groupBy("variant", "word").agg(F.min(F.struct("first", "line_key")).alias("lead"))
     replaced = (
-        variants.join(ahead.where("n > 1"), ["variant", "word"])
+        alike.join(ahead, ["variant", "word"])
         .where(F.col("line_key") != F.col("lead.line_key"))
         .select("line_key", "first", F.col("lead.line_key").alias("other_key"), "word", F.xxhash64("variant", "word").alias("grp"))
     )
     # One word more: a variant of the longer line is the shorter line. The later of the two goes.
     whole = texts.select(F.col("line_key").alias("variant"), F.col("first").alias("whole_first"))
-    longer = variants.join(whole, "variant")
+    longer = variants.join(whole, "variant").join(places, "line_key")
     inserted = longer.select(
         F.when(F.col("first") > F.col("whole_first"), F.col("line_key")).otherwise(F.col("variant")).alias("line_key"),
         F.when(F.col("first") > F.col("whole_first"), F.col("first")).otherwise(F.col("whole_first")).alias("first"),
