@@ -9,6 +9,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -319,6 +320,31 @@ def test_texts_with_a_frequent_passage_are_not_compared_in_pairs(spark, monkeypa
     assert sum(compared) < 4 * len(texts)
 
 
+def test_texts_stay_where_they_are_when_shingles_are_counted(spark, monkeypatch):
+    """Tables too large to broadcast must not make Spark shuffle whole texts."""
+    read = []
+    counted = shingle_join._shared_shingles
+    monkeypatch.setattr(shingle_join, "_shared_shingles", lambda texts, *rest: read.append(texts) or counted(texts, *rest))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = documents(spark, [(i, prose(i % 30, 60)) for i in range(40)])
+        found = {r.doc_id: r.component_id for r in shingle_join.link_similar_documents(docs).collect()}
+        plans = [t._jdf.queryExecution().toString() for t in read]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == {i: i % 30 for i in range(40)}
+    assert len(plans) == 2 and not any("Exchange" in p for p in plans)
+
+
+def test_marked_rows_are_found_again(spark):
+    keys = np.random.default_rng(3).integers(-(2**63), 2**63 - 1, 3000)
+    rows = spark.createDataFrame([(int(k),) for k in keys[:1000]], "row_key long")
+    found = shingle_join._marked(pa.record_batch({"row_key": keys}), shingle_join._row_bits(rows, 1000))
+    found = found.column(0).to_pylist()
+    assert found[:1000] == keys[:1000].tolist() and len(found) < 1100
+
+
 def test_only_lines_with_a_close_one_carry_their_places(spark, monkeypatch):
     rows = {}
     kind = type(spark.range(1))

@@ -34,6 +34,9 @@ SHINGLES_PER_BUCKET = 1 << 21
 #: Bytes of a shingle's hash that are shuffled. Two given shingles look equal with a chance below 2**-40.
 HASH_BYTES = 5
 DOCUMENTS_AT_ONCE = 1000
+#: Bits of the filter that finds rows again, for each row and at most (16 MB).
+BITS_PER_ROW = 64
+MOST_BITS = 1 << 27
 #: Comparing with leaders goes on while more than one in so many comparisons finds a link.
 WORTH_A_ROUND = 10
 
@@ -55,8 +58,8 @@ def link_similar_documents(docs: DataFrame, width: int = 5, percent: int = 75) -
     if not 75 <= percent <= 100:  # below, texts are not near copies, and most of each set would be index keys
         raise ValueError("percent must be from 75 to 100")
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    sets = texts.mapInArrow(_set_ids(width), "doc_id long, text_key long, set_id long, n_shingles long")
+    texts = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row_key"))
+    sets = texts.mapInArrow(_set_ids(width), "doc_id long, row_key long, set_id long, n_shingles long")
     sets = written(sets, "shingle-sets")
     groups = _groups(written(_sets_to_compare(texts, sets, width, percent), "shared-shingles"), percent)
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -96,7 +99,7 @@ def _set_ids(width: int):
         for part, sets, ids in _sets(batches, width):
             sizes = pa.array([len(s) for s in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).cast(pa.int64()), part.column(2), pa.array(ids), sizes], ["doc_id", "text_key", "set_id", "n_shingles"]
+                [part.column(0).cast(pa.int64()), part.column(2), pa.array(ids), sizes], ["doc_id", "row_key", "set_id", "n_shingles"]
             )
 
     return run
@@ -125,12 +128,14 @@ def _sets_to_compare(texts: DataFrame, sets: DataFrame, width: int, percent: int
         .groupBy("set_id").agg(F.first("n").alias("n"), F.count("*").alias("shared"))
         .where(F.col("shared") >= 1 + F.floor(smallest / 8))
     )
-    wanted = sets.join(likely, "set_id").groupBy("set_id").agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"))
-    wanted = written(wanted, "likely-sets")
-    total = wanted.agg(F.sum("n")).first()[0] or 0
-    chosen = texts.join(wanted.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"]).select(texts.columns)
+    # One row of each set is read again, where it is. A few others pass the filter too, which does no harm.
+    rows = sets.join(likely, "set_id").groupBy("set_id", "row_key").agg(F.sum("n_shingles").alias("n"))
+    rows = written(rows.groupBy("set_id").agg(F.min(F.struct("row_key", "n")).alias("row")).select("row.*"), "likely-sets")
+    n_rows, wanted = rows.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    bits = _row_bits(rows, n_rows)
+    others = total * int(np.bitwise_count(bits).sum()) // (8 * len(bits))
     return (
-        _shared_shingles(chosen, width, total, lambda shingles: shingles)
+        _shared_shingles(texts, width, wanted + others, lambda shingles: shingles, bits)
         .groupBy("set_id")
         .agg(F.first("n").alias("n"), F.collect_list(F.struct("shingle", "n_sets")).alias("found"))
         .where(F.size("found") * 100 >= F.col("n") * percent)
@@ -138,15 +143,37 @@ def _sets_to_compare(texts: DataFrame, sets: DataFrame, width: int, percent: int
     )
 
 
-def _shared_shingles(texts: DataFrame, width: int, total: int, chosen: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _row_bits(rows: DataFrame, n_rows: int) -> np.ndarray:
+    """A bitmap in which the ``row_key`` of each of the ``rows`` is marked, at its remainder by the number of bits."""
+    n_bits = min(MOST_BITS, 1 << max(15, (BITS_PER_ROW * n_rows).bit_length()))
+    places = rows.select((F.pmod("row_key", F.lit(n_bits)) + 1).alias("place"))
+    parts = places.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    bits = np.zeros((n_bits >> 15, 4096), np.uint8)
+    for part in parts.collect():
+        bits[part.part - 1] = np.frombuffer(part.bits, np.uint8)
+    return bits.ravel()
+
+
+def _marked(batch: pa.RecordBatch, bits: np.ndarray) -> pa.RecordBatch:
+    """The rows of ``batch`` whose ``row_key`` is marked in ``bits``."""
+    place = batch.column("row_key").to_numpy() & (8 * len(bits) - 1)
+    return batch.filter(pa.array((bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
+
+
+def _shared_shingles(
+    texts: DataFrame, width: int, total: int, chosen: Callable[[np.ndarray], np.ndarray], bits: np.ndarray | None = None
+) -> DataFrame:
     """The ``chosen`` shingles of each set, about ``total`` in all, that are chosen in another set too.
 
     Columns: ``set_id``, ``n`` (set size), ``shingle``, ``n_sets``. Shingles travel packed, by ranges of
-    their hash, as most of them occur in one set only and are not needed again.
+    their hash, as most of them occur in one set only and are not needed again. With ``bits``, only
+    texts marked there are read.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, sets, ids in _sets(batches, width):
+        for _, sets, ids in _sets(batches if bits is None else (_marked(b, bits) for b in batches), width):
+            ids, first = np.unique(ids, return_index=True)  # of copies, one is enough
+            sets = [sets[i] for i in first]
             yield deal_hashes(ids, np.array([len(s) for s in sets]), [chosen(s) for s in sets], buckets, HASH_BYTES)
 
     def shared(table: pa.Table) -> pa.Table:
