@@ -345,6 +345,18 @@ def test_marked_rows_are_found_again(spark):
     assert found[:1000] == keys[:1000].tolist() and len(found) < 1100
 
 
+def test_workers_keep_no_words_after_encoding(spark):
+    sentencepiece_codec.encode(documents(spark, [(i, prose(i, 50)) for i in range(80)])).collect()
+    model = sentencepiece_codec._read(sentencepiece_codec.default_model())
+
+    def kept(batches):
+        for batch in batches:
+            n = sentencepiece_codec._encoders(model)[0]._bytes
+            yield pa.RecordBatch.from_arrays([pa.array([n] * batch.num_rows, pa.int64())], ["n"])
+
+    assert {r.n for r in spark.range(0, 16, 1, 16).mapInArrow(kept, "n long").collect()} == {0}
+
+
 def test_only_lines_with_a_close_one_carry_their_places(spark, monkeypatch):
     rows = {}
     kind = type(spark.range(1))

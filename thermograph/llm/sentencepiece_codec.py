@@ -2,13 +2,14 @@
 
 The model file is a protobuf. Its pieces, scores and normaliser settings are read here and rebuilt
 as a ``tokenizers`` pipeline: normaliser, white space as a visible marker, unigram scores or merges
-in the order of their scores, and single bytes for characters outside the vocabulary. Batches are
-encoded by several threads. A share of the documents is encoded by the ``sentencepiece`` library
-too, and a difference stops the job.
+in the order of their scores, and single bytes for characters outside the vocabulary. A task encodes
+in one thread, as it has one core, and each thread would keep memory of its own. A share of the
+documents is encoded by the ``sentencepiece`` library too, and a difference stops the job.
 """
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import struct
@@ -54,6 +55,12 @@ def encode(docs: DataFrame, model_file: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, original = _encoders(model)
+        try:
+            yield from encoded(batches, encoder, original)
+        finally:
+            encoder.forget()
+
+    def encoded(batches: Iterator[pa.RecordBatch], encoder: WordEncoder, original: sentencepiece.SentencePieceProcessor) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
@@ -90,6 +97,7 @@ def decode(encoded: DataFrame, model_file: str | None = None) -> DataFrame:
 @lru_cache(maxsize=1)
 def _encoders(model: bytes) -> tuple[WordEncoder, sentencepiece.SentencePieceProcessor]:
     """The encoder and the library to compare it with, built once per worker, not once per task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(model), sentencepiece.SentencePieceProcessor(model_proto=model)
 
 
@@ -193,6 +201,14 @@ class WordEncoder:
             return re.findall(f"{MARK}+[^{MARK}]*|[^{MARK}]+", text)
         return words[:1] * bool(words[0]) + [MARK + w for w in words[1:]]
 
+    def forget(self) -> None:
+        """Drop the words and give their memory back, which later tasks of this worker may need for other work."""
+        self._ids.clear()
+        self._bytes = 0
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only glibc has it
+            trim(0)
+
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         split = [self._words(t) if t else [] for t in texts]
         if self._bytes > BYTES_KEPT:
