@@ -14,6 +14,7 @@ import pytest
 
 import corpus_pipeline
 from thermograph.llm import (
+    attention_model,
     line_dedup,
     personal_data,
     quality,
@@ -271,6 +272,37 @@ def test_likelihood_learns_from_every_document(spark, monkeypatch):
     assert likely(read_all) > likely(started)
 
 
+def test_attention_model_learns_from_few_windows_at_a_time(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(0, 300, n) for n in (0, 1, 15, 16, 500, 90)]
+    counts = np.bincount(np.concatenate([*texts, np.full(6, 300)]), minlength=301)
+    model = attention_model.AttentionModel.fit(texts, counts, steps=20)
+    x, y, wanted, _ = model._windows(texts)
+    classes = model.parts["classes"][y]
+    monkeypatch.setattr(attention_model, "_WINDOWS_AT_ONCE", len(x))
+    at_once = model._slopes(x, classes, wanted)
+    sizes, forward = [], model._forward
+    monkeypatch.setattr(model, "_forward", lambda part: sizes.append(len(part)) or forward(part))
+    monkeypatch.setattr(attention_model, "_WINDOWS_AT_ONCE", 8)
+    in_parts = model._slopes(x, classes, wanted)
+    assert max(sizes) == 8 and sum(sizes) == len(x)
+
+    def loss():
+        z = forward(x)[-1].astype(float)
+        chosen = z[np.arange(len(z)), classes.ravel()] - np.log(np.exp(z).sum(axis=1))
+        return -chosen[wanted.ravel()].mean()
+
+    for name, slope in at_once.items():
+        assert in_parts[name] == pytest.approx(slope, abs=1e-6)
+        place, moved = np.unravel_index(np.abs(slope).argmax(), slope.shape), model.parts[name]
+        before = moved[place]
+        moved[place] = before + 0.01
+        higher = loss()
+        moved[place] = before - 0.01
+        assert (higher - loss()) / 0.02 == pytest.approx(slope[place], rel=0.02)
+        moved[place] = before
+
+
 def vectors(spark, rows):
     return spark.createDataFrame([(i, v, label, "x") for i, v, label in rows], "vec_id long, embedding array<float>, label int, same string")
 

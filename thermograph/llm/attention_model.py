@@ -17,7 +17,7 @@ WINDOW = 2 * SCORED
 KNOWN_IDS = 2046  # subwords with vectors of their own; the rest share one
 CLASSES = 192  # subwords with a probability of their own, one less
 WIDTH = 24
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 64  # few enough for their arrays to stay in the processor's cache
 _START, _OTHER = 0, 1
 LEARNT = ("query", "key", "value", "own", "near", "out", "bias")  # the arrays that training changes
 
@@ -81,38 +81,55 @@ class AttentionModel:
         """Attention weights, hidden vectors and the logits of the classes, for the second halves."""
         p = self.parts
         distance = np.arange(SCORED, WINDOW)[:, None] - np.arange(WINDOW)
-        q, k, v = p["query"][x[:, SCORED:]], p["key"][x], p["value"][x]
-        a = q @ k.transpose(0, 2, 1)
+        second = x[:, SCORED:]
+        q, k, v = p["query"].take(second, axis=0), p["key"].take(x, axis=0), p["value"].take(x, axis=0)
+        a = q @ np.ascontiguousarray(k.transpose(0, 2, 1))
         a *= np.float32(WIDTH**-0.5)
         a += np.where(distance >= 0, p["near"][np.maximum(distance, 0)], np.float32(-1e9))  # nothing from the future
-        a -= a.max(axis=2, keepdims=True)
+        itself = a[:, :, SCORED:].diagonal(axis1=1, axis2=2)
+        if a.size and (a.max() > 80 or itself.min() < -80):  # beyond what exp() can take
+            a -= a.max(axis=2, keepdims=True)
         np.exp(a, out=a)
-        a /= a.sum(axis=2, keepdims=True)
-        h = a @ v + p["own"][x[:, SCORED:]]
+        a /= (a.reshape(-1, WINDOW) @ np.ones(WINDOW, np.float32)).reshape(-1, SCORED, 1)
+        h = a @ v
+        h += p["own"].take(second, axis=0)
         z = h.reshape(-1, WIDTH) @ p["out"]
         z += p["bias"]
-        if z.size and (z.max() > 80 or z.min() < -80):  # beyond what exp() can take
+        if z.size and (z.max() > 80 or z.min() < -80):
             z -= z.max(axis=1, keepdims=True)
         return q, k, v, a, h, z
 
     def _slopes(self, x: np.ndarray, classes: np.ndarray, wanted: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean negative log-likelihood."""
-        q, k, v, a, h, z = self._forward(x)
-        e = np.exp(z)
-        e /= e.sum(axis=1, keepdims=True)
-        e[np.arange(len(e)), classes.ravel()] -= 1
-        e *= wanted.reshape(-1, 1) / np.float32(max(1, wanted.sum()))
-        dh = (e @ self.parts["out"].T).reshape(h.shape)
-        da = dh @ v.transpose(0, 2, 1)
-        da = a * (da - (da * a).sum(axis=2, keepdims=True))
-        scale = np.float32(WIDTH**-0.5)
-        out = {"out": h.reshape(-1, WIDTH).T @ e, "bias": e.sum(axis=0)}
-        second = x[:, SCORED:]
-        for name, rows, slope in (
-            ("own", second, dh), ("query", second, da @ k * scale), ("key", x, da.transpose(0, 2, 1) @ q * scale), ("value", x, a.transpose(0, 2, 1) @ dh)
-        ):
-            out[name] = _sum_by_row(rows.ravel(), slope.reshape(-1, WIDTH), len(self.parts[name]))
-        total = da.sum(axis=0)
+        scale, back = np.float32(WIDTH**-0.5), np.ascontiguousarray(self.parts["out"].T)
+        share = wanted / np.float32(max(1, wanted.sum()))
+        out = {"out": np.zeros_like(self.parts["out"]), "bias": np.zeros_like(self.parts["bias"])}
+        total = np.zeros((SCORED, WINDOW), np.float32)
+        slopes = {k: np.empty((len(x), n, WIDTH), np.float32) for k, n in (("own", SCORED), ("query", SCORED), ("key", WINDOW), ("value", WINDOW))}
+        for at in range(0, len(x), _WINDOWS_AT_ONCE):
+            part = slice(at, at + _WINDOWS_AT_ONCE)
+            q, k, v, a, h, e = self._forward(x[part])
+            weight = share[part].ravel()
+            np.exp(e, out=e)
+            e *= (weight / (e @ np.ones(CLASSES, np.float32)))[:, None]
+            e[np.arange(len(e)), classes[part].ravel()] -= weight
+            out["out"] += h.reshape(-1, WIDTH).T @ e
+            out["bias"] += np.ones(len(e), np.float32) @ e
+            dh = np.matmul(e, back).reshape(h.shape)
+            da = dh @ np.ascontiguousarray(v.transpose(0, 2, 1))
+            da -= np.einsum("ijk,ijk->ij", da, a)[:, :, None]
+            da *= a
+            total += da.sum(axis=0)
+            da *= scale
+            slopes["own"][part] = dh
+            np.matmul(da, k, out=slopes["query"][part])
+            np.matmul(da.transpose(0, 2, 1), q, out=slopes["key"][part])
+            np.matmul(a.transpose(0, 2, 1), dh, out=slopes["value"][part])
+        for r, names in ((x[:, SCORED:], ("own", "query")), (x, ("key", "value"))):
+            places = (r.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+            for name in names:
+                sums = np.bincount(places, weights=slopes[name].ravel(), minlength=self.parts[name].size)
+                out[name] = sums.reshape(-1, WIDTH).astype(np.float32)
         out["near"] = np.array([np.trace(total, SCORED - d) for d in range(WINDOW)], np.float32)
         return out
 
@@ -129,16 +146,6 @@ class AttentionModel:
         return scores / np.log(10)
 
 
-def _sum_by_row(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """A table of ``n`` rows that holds the sum of the ``values`` of each row number."""
-    order = np.argsort(rows.astype(np.uint16), kind="stable")
-    rows = rows[order]
-    first = np.flatnonzero(np.diff(rows, prepend=-1))
-    out = np.zeros((n, values.shape[1]), values.dtype)
-    out[rows[first]] = np.add.reduceat(values[order], first, axis=0)
-    return out
-
-
 class Trainer:
     """Improves a model in steps, each on some windows, with Adam's running means of the gradients."""
 
